@@ -74,11 +74,12 @@ def item_round_wins(rounds: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def relative_winrate(rounds: DataFrame, items: DataFrame, min_reached: int = 25,
-                     z: float = 1.96) -> DataFrame:
+                     z: float = 1.96, ordered: bool = True) -> DataFrame:
     """The relative win rate report with Wilson intervals on both win counts.
 
     Keeps rounds reached by at least ``min_reached`` matches.  Ordered by
-    round, delta descending, reach descending, item name.
+    round, delta descending, reach descending, item name (``ordered=False``
+    skips the global sort when the report feeds another operator).
     """
     both = _with_totals(item_round_counts(rounds, items), round_totals(rounds))
     both = both.where(F.col("n_reached") >= min_reached)
@@ -95,6 +96,8 @@ def relative_winrate(rounds: DataFrame, items: DataFrame, min_reached: int = 25,
     ).withColumn("delta_winrate", F.col("winrate_with") - F.col("winrate_without"))
     out = out.select("*", w_lo.alias("wilson_with_lo"), w_hi.alias("wilson_with_hi"),
                      o_lo.alias("wilson_without_lo"), o_hi.alias("wilson_without_hi"))
+    if not ordered:
+        return out
     return out.orderBy(F.asc("round"), F.desc("delta_winrate"), F.desc("n_reached"),
                        F.asc("item_name"))
 
