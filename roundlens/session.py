@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,12 +41,19 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that must cut lineage or keep scratch tables write below this folder
     so that every executor can read them back.  It comes from
-    ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``); a missing
-    setting is an error rather than a silent fall-back to a local folder.
+    ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``).  On a
+    cluster a missing setting is an error rather than a silent fall-back to
+    a machine-local folder; only a ``local[...]`` session, whose executors all
+    share one machine, gets a fresh temporary folder of its own.
     """
-    ck = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    ck = sc.getCheckpointDir()
     if not ck:
         ck = spark.conf.get("spark.checkpoint.dir", None)
+    if not ck and sc.master.startswith("local"):
+        ck = tempfile.mkdtemp(prefix="roundlens-")
+        sc.setCheckpointDir(ck)
+        ck = sc.getCheckpointDir() or ck
     if not ck:
         raise RuntimeError(
             "no shared folder configured: set spark.checkpoint.dir "
