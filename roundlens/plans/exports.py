@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundlens.operators import baseline, cooccurrence, winrate
-from roundlens.plans.common import facts, output_dir
+from roundlens.plans.common import (SQL_FINAL_ITEMS, SQL_LAST, SQL_PRESENCE, facts, output_dir,
+                                    sql_with)
 from roundlens.sources import reports
 
 
@@ -45,3 +46,7 @@ def table_parquet_export(spark: SparkSession, data_dir: str, out_dir: str | None
                      len(copy.columns)))
     return spark.createDataFrame(rows, "report string, csv_rows bigint, parquet_rows bigint, "
                                        "columns int").orderBy(F.asc("report"))
+
+
+EXPORT_REPORTS_CSV_SQL = sql_with(SQL_LAST, SQL_PRESENCE, SQL_FINAL_ITEMS) + """
+SELECT item_name, count(*) AS cnt FROM final_items GROUP BY item_name"""

@@ -132,3 +132,106 @@ def rescrape_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch round keys already stored with another result."""
     return ops.rescrape_conflicts(read_match_files(spark, data_dir),
                                   read_table(spark, data_dir, "match_rounds"))
+
+
+# The batch flattened to round elements and item entries, with the count
+# text parsed; null keys kept (the queries below drop them where needed).
+SQL_FLAT = """elements AS (
+  SELECT source_file, received_at, match_index AS match_id, unnest(rounds) AS r FROM match_files),
+flat_rounds AS (
+  SELECT source_file, received_at, match_id, r.round_index AS round_index,
+         lower(r.result) AS result, r.gold AS gold
+  FROM elements),
+entries AS (
+  SELECT source_file, received_at, match_id, r.round_index AS round_index,
+         unnest(r.items) AS e FROM elements),
+flat_entries AS (
+  SELECT source_file, received_at, match_id, round_index, e.name AS item_name,
+         e.count AS count_text,
+         CASE WHEN regexp_full_match(trim(e.count), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(e.count) AS BIGINT) END AS count_value
+  FROM entries),
+flat_items AS (
+  SELECT source_file, received_at, match_id, round_index, item_name,
+         count_value::INTEGER AS item_count
+  FROM flat_entries WHERE count_value > 0 AND count_value <= 2147483647),
+batch_rounds AS (
+  SELECT source_file, match_id, round_index, result, gold FROM flat_rounds
+  WHERE match_id IS NOT NULL AND round_index IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY match_id, round_index
+                             ORDER BY source_file DESC, result DESC NULLS LAST,
+                                      gold DESC NULLS LAST) = 1),
+batch_items AS (
+  SELECT source_file, match_id, round_index, item_name, item_count FROM flat_items
+  WHERE match_id IS NOT NULL AND round_index IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY match_id, round_index, item_name
+                             ORDER BY source_file DESC, item_count DESC) = 1),
+new_rounds AS (
+  SELECT * FROM batch_rounds b WHERE NOT EXISTS (
+    SELECT 1 FROM match_rounds m WHERE m.match_id = b.match_id AND m.round_index = b.round_index)),
+new_items AS (
+  SELECT * FROM batch_items b WHERE NOT EXISTS (
+    SELECT 1 FROM round_items m WHERE m.match_id = b.match_id AND m.round_index = b.round_index
+                                  AND m.item_name = b.item_name))"""
+
+_FLAT_WITH = "WITH " + SQL_FLAT + "\n"
+
+FLATTEN_ROUNDS_SQL = _FLAT_WITH + """
+SELECT source_file, match_id, round_index, result, gold FROM flat_rounds"""
+
+FLATTEN_ROUND_ITEMS_SQL = _FLAT_WITH + """
+SELECT source_file, match_id, round_index, item_name, item_count FROM flat_items"""
+
+QUARANTINED_ITEM_ENTRIES_SQL = _FLAT_WITH + """
+SELECT source_file, match_id, round_index, item_name, count_text,
+       CASE WHEN count_text IS NULL THEN 'missing'
+            WHEN count_value IS NULL THEN 'not_integer'
+            ELSE 'not_positive' END AS reason
+FROM flat_entries WHERE count_text IS NULL OR count_value IS NULL OR count_value <= 0"""
+
+DEDUP_BATCH_ROUNDS_SQL = _FLAT_WITH + """
+SELECT source_file, match_id, round_index, result, gold FROM batch_rounds"""
+
+DEDUP_BATCH_ROUND_ITEMS_SQL = _FLAT_WITH + """
+SELECT source_file, match_id, round_index, item_name, item_count FROM batch_items"""
+
+NEW_ROUND_ROWS_SQL = _FLAT_WITH + """
+SELECT source_file, match_id, round_index, result, gold FROM new_rounds"""
+
+NEW_ROUND_ITEM_ROWS_SQL = _FLAT_WITH + """
+SELECT source_file, match_id, round_index, item_name, item_count FROM new_items"""
+
+INGEST_MATCH_LOGS_SQL = _FLAT_WITH + """
+SELECT (SELECT count(*) FROM match_rounds) + (SELECT count(*) FROM new_rounds) AS rounds_rows,
+       (SELECT count(*) FROM round_items) + (SELECT count(*) FROM new_items) AS items_rows"""
+
+INVALID_MATCH_FILES_SQL = """
+SELECT * FROM (
+  SELECT source_file, match_index IS NULL AS missing_match_index,
+         coalesce(len(rounds), 0)::INTEGER AS n_rounds,
+         coalesce(len(list_filter(rounds, lambda x: x.round_index IS NULL)), 0)::INTEGER
+           AS rounds_without_index
+  FROM match_files)
+WHERE missing_match_index OR n_rounds = 0 OR rounds_without_index > 0"""
+
+MATCH_INDEX_COLLISIONS_SQL = """
+SELECT match_index, count(*) AS n_files, count(DISTINCT rounds) AS n_contents
+FROM match_files WHERE match_index IS NOT NULL
+GROUP BY match_index HAVING count(DISTINCT rounds) > 1"""
+
+DUPLICATE_MATCH_FILES_SQL = """
+SELECT source_file, same_as FROM (
+  SELECT source_file,
+         first_value(source_file) OVER (PARTITION BY match_index, rounds ORDER BY source_file)
+           AS same_as
+  FROM match_files)
+WHERE source_file <> same_as"""
+
+RESCRAPE_CONFLICTS_SQL = _FLAT_WITH + """,
+stored AS (
+  SELECT match_id, round_index, result FROM match_rounds
+  QUALIFY row_number() OVER (PARTITION BY match_id, round_index ORDER BY source_file DESC) = 1)
+SELECT b.match_id, b.round_index, s.result AS stored_result, b.result AS batch_result,
+       b.source_file AS batch_file
+FROM batch_rounds b JOIN stored s ON s.match_id = b.match_id AND s.round_index = b.round_index
+WHERE s.result IS DISTINCT FROM b.result"""
