@@ -11,6 +11,8 @@ nearest centre and every centre is the mean of its points.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from roundlens.operators.scopes import final_items
 from roundlens.operators.winrate import cohort_matches
+from roundlens.session import materialize
 
 
 def final_baskets(rounds: DataFrame, items: DataFrame) -> DataFrame:
@@ -61,55 +64,53 @@ def basket_features(vectors: DataFrame, vocab: list[str]) -> DataFrame:
 
 
 def multi_start_kmeans(features: DataFrame, id_col: str, k: int, n_init: int = 20,
-                       seed: int = 42, max_iter: int = 300):
+                       seed: int = 42, max_iter: int = 300, parallel: int = 4):
     """Fit k-means from ``n_init`` seeds and keep the lowest-cost model.
 
-    Returns ``(assignment, model)``; ``assignment`` has ``id_col`` and
-    ``cluster`` with clusters renumbered by their smallest member so that
-    labels do not depend on the start.  Raises ``ValueError`` on empty input.
+    The input is written once to the shared folder and cached; up to
+    ``parallel`` starts run at the same time as concurrent Spark jobs.  Ties
+    in cost go to the earlier seed.  Returns ``(assignment, model)``;
+    ``assignment`` has ``id_col`` and ``cluster``, with clusters renumbered
+    by their smallest member so that labels do not depend on the start.
+    Raises ``ValueError`` on empty input.
     """
-    data = features.select(id_col, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    data = materialize(features.select(id_col, "features"))
+    cached = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = data.count()
+        n = cached.count()
         if n == 0:
             raise ValueError("k-means input is empty")
         k_eff = max(1, min(k, n))
-        best = None
-        for s in range(n_init):
-            km = KMeans(k=k_eff, seed=seed + s, maxIter=max_iter, tol=0.0,
-                        featuresCol="features", predictionCol="_c")
-            model = km.fit(data)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, model)
-        model = best[1]
-        raw = model.transform(data).select(id_col, "_c")
-        firsts = raw.groupBy("_c").agg(F.min(id_col).alias("_first"))
-        # One row per cluster: at most k rows in this window.
-        firsts = firsts.withColumn("cluster", (F.row_number().over(Window.orderBy("_first")) - 1)
-                                   .cast("int"))
-        assignment = raw.join(F.broadcast(firsts.select("_c", "cluster")), "_c") \
-            .select(id_col, "cluster")
-        return assignment, model
-    finally:
-        data.unpersist()
 
+        def fit(i: int):
+            km = KMeans(k=k_eff, seed=seed + i, maxIter=max_iter, tol=0.0,
+                        featuresCol="features", predictionCol="_c")
+            model = km.fit(cached)
+            return model.summary.trainingCost, i, model
 
-def cluster_baskets(rounds: DataFrame, items: DataFrame, k: int = 8, n_init: int = 20,
-                    seed: int = 42, min_freq: int = 15, max_items: int = 300,
-                    pattern: str | None = None) -> DataFrame:
-    """Assign each match with a vocabulary item in its final basket to one of
-    ``k`` play styles; with ``pattern``, only the cohort of matches that ever
-    held a matching item is clustered (vocabulary from the cohort too).
-
-    Returns ``(match_id, cluster)``; fails with ``ValueError`` when the
-    basket matrix is empty.
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, n_init))) as pool:
+            fits = list(pool.map(fit, range(n_init)))
+        model = min(fits, key=lambda f: (f[0], f[1]))[2]
+    finally:
+        cached.unpersist()
+    raw = model.transform(data).select(id_col, "_c")
+    firsts = raw.groupBy("_c").agg(F.min(id_col).alias("_first"))
+    # One row per cluster: at most k rows in this window.
+    firsts = firsts.withColumn("cluster", (F.row_number().over(Window.orderBy("_first")) - 1)
+                               .cast("int"))
+    assignment = raw.join(F.broadcast(firsts.select("_c", "cluster")), "_c") \
+        .select(id_col, "cluster")
+    return assignment, model
+
+
+def cluster_final_baskets(baskets: DataFrame, k: int = 8, n_init: int = 20, seed: int = 42,
+                          min_freq: int = 15, max_items: int = 300) -> DataFrame:
+    """K-means play styles of final baskets (distinct ``(match_id, item_name)``).
+
+    Every match whose basket holds a vocabulary item becomes an unscaled 0/1
+    vector over the vocabulary.  Returns ``(match_id, cluster)``; fails with
+    ``ValueError`` when the basket matrix is empty.
     """
-    if pattern is not None:
-        cohort = cohort_matches(rounds, items, pattern)
-        rounds = rounds.join(cohort, "match_id", "left_semi")
-        items = items.join(cohort, "match_id", "left_semi")
-    baskets = final_baskets(rounds, items)
     vocabulary = item_vocabulary(baskets, min_freq, max_items)
     vocab = vocabulary_list(vocabulary)
     if not vocab:
@@ -119,3 +120,23 @@ def cluster_baskets(rounds: DataFrame, items: DataFrame, k: int = 8, n_init: int
                                        n_init=n_init, seed=seed)
     return assignment
 
+
+def cohort_facts(rounds: DataFrame, items: DataFrame, pattern: str | None):
+    """Both tables cut to the matches that ever held an item matching ``pattern``."""
+    if pattern is None:
+        return rounds, items
+    cohort = cohort_matches(rounds, items, pattern)
+    return (rounds.join(cohort, "match_id", "left_semi"),
+            items.join(cohort, "match_id", "left_semi"))
+
+
+def cluster_baskets(rounds: DataFrame, items: DataFrame, k: int = 8, n_init: int = 20,
+                    seed: int = 42, min_freq: int = 15, max_items: int = 300,
+                    pattern: str | None = None) -> DataFrame:
+    """Assign each match with a vocabulary item in its final basket to one of
+    ``k`` play styles; with ``pattern``, only the cohort of matches that ever
+    held a matching item is clustered (vocabulary from the cohort too).
+    """
+    rounds, items = cohort_facts(rounds, items, pattern)
+    baskets = materialize(final_baskets(rounds, items))
+    return cluster_final_baskets(baskets, k, n_init, seed, min_freq, max_items)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roundlens.functions.stats import count_text_reason, fold_name, utc_date, valid_count
+from roundlens.operators.scopes import by_match, round_outcomes
 from roundlens.schemas import ITEM_KEY, ROUND_KEY
 
 
@@ -132,21 +133,28 @@ def table_counts(rounds: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def round_key_violations(rounds: DataFrame) -> DataFrame:
-    """Round keys stored in more than one row, with the files and results involved."""
-    return (rounds.groupBy(*ROUND_KEY)
-            .agg(F.count("*").alias("n_rows"),
-                 F.count_distinct("source_file").alias("n_files"),
-                 F.count_distinct("result").alias("n_results"))
-            .where(F.col("n_rows") > 1))
+    """Round keys stored in more than one row, with the files and results involved.
+
+    The rows of one key are few (one per load that wrote it), so the sets of
+    its files and results are small; everything runs inside the match
+    partitions.
+    """
+    per_key = (by_match(rounds.select(*ROUND_KEY, "source_file", "result"))
+               .groupBy(*ROUND_KEY)
+               .agg(F.count("*").alias("n_rows"),
+                    F.size(F.collect_set("source_file")).cast("bigint").alias("n_files"),
+                    F.size(F.collect_set("result")).cast("bigint").alias("n_results")))
+    return per_key.where(F.col("n_rows") > 1)
 
 
 def round_item_key_violations(items: DataFrame) -> DataFrame:
     """Item keys stored in more than one row, with the files and counts involved."""
-    return (items.groupBy(*ITEM_KEY)
-            .agg(F.count("*").alias("n_rows"),
-                 F.count_distinct("source_file").alias("n_files"),
-                 F.count_distinct("item_count").alias("n_counts"))
-            .where(F.col("n_rows") > 1))
+    per_key = (by_match(items.select(*ITEM_KEY, "source_file", "item_count"))
+               .groupBy(*ITEM_KEY)
+               .agg(F.count("*").alias("n_rows"),
+                    F.size(F.collect_set("source_file")).cast("bigint").alias("n_files"),
+                    F.size(F.collect_set("item_count")).cast("bigint").alias("n_counts")))
+    return per_key.where(F.col("n_rows") > 1)
 
 
 def invalid_match_files(files: DataFrame) -> DataFrame:
@@ -190,7 +198,6 @@ def duplicate_match_files(files: DataFrame) -> DataFrame:
 
 def rescrape_conflicts(files: DataFrame, stored_rounds: DataFrame) -> DataFrame:
     """Batch round keys already stored with another result (the stored one stays)."""
-    from roundlens.operators.scopes import round_outcomes
     batch = dedup_batch_rounds(flatten_rounds(files)).select(
         *ROUND_KEY, F.col("result").alias("batch_result"), F.col("source_file").alias("batch_file"))
     stored = round_outcomes(stored_rounds).withColumnRenamed("result", "stored_result")

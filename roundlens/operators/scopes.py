@@ -1,8 +1,14 @@
 """Building blocks: item presences, round outcomes and a match's last round.
 
-Every fact-sized input first goes through an aggregation (which Spark
-combines map-side before the shuffle), so later joins only ever see one row
-per key.  Repeated rows and hot keys therefore never reach a join whole.
+Nearly every report is per match first (its last round, its final basket,
+its last few rounds) and per item second.  So both fact tables are shuffled
+once, by ``match_id``, and every later step that is keyed by the match runs
+inside those partitions: the presence dedup, the join of items to their
+match's rounds and the per-match baskets need no further exchange.  Only
+small partial aggregates per item or per round cross the network after
+that.  A match holds at most a few hundred rows (18 rounds of a bounded
+basket), so partitioning by match never gathers an unbounded group, while
+grouping by item first would send the hot item's rows to one task.
 """
 
 from __future__ import annotations
@@ -10,10 +16,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roundlens.functions.stats import is_win
+
+
+def by_match(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by ``match_id`` (the one shuffle of a fact table)."""
+    return df.repartition("match_id")
+
 
 def item_presence(items: DataFrame) -> DataFrame:
-    """Distinct ``(match_id, round_index, item_name)``; names compared exactly."""
-    return items.select("match_id", "round_index", "item_name").distinct()
+    """Distinct ``(match_id, round_index, item_name)``; names compared exactly.
+
+    Partitioned by ``match_id``.
+    """
+    return by_match(items.select("match_id", "round_index", "item_name")).distinct()
 
 
 def round_outcomes(rounds: DataFrame) -> DataFrame:
@@ -21,36 +37,58 @@ def round_outcomes(rounds: DataFrame) -> DataFrame:
 
     Where a key was stored more than once, the row with the greatest
     ``source_file`` (string order) gives the result.  Rows equal in key and
-    file are copies, so the choice is well defined.
+    file are copies, so the choice is well defined.  Partitioned by
+    ``match_id``.
     """
-    return (rounds.groupBy("match_id", "round_index")
+    keyed = by_match(rounds.select("match_id", "round_index", "source_file", "result"))
+    return (keyed.groupBy("match_id", "round_index")
             .agg(F.max(F.struct("source_file", "result")).alias("_m"))
             .select("match_id", "round_index", F.col("_m.result").alias("result")))
 
 
+def match_outcomes(rounds: DataFrame) -> DataFrame:
+    """One row per match: ``last_r``, ``final_result`` and ``results``, a map
+    from each stored round number to its result.
+
+    A match has at most one entry per round number, so the map is small.
+    Joining items to this table on ``match_id`` alone gives every item row
+    its round's result without a second shuffle of the items.
+    """
+    o = round_outcomes(rounds)
+    m = (o.groupBy("match_id")
+         .agg(F.max("round_index").alias("last_r"),
+              F.map_from_entries(F.collect_list(F.struct("round_index", "result")))
+              .alias("results")))
+    return m.select("match_id", "last_r",
+                    F.try_element_at("results", F.col("last_r")).alias("final_result"),
+                    "results")
+
+
 def final_rounds(rounds: DataFrame) -> DataFrame:
     """Per match: ``last_r``, its greatest round index, and that round's result.
 
-    One aggregation over the raw rows: the maximum of
-    ``(round_index, source_file, result)`` is the last round's row from the
-    greatest file.  Gaps before the last round do not matter.
+    Gaps before the last round do not matter.
     """
-    return (rounds.groupBy("match_id")
-            .agg(F.max(F.struct("round_index", "source_file", "result")).alias("_m"))
-            .select("match_id",
-                    F.col("_m.round_index").alias("last_r"),
-                    F.col("_m.result").alias("final_result")))
+    return match_outcomes(rounds).select("match_id", "last_r", "final_result")
+
+
+def _last_rounds(rounds: DataFrame) -> DataFrame:
+    """``(match_id, last_r)``: one hash aggregate, partitioned by match."""
+    return by_match(rounds.select("match_id", "round_index")).groupBy("match_id").agg(
+        F.max("round_index").alias("last_r"))
 
 
 def final_items(rounds: DataFrame, items: DataFrame) -> DataFrame:
     """Item presences in each match's last recorded round (its final basket).
 
     A match whose last round has no item gives no row; items of rounds after
-    the last stored round row do not count.
+    the last stored round row do not count.  The join is on ``match_id``
+    only, so it reuses the partitioning of both sides.
     """
-    last = final_rounds(rounds).select("match_id", F.col("last_r").alias("round_index"))
-    return item_presence(items).join(last, ["match_id", "round_index"], "inner") \
-        .select("match_id", "round_index", "item_name")
+    last = _last_rounds(rounds)
+    return (item_presence(items).join(last, "match_id", "inner")
+            .where(F.col("round_index") == F.col("last_r"))
+            .select("match_id", "round_index", "item_name"))
 
 
 def trailing_items(rounds: DataFrame, items: DataFrame, n: int = 3) -> DataFrame:
@@ -58,16 +96,28 @@ def trailing_items(rounds: DataFrame, items: DataFrame, n: int = 3) -> DataFrame
 
     The window counts round numbers, not recorded rounds, so a gap shortens it.
     """
-    last = final_rounds(rounds).select("match_id", "last_r")
-    pres = item_presence(items)
-    return (pres.join(last, "match_id", "inner")
+    last = _last_rounds(rounds)
+    kept = (by_match(items.select("match_id", "round_index", "item_name"))
+            .join(last, "match_id", "inner")
             .where((F.col("round_index") <= F.col("last_r"))
-                   & (F.col("round_index") >= F.col("last_r") - F.lit(n - 1)))
-            .select("match_id", "item_name").distinct())
+                   & (F.col("round_index") >= F.col("last_r") - F.lit(n - 1))))
+    return kept.select("match_id", "item_name").distinct()
 
 
 def labelled_baskets(rounds: DataFrame, items: DataFrame) -> DataFrame:
     """Final basket items labelled with the match's last round and final result."""
     fr = final_rounds(rounds)
-    fi = final_items(rounds, items).select("match_id", "item_name")
-    return fi.join(fr, "match_id", "inner").select("match_id", "item_name", "last_r", "final_result")
+    return (item_presence(items).join(fr, "match_id", "inner")
+            .where(F.col("round_index") == F.col("last_r"))
+            .select("match_id", "item_name", "last_r", "final_result"))
+
+
+def presence_outcomes(rounds: DataFrame, items: DataFrame) -> DataFrame:
+    """Item presences with ``won``: whether their round's stored result is a win.
+
+    Presences of a round without a stored row are kept and never won.
+    """
+    results = match_outcomes(rounds).select("match_id", "results")
+    return (item_presence(items).join(results, "match_id", "left")
+            .select("match_id", "round_index", "item_name",
+                    is_win(F.try_element_at("results", F.col("round_index"))).alias("won")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roundlens.functions.stats import is_win, ratio, wilson_bounds
-from roundlens.operators.scopes import item_presence, round_outcomes
+from roundlens.operators.scopes import item_presence, presence_outcomes, round_outcomes
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +34,10 @@ def item_round_counts(rounds: DataFrame, items: DataFrame) -> DataFrame:
 
     Items of a round without a stored round row count as held, never as won.
     """
-    pres = item_presence(items)
-    outcomes = round_outcomes(rounds)
-    return (pres.join(outcomes, ["match_id", "round_index"], "left")
+    return (presence_outcomes(rounds, items)
             .groupBy(F.col("round_index").alias("round"), "item_name")
             .agg(F.count("*").alias("usage_matches"),
-                 F.count_if(is_win(F.col("result"))).alias("wins_with")))
+                 F.count_if("won").alias("wins_with")))
 
 
 def _with_totals(counts: DataFrame, totals: DataFrame) -> DataFrame:
@@ -56,9 +54,7 @@ def item_usage(rounds: DataFrame, items: DataFrame) -> DataFrame:
     pres = item_presence(items)
     usage = (pres.groupBy(F.col("round_index").alias("round"), "item_name")
              .agg(F.count("*").alias("usage_matches")))
-    reach = (rounds.select("match_id", "round_index").distinct()
-             .groupBy(F.col("round_index").alias("round"))
-             .agg(F.count("*").alias("n_reached")))
+    reach = round_totals(rounds).select("round", "n_reached")
     return (usage.join(reach, "round", "left")
             .select("round", "item_name",
                     F.coalesce("n_reached", F.lit(0)).cast("bigint").alias("n_reached"),

@@ -64,3 +64,12 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the shared folder."""
     return f"{shared_dir(spark)}/roundlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return it, so
+    that a result used by several later steps is computed once and survives
+    the loss of an executor.  The lineage is cut; the partitioning is kept.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
