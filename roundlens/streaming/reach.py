@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundlens.functions.stats import utc_date
+from roundlens.operators.scopes import by_match
 from roundlens.sources.tables import path_exists as exists
 from roundlens.streaming.sources import late_run, match_file_stream, run_to_end
 
@@ -20,16 +21,16 @@ def arriving_round_keys(stream: DataFrame) -> DataFrame:
 def start_round_reach_stream(spark: SparkSession, landing_dir: str, stored_rounds: DataFrame,
                              out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
                              available_now: bool = True):
-    """Stream new round keys (not stored, not seen before) to ``out_dir``.
+    """Stream every arriving round key, once, to ``out_dir``.
 
-    The stream drops keys already stored (a join with the static table) and
-    keys seen in earlier micro-batches (streaming deduplication state); the
-    Parquet file sink with its checkpoint writes every new key exactly once.
+    Keys seen in earlier micro-batches are dropped by streaming
+    deduplication state; the Parquet file sink with its checkpoint writes
+    each key exactly once.  Keys that are also stored are left in: the reach
+    is a distinct count over both sources, so the overlap is removed when
+    the reach is read, and no micro-batch has to join the stored table.
     """
     keys = arriving_round_keys(match_file_stream(spark, landing_dir, max_files_per_trigger))
-    stored = stored_rounds.select("match_id", "round_index").distinct()
-    new = keys.join(stored, ["match_id", "round_index"], "left_anti") \
-        .dropDuplicates(["match_id", "round_index"])
+    new = keys.dropDuplicates(["match_id", "round_index"])
     writer = (new.writeStream.format("parquet").outputMode("append")
               .option("path", out_dir).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else \
@@ -38,11 +39,15 @@ def start_round_reach_stream(spark: SparkSession, landing_dir: str, stored_round
 
 
 def current_round_reach(spark: SparkSession, stored_rounds: DataFrame, new_keys_dir: str) -> DataFrame:
-    """Round reach over the stored keys plus the keys streamed so far."""
+    """Round reach over the stored keys plus the keys streamed so far.
+
+    Both key sets are shuffled by match and deduplicated there, so a key in
+    both sources counts once.
+    """
     keys = stored_rounds.select("match_id", "round_index")
     if exists(spark, f"{new_keys_dir}/_spark_metadata"):
         keys = keys.unionByName(spark.read.parquet(new_keys_dir).select("match_id", "round_index"))
-    return (keys.distinct().groupBy(F.col("round_index").alias("round"))
+    return (by_match(keys).distinct().groupBy(F.col("round_index").alias("round"))
             .agg(F.count("*").alias("n_reached")).orderBy("round"))
 
 
@@ -63,19 +68,18 @@ def start_new_matches_stream(spark: SparkSession, landing_dir: str, stored_round
                              available_now: bool = True):
     """Stream per-file arrival facts and per-match first arrival times.
 
-    Files yield ``(source_file, arrival_date, late)`` rows; match numbers not
-    in the store are aggregated to their earliest ``received_at`` in
-    streaming state (update mode), so the result does not depend on the
-    order in which files are processed.  Each micro-batch's output is
+    Files yield ``(source_file, arrival_date, late)`` rows; match numbers
+    are aggregated to their earliest ``received_at`` in streaming state
+    (update mode), so the result does not depend on the order in which files
+    are processed.  Stored matches are removed when the counts are read, so
+    no micro-batch joins the stored table.  Each micro-batch's output is
     written to its own folder, replacing a partial earlier attempt.
     """
     stream = match_file_stream(spark, landing_dir, max_files_per_trigger)
     facts = stream.select("source_file", utc_date(F.col("received_at")).alias("arrival_date"),
                           late_run(F.col("received_at"), F.col("run_id")).alias("late"))
-    stored = stored_rounds.select(F.col("match_id").alias("match_index")).distinct()
     first = (stream.where(F.col("match_index").isNotNull())
              .select("match_index", "received_at")
-             .join(stored, "match_index", "left_anti")
              .groupBy("match_index").agg(F.min("received_at").alias("first_received_at")))
 
     def trig(w):
@@ -90,15 +94,18 @@ def start_new_matches_stream(spark: SparkSession, landing_dir: str, stored_round
     return q1, q2
 
 
-def new_matches_by_day(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per arrival date: files, matches first carried that day, late files."""
+def new_matches_by_day(spark: SparkSession, out_dir: str, stored_rounds: DataFrame) -> DataFrame:
+    """Per arrival date: files, matches first carried that day (and not
+    stored), late files."""
     files = spark.read.parquet(f"{out_dir}/files")
     per_day = files.groupBy("arrival_date").agg(
         F.count("*").alias("files"), F.count_if("late").alias("late_files"))
     first_path = f"{out_dir}/first_seen"
     if exists(spark, first_path):
+        stored = stored_rounds.select(F.col("match_id").alias("match_index"))
         first = (spark.read.parquet(first_path).groupBy("match_index")
                  .agg(F.min("first_received_at").alias("t"))
+                 .join(stored, "match_index", "left_anti")
                  .groupBy(utc_date(F.col("t")).alias("arrival_date"))
                  .agg(F.count("*").alias("new_matches")))
         per_day = per_day.join(first, "arrival_date", "left")
@@ -116,4 +123,4 @@ def stream_new_matches_by_day(spark: SparkSession, landing_dir: str, stored_roun
     for q in start_new_matches_stream(spark, landing_dir, stored_rounds, out_dir, checkpoint_dir,
                                       max_files_per_trigger):
         run_to_end(q)
-    return new_matches_by_day(spark, out_dir)
+    return new_matches_by_day(spark, out_dir, stored_rounds)

@@ -73,3 +73,12 @@ CASES = [
 def test_job_matches_sql(spark, request, which, name, job, sql):
     sf_dir = request.getfixturevalue(which)
     spark_vs_sql(job(spark, sf_dir), sql, sf_dir)
+
+
+def test_duplicate_files_at_scale(spark):
+    """The larger batch holds files whose content repeats another file's."""
+    from tests.conftest import data_root
+
+    sf_dir = str(data_root() / "sf0.1")
+    assert spark_vs_sql(ingest.duplicate_match_files(spark, sf_dir),
+                        ingest.DUPLICATE_MATCH_FILES_SQL, sf_dir) > 0
