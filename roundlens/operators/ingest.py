@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roundlens.functions.stats import count_text_reason, fold_name, utc_date, valid_count
-from roundlens.operators.scopes import by_match, round_outcomes
+from roundlens.operators.scopes import by_match, item_presence, round_map, round_outcomes
 from roundlens.schemas import ITEM_KEY, ROUND_KEY
 
 
@@ -104,8 +104,15 @@ def dedup_batch_round_items(flat_items: DataFrame) -> DataFrame:
 
 
 def unseen(candidates: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """Candidates whose key has no row in ``stored`` (first write wins)."""
-    return (candidates.join(stored.select(*keys).distinct(), keys, "left_anti")
+    """Candidates whose key has no row in ``stored`` (first write wins).
+
+    The stored table is first cut to the batch's matches (a semi-join that
+    Spark broadcasts when the batch is small), so a load does not shuffle
+    the whole store.
+    """
+    batch_matches = candidates.select("match_id").distinct()
+    relevant = stored.select(*keys).join(batch_matches, "match_id", "left_semi")
+    return (candidates.join(relevant.distinct(), keys, "left_anti")
             .select(*candidates.columns))
 
 
@@ -200,26 +207,40 @@ def rescrape_conflicts(files: DataFrame, stored_rounds: DataFrame) -> DataFrame:
     """Batch round keys already stored with another result (the stored one stays)."""
     batch = dedup_batch_rounds(flatten_rounds(files)).select(
         *ROUND_KEY, F.col("result").alias("batch_result"), F.col("source_file").alias("batch_file"))
-    stored = round_outcomes(stored_rounds).withColumnRenamed("result", "stored_result")
+    relevant = stored_rounds.join(batch.select("match_id").distinct(), "match_id", "left_semi")
+    stored = round_outcomes(relevant).withColumnRenamed("result", "stored_result")
     j = batch.join(stored, ROUND_KEY, "inner")
     return j.where(~F.col("stored_result").eqNullSafe(F.col("batch_result"))).select(
         "match_id", "round_index", "stored_result", "batch_result", "batch_file")
 
 
 def orphan_round_items(rounds: DataFrame, items: DataFrame) -> DataFrame:
-    """Stored item rounds with no stored round row, and their distinct item count."""
-    per_round = (items.select(*ITEM_KEY).distinct().groupBy(*ROUND_KEY)
-                 .agg(F.count("*").alias("n_items")))
-    return per_round.join(rounds.select(*ROUND_KEY).distinct(), ROUND_KEY, "left_anti")
+    """Stored item rounds with no stored round row, and their distinct item count.
+
+    Items look their round up in a per-match map of stored rounds, so both
+    tables stay in the match partitioning.
+    """
+    stored = round_map(rounds, F.count("*"), "_rounds")
+    per_round = (item_presence(items).join(stored, "match_id", "left")
+                 .where(~F.coalesce(F.map_contains_key("_rounds", F.col("round_index")),
+                                    F.lit(False)))
+                 .groupBy(*ROUND_KEY).agg(F.count("*").alias("n_items")))
+    return per_round
 
 
 def late_item_additions(rounds: DataFrame, items: DataFrame) -> DataFrame:
-    """Item rows a later load added to a round stored earlier."""
-    loaded = rounds.groupBy(*ROUND_KEY).agg(F.min("scraped_at").alias("round_loaded_at"))
-    rows = (items.groupBy(*ITEM_KEY, "source_file")
+    """Item rows a later load added to a round stored earlier.
+
+    A round's load time is the earliest ``scraped_at`` of its rows; items
+    look it up in a per-match map, inside the match partitioning.
+    """
+    loaded = round_map(rounds, F.min("scraped_at"), "_loaded")
+    rows = (by_match(items.select(*ITEM_KEY, "source_file", "scraped_at"))
+            .groupBy(*ITEM_KEY, "source_file")
             .agg(F.max("scraped_at").alias("item_loaded_at")))
-    return (rows.join(loaded, ROUND_KEY, "inner")
-            .where(F.col("item_loaded_at") > F.col("round_loaded_at"))
+    j = rows.join(loaded, "match_id", "inner").withColumn(
+        "round_loaded_at", F.try_element_at("_loaded", F.col("round_index")))
+    return (j.where(F.col("item_loaded_at") > F.col("round_loaded_at"))
             .select(*ITEM_KEY, "source_file", "item_loaded_at", "round_loaded_at"))
 
 

@@ -64,6 +64,18 @@ def match_outcomes(rounds: DataFrame) -> DataFrame:
                     "results")
 
 
+def round_map(rounds: DataFrame, value: F.Column, name: str) -> DataFrame:
+    """One row per match: ``name``, a map from each stored round number to
+    ``value`` aggregated over that round's rows (e.g. ``F.min("scraped_at")``).
+
+    Items join it on ``match_id`` alone and look their round up, which keeps
+    both sides in the match partitioning.
+    """
+    per_round = (by_match(rounds).groupBy("match_id", "round_index").agg(value.alias("_v")))
+    return per_round.groupBy("match_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("round_index", "_v"))).alias(name))
+
+
 def final_rounds(rounds: DataFrame) -> DataFrame:
     """Per match: ``last_r``, its greatest round index, and that round's result.
 
