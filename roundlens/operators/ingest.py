@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roundlens.functions.stats import count_text_reason, fold_name, utc_date, valid_count
-from roundlens.operators.scopes import by_match, item_presence, round_map, round_outcomes
+from roundlens.operators.scopes import item_presence, round_map, round_outcomes
 from roundlens.schemas import ITEM_KEY, ROUND_KEY
 
 
@@ -112,7 +112,7 @@ def unseen(candidates: DataFrame, stored: DataFrame, keys: list[str]) -> DataFra
     """
     batch_matches = candidates.select("match_id").distinct()
     relevant = stored.select(*keys).join(batch_matches, "match_id", "left_semi")
-    return (candidates.join(relevant.distinct(), keys, "left_anti")
+    return (candidates.join(relevant, keys, "left_anti")
             .select(*candidates.columns))
 
 
@@ -142,12 +142,11 @@ def table_counts(rounds: DataFrame, items: DataFrame) -> DataFrame:
 def round_key_violations(rounds: DataFrame) -> DataFrame:
     """Round keys stored in more than one row, with the files and results involved.
 
-    The rows of one key are few (one per load that wrote it), so the sets of
-    its files and results are small; everything runs inside the match
-    partitions.
+    The sets of a key's files and results are small (one entry per load
+    that wrote it) and are combined map-side, so copies never pile up in one
+    task.
     """
-    per_key = (by_match(rounds.select(*ROUND_KEY, "source_file", "result"))
-               .groupBy(*ROUND_KEY)
+    per_key = (rounds.groupBy(*ROUND_KEY)
                .agg(F.count("*").alias("n_rows"),
                     F.size(F.collect_set("source_file")).cast("bigint").alias("n_files"),
                     F.size(F.collect_set("result")).cast("bigint").alias("n_results")))
@@ -156,8 +155,7 @@ def round_key_violations(rounds: DataFrame) -> DataFrame:
 
 def round_item_key_violations(items: DataFrame) -> DataFrame:
     """Item keys stored in more than one row, with the files and counts involved."""
-    per_key = (by_match(items.select(*ITEM_KEY, "source_file", "item_count"))
-               .groupBy(*ITEM_KEY)
+    per_key = (items.groupBy(*ITEM_KEY)
                .agg(F.count("*").alias("n_rows"),
                     F.size(F.collect_set("source_file")).cast("bigint").alias("n_files"),
                     F.size(F.collect_set("item_count")).cast("bigint").alias("n_counts")))
@@ -235,8 +233,7 @@ def late_item_additions(rounds: DataFrame, items: DataFrame) -> DataFrame:
     look it up in a per-match map, inside the match partitioning.
     """
     loaded = round_map(rounds, F.min("scraped_at"), "_loaded")
-    rows = (by_match(items.select(*ITEM_KEY, "source_file", "scraped_at"))
-            .groupBy(*ITEM_KEY, "source_file")
+    rows = (items.groupBy(*ITEM_KEY, "source_file")
             .agg(F.max("scraped_at").alias("item_loaded_at")))
     j = rows.join(loaded, "match_id", "inner").withColumn(
         "round_loaded_at", F.try_element_at("_loaded", F.col("round_index")))

@@ -1,14 +1,18 @@
 """Building blocks: item presences, round outcomes and a match's last round.
 
 Nearly every report is per match first (its last round, its final basket,
-its last few rounds) and per item second.  So both fact tables are shuffled
+its last few rounds) and per item second.  So the item table is shuffled
 once, by ``match_id``, and every later step that is keyed by the match runs
-inside those partitions: the presence dedup, the join of items to their
-match's rounds and the per-match baskets need no further exchange.  Only
-small partial aggregates per item or per round cross the network after
-that.  A match holds at most a few hundred rows (18 rounds of a bounded
-basket), so partitioning by match never gathers an unbounded group, while
-grouping by item first would send the hot item's rows to one task.
+inside those partitions: the join of items to their match's rounds and the
+per-match baskets need no further exchange.  Only small partial aggregates
+per item or per round cross the network after that.
+
+Repeated rows are collapsed *before* that shuffle: each task first gathers
+the distinct rows of every match it reads (a partial ``collect_set``), so a
+group of copies, however large, reaches the shuffle as one row.  After
+deduplication a match holds at most a few hundred rows (18 rounds of a
+bounded basket), so partitioning by match never gathers an unbounded group,
+while grouping by item first would send the hot item's rows to one task.
 """
 
 from __future__ import annotations
@@ -19,9 +23,14 @@ from pyspark.sql import functions as F
 from roundlens.functions.stats import is_win
 
 
-def by_match(df: DataFrame) -> DataFrame:
-    """Hash-partition rows by ``match_id`` (the one shuffle of a fact table)."""
-    return df.repartition("match_id")
+def distinct_by_match(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct ``(match_id, *cols)`` rows, hash-partitioned by ``match_id``.
+
+    Copies are merged map-side (partial ``collect_set`` per match) before the
+    one shuffle by match, then the per-match sets are unpacked again.
+    """
+    sets = df.groupBy("match_id").agg(F.collect_set(F.struct(*cols)).alias("_rows"))
+    return sets.select("match_id", F.inline("_rows"))
 
 
 def item_presence(items: DataFrame) -> DataFrame:
@@ -29,7 +38,7 @@ def item_presence(items: DataFrame) -> DataFrame:
 
     Partitioned by ``match_id``.
     """
-    return by_match(items.select("match_id", "round_index", "item_name")).distinct()
+    return distinct_by_match(items, ["round_index", "item_name"])
 
 
 def round_outcomes(rounds: DataFrame) -> DataFrame:
@@ -40,7 +49,7 @@ def round_outcomes(rounds: DataFrame) -> DataFrame:
     file are copies, so the choice is well defined.  Partitioned by
     ``match_id``.
     """
-    keyed = by_match(rounds.select("match_id", "round_index", "source_file", "result"))
+    keyed = distinct_by_match(rounds, ["round_index", "source_file", "result"])
     return (keyed.groupBy("match_id", "round_index")
             .agg(F.max(F.struct("source_file", "result")).alias("_m"))
             .select("match_id", "round_index", F.col("_m.result").alias("result")))
@@ -71,7 +80,7 @@ def round_map(rounds: DataFrame, value: F.Column, name: str) -> DataFrame:
     Items join it on ``match_id`` alone and look their round up, which keeps
     both sides in the match partitioning.
     """
-    per_round = (by_match(rounds).groupBy("match_id", "round_index").agg(value.alias("_v")))
+    per_round = rounds.groupBy("match_id", "round_index").agg(value.alias("_v"))
     return per_round.groupBy("match_id").agg(
         F.map_from_entries(F.collect_list(F.struct("round_index", "_v"))).alias(name))
 
@@ -85,9 +94,9 @@ def final_rounds(rounds: DataFrame) -> DataFrame:
 
 
 def _last_rounds(rounds: DataFrame) -> DataFrame:
-    """``(match_id, last_r)``: one hash aggregate, partitioned by match."""
-    return by_match(rounds.select("match_id", "round_index")).groupBy("match_id").agg(
-        F.max("round_index").alias("last_r"))
+    """``(match_id, last_r)``: one hash aggregate, combined map-side and
+    partitioned by match."""
+    return rounds.groupBy("match_id").agg(F.max("round_index").alias("last_r"))
 
 
 def final_items(rounds: DataFrame, items: DataFrame) -> DataFrame:
@@ -109,8 +118,7 @@ def trailing_items(rounds: DataFrame, items: DataFrame, n: int = 3) -> DataFrame
     The window counts round numbers, not recorded rounds, so a gap shortens it.
     """
     last = _last_rounds(rounds)
-    kept = (by_match(items.select("match_id", "round_index", "item_name"))
-            .join(last, "match_id", "inner")
+    kept = (item_presence(items).join(last, "match_id", "inner")
             .where((F.col("round_index") <= F.col("last_r"))
                    & (F.col("round_index") >= F.col("last_r") - F.lit(n - 1))))
     return kept.select("match_id", "item_name").distinct()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundlens.functions.stats import utc_date
-from roundlens.operators.scopes import by_match
 from roundlens.sources.tables import path_exists as exists
 from roundlens.streaming.sources import late_run, match_file_stream, run_to_end
 
@@ -41,13 +40,13 @@ def start_round_reach_stream(spark: SparkSession, landing_dir: str, stored_round
 def current_round_reach(spark: SparkSession, stored_rounds: DataFrame, new_keys_dir: str) -> DataFrame:
     """Round reach over the stored keys plus the keys streamed so far.
 
-    Both key sets are shuffled by match and deduplicated there, so a key in
-    both sources counts once.
+    The union is deduplicated (combined map-side), so a key in both sources
+    counts once.
     """
     keys = stored_rounds.select("match_id", "round_index")
     if exists(spark, f"{new_keys_dir}/_spark_metadata"):
         keys = keys.unionByName(spark.read.parquet(new_keys_dir).select("match_id", "round_index"))
-    return (by_match(keys).distinct().groupBy(F.col("round_index").alias("round"))
+    return (keys.distinct().groupBy(F.col("round_index").alias("round"))
             .agg(F.count("*").alias("n_reached")).orderBy("round"))
 
 
