@@ -9,6 +9,8 @@ not run against one store at the same time.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +25,7 @@ def _read_or_create(spark: SparkSession, path: str, schema) -> DataFrame:
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([], schema).write.parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -37,8 +39,8 @@ def store_tables(spark: SparkSession, store_dir: str) -> tuple[DataFrame, DataFr
 def load_batch(spark: SparkSession, files: DataFrame, store_dir: str) -> DataFrame:
     """Append a batch (``match_files`` layout) to the store; return the table counts.
 
-    Null-key candidates are written to ``<store>/quarantine/`` (replacing the
-    previous load's quarantine) and never loaded.  Rounds are appended before
+    Null-key candidates are written to a new folder of this load below
+    ``<store>/quarantine/`` and never loaded.  Rounds are appended before
     items; a run that fails between the two is completed by running it again.
     """
     base = store_dir.rstrip("/")
@@ -47,10 +49,9 @@ def load_batch(spark: SparkSession, files: DataFrame, store_dir: str) -> DataFra
     try:
         flat_rounds = ops.flatten_rounds(files)
         flat_items = ops.flatten_round_items(files)
-        ops.null_key_rows(flat_rounds, schemas.ROUND_KEY).write.mode("overwrite") \
-            .parquet(f"{base}/quarantine/rounds")
-        ops.null_key_rows(flat_items, schemas.ROUND_KEY).write.mode("overwrite") \
-            .parquet(f"{base}/quarantine/round_items")
+        load = f"{base}/quarantine/load-{uuid.uuid4().hex}"
+        ops.null_key_rows(flat_rounds, schemas.ROUND_KEY).write.parquet(f"{load}/rounds")
+        ops.null_key_rows(flat_items, schemas.ROUND_KEY).write.parquet(f"{load}/round_items")
         new_rounds = ops.stamp(ops.unseen(ops.dedup_batch_rounds(flat_rounds), stored_rounds,
                                           schemas.ROUND_KEY))
         new_rounds.select(*schemas.MATCH_ROUNDS.fieldNames()).write.mode("append") \

@@ -50,6 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
     ck = sc.getCheckpointDir()
     if not ck:
         ck = spark.conf.get("spark.checkpoint.dir", None)
+        if ck:
+            sc.setCheckpointDir(ck)
     if not ck and sc.master.startswith("local"):
         ck = tempfile.mkdtemp(prefix="roundlens-")
         sc.setCheckpointDir(ck)
