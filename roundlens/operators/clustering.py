@@ -64,7 +64,7 @@ def basket_features(vectors: DataFrame, vocab: list[str]) -> DataFrame:
 
 
 def multi_start_kmeans(features: DataFrame, id_col: str, k: int, n_init: int = 20,
-                       seed: int = 42, max_iter: int = 300, parallel: int = 4):
+                       seed: int = 42, max_iter: int = 300, parallel: int = 8):
     """Fit k-means from ``n_init`` seeds and keep the lowest-cost model.
 
     The input is written once to the shared folder and cached; up to
