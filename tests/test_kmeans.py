@@ -50,3 +50,15 @@ def test_basket_clusters_are_a_lloyd_fixed_point(spark, small_dir):
     own = dist[np.arange(len(labels)), [ids.index(c) for c in labels]]
     assert np.all(own <= dist.min(axis=1) + 1e-9)
     assert assignment.count() == feats.count()
+
+
+def test_cohort_clustering_keeps_only_the_cohort(spark, small_dir):
+    from roundlens.operators.winrate import cohort_matches
+
+    rounds, items = read_match_rounds(spark, small_dir), read_round_items(spark, small_dir)
+    cohort = {r.match_id for r in cohort_matches(rounds, items, "staff").collect()}
+    got = clustering.cluster_baskets(rounds, items, k=8, n_init=2, pattern="staff").collect()
+    assert got and {r.match_id for r in got} <= cohort
+    everyone = clustering.cluster_baskets(rounds, items, k=8, n_init=1,
+                                          pattern="no such item anywhere").count()
+    assert everyone == clustering.cluster_baskets(rounds, items, k=8, n_init=1).count()
