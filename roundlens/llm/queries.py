@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roundlens.llm import mixing, url_filter
+from roundlens.llm import decontamination, mixing, url_filter
 from roundlens.sources.tables import read_table
 
 #: Host, path and verdict of the standing url rules.
@@ -32,3 +32,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     every document.
     """
     return mixing.mixed_sizes(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages of 13 words in every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc.doc_id", "found.n_words", decontamination.n_hit().alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated().alias("contaminated"))
