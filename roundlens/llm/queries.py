@@ -6,10 +6,14 @@ document, page or vector, with digests of what the operator produced.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roundlens.llm import decontamination, mixing, url_filter
+from roundlens.llm import decontamination, mixing, token_files, url_filter
+from roundlens.session import fresh_dir
 from roundlens.sources.tables import read_table
 
 #: Host, path and verdict of the standing url rules.
@@ -43,3 +47,16 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
         decontamination.is_contaminated().alias("contaminated"))
+
+
+def tokenizer_definition(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
+    """Read a tokenizer file; ``folder`` defaults to ``TOKENIZER_DIR``."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents and read them back, as checksums."""
+    path = fresh_dir(spark, "token-files")
+    token_files.write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_definition())
+    digests = token_files.ids_crc32(token_files.read_tokens(spark, path))
+    return token_files.add_starts(digests, path).select("doc_id", "start", "n_tokens", "ids_crc32")
