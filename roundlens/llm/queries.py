@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roundlens.llm import decontamination, mixing, token_files, url_filter
+from roundlens.llm import decontamination, mixing, quality, token_files, url_filter
 from roundlens.session import fresh_dir
 from roundlens.sources.tables import read_table
 
@@ -60,3 +60,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_definition())
     digests = token_files.ids_crc32(token_files.read_tokens(spark, path))
     return token_files.add_starts(digests, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = quality.add_scores(docs, quality.train(docs, read_table(spark, data_dir, "labels")))
+    return scored.select("doc.doc_id", quality.held_out(F.col("doc.doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted"))
