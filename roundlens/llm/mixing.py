@@ -20,6 +20,10 @@ from roundlens.session import materialize
 #: Key ranges per source; a range holds 1/4096 of its source's documents.
 RANGE_BITS = 12
 
+#: Up to so many sources, what was found per source is sent to every task;
+#: beyond, Spark joins by source and splits large ones.
+MAX_BROADCAST_SOURCES = 100_000
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -116,8 +120,10 @@ def cut_points(sizes: DataFrame, weigh=cyclic_weights, max_epochs: int = 3) -> D
                  F.min("position").alias("first")))
     # Nothing of the last range fits: the cut lies just before its first key.
     cut = F.coalesce(F.col("inside"), F.when(F.col("first") > F.lit(-2 ** 63), F.col("first") - 1))
-    return (sources.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left")
-            .select("source", "source_size", "target", "epochs", cut.alias("cut_key")))
+    found = materialize(
+        sources.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left")
+        .select("source", "source_size", "target", "epochs", cut.alias("cut_key")))
+    return F.broadcast(found) if found.count() <= MAX_BROADCAST_SOURCES else found
 
 
 def copies(key: Column) -> Column:
@@ -150,7 +156,7 @@ def mixed_sizes(docs: DataFrame, weigh=cyclic_weights, max_epochs: int = 3,
     repeats counted.
     """
     sizes = materialize(measured(docs, seed))
-    cuts = cut_points(sizes, weigh, max_epochs).withColumnRenamed("source", "cut_source")
-    return (sizes.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")))
+    cuts = cut_points(sizes, weigh, max_epochs)
+    return (sizes.withColumnRenamed("source", "of").join(cuts, F.col("of").eqNullSafe(F.col("source")))
             .select("doc_id", "size", "source_size", "target",
                     (F.col("size") * copies(F.col("key"))).alias("taken")))
