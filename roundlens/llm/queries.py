@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roundlens.llm import decontamination, mixing, quality, token_files, url_filter
+from roundlens.llm import (decontamination, mixing, near_documents, quality, token_files,
+                           url_filter)
 from roundlens.session import fresh_dir
 from roundlens.sources.tables import read_table
 
@@ -68,3 +69,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality.add_scores(docs, quality.train(docs, read_table(spark, data_dir, "labels")))
     return scored.select("doc.doc_id", quality.held_out(F.col("doc.doc_id")).alias("held_out"), "score",
                          (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their 4-word shingles."""
+    return near_documents.near_duplicates(read_table(spark, data_dir, "documents"), words=4, percent=80)
