@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roundlens.llm import (decontamination, mixing, near_documents, quality, token_files,
-                           url_filter)
+from roundlens.llm import (decontamination, main_text, mixing, near_documents, quality,
+                           token_files, url_filter)
 from roundlens.session import fresh_dir
 from roundlens.sources.tables import read_table
 
@@ -74,3 +74,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their 4-word shingles."""
     return near_documents.near_duplicates(read_table(spark, data_dir, "documents"), words=4, percent=80)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.add_main_text(pages).select(
+        "page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
