@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roundlens.llm import (decontamination, main_text, mixing, near_documents, quality,
-                           token_files, url_filter)
+from roundlens.llm import (decontamination, main_text, mixing, near_documents, near_vectors,
+                           quality, token_files, url_filter)
 from roundlens.session import fresh_dir
 from roundlens.sources.tables import read_table
 
@@ -81,3 +81,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return main_text.add_main_text(pages).select(
         "page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of one label with a cosine of 0.98 or more, linked and grouped."""
+    return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.98)
