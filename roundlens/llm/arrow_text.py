@@ -103,14 +103,18 @@ def split_words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Wor
     first = np.searchsorted(start, bounds)
     if not len(start):
         return Words(start, end, first, np.empty(0, np.uint64))
-    length = end - start
+    return Words(start, end, first, hash_pieces(data[belongs], end - start))
+
+
+def hash_pieces(data: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Hashes of the pieces that ``data`` consists of, given their lengths."""
     offset = np.cumsum(length) - length
-    place = np.arange(int(length.sum()), dtype=np.int32) - np.repeat(offset.astype(np.int32), length)
+    place = np.arange(len(data), dtype=np.int32) - np.repeat(offset.astype(np.int32), length)
     factor = _LOW[place & 4095]
     if length.max() > 4096:
         factor *= _HIGH[(place >> 12) & 4095]
-    factor *= data[belongs].astype(np.uint64) + np.uint64(1)
-    return Words(start, end, first, mix_bits(np.add.reduceat(factor, offset)))
+    factor *= data.astype(np.uint64) + np.uint64(1)
+    return mix_bits(np.add.reduceat(factor, offset))
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,12 @@ from pyspark.sql.window import Window
 
 from roundlens.llm import arrow_text
 
-#: Distinct words whose ids a task remembers.
-REMEMBERED_WORDS = 800_000
+#: Text that is encoded at a time.
+ENCODED_BYTES = 4 << 20
+#: Distinct words that a worker remembers (some 30 bytes each).
+REMEMBERED_WORDS = 2_000_000
+#: New words that are encoded as one text.
+JOINED_WORDS = 5_000
 
 WRITER = {
     "compression": "zstd",
@@ -35,71 +40,150 @@ WRITER = {
 }
 
 
-#: White space besides the plain space.
-OTHER_SPACE = [c for c in map(chr, range(1, 0x3001)) if c.isspace() and c != " "]
+#: Unicode white space, as UTF-8 read as a number.
+_SPACES = np.array([int.from_bytes(c.encode(), "big") for c in map(chr, range(0x3001)) if c.isspace()])
+
+
+def _space_before(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the character that ends before byte ``at`` is white space."""
+    found = np.isin(data[at - 1], _SPACES[_SPACES < 256])
+    wide = np.flatnonzero(data[at - 1] >= 0x80)
+    code = np.zeros(len(wide), np.int64)
+    for back in (1, 2, 3):
+        code |= data[np.maximum(at[wide] - back, 0)].astype(np.int64) << (8 * (back - 1))
+        found[wide] |= np.isin(code, _SPACES)
+    return found
+
+
+def _space_after(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the character that begins at byte ``at`` is white space."""
+    found = np.isin(data[at], _SPACES[_SPACES < 256])
+    wide = np.flatnonzero(data[at] >= 0x80)
+    code = np.zeros(len(wide), np.int64)
+    for ahead in (0, 1, 2):
+        code = code << 8 | data[np.minimum(at[wide] + ahead, len(data) - 1)]
+        found[wide] |= np.isin(code, _SPACES)
+    return found
 
 
 class WordEncoder:
     """Encode texts with a byte-level BPE tokenizer, each distinct word once.
 
     Such a tokenizer never joins what stands before a single space with what
-    follows it, so a text whose spaces stand alone is encoded word by word,
-    each with its leading space.  Other texts are encoded whole.
+    follows it.  Texts are cut there, and the distinct pieces, each with its
+    leading space, are encoded as one text.
     """
 
     def __init__(self, definition: str, end_id: int):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.end = np.array([end_id], np.uint32).tobytes()
-        self.known: dict[str, bytes] = {}
+        self.end_id = end_id
+        self.forget()
         vocabulary = self.tokenizer.get_vocab()
         #: Whether an id's text begins with a space, which is written so.
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens_word[[i for text, i in vocabulary.items() if text.startswith("\u0120")]] = True
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        rows = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(row.ids, np.uint32).tobytes() for row in rows]
+    def forget(self) -> None:
+        """Start without known words: sorted hashes, and where each word's ids
+        begin and how many there are.
+        """
+        self.known = np.empty(0, np.uint64)
+        self.begin, self.count = np.empty(0, np.int32), np.empty(0, np.int32)
+        self.ids = np.array([self.end_id], np.int32)
 
-    def learn(self, new: set[str]) -> None:
-        """Encode new words in one text, which is cut where words begin.  Words
-        that end in white space would reach into the next one.
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        rows = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(row.ids, np.int32) for row in rows]
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, each text closed by the end id, and where each text begins."""
+        data, bounds = arrow_text.utf8(texts)
+        border = np.unique(bounds[:-1][np.diff(bounds) > 0])
+        space = np.flatnonzero(data == 32)
+        inner = space[~np.isin(space, border) & ~np.isin(space + 1, np.append(border, len(data)))]
+        inner = inner[~_space_before(data, inner)]
+        inner = inner[~_space_after(data, inner + 1)]
+        start = np.sort(np.concatenate((border, inner)))
+        length = np.diff(start, append=len(data))
+        first = np.searchsorted(start, bounds)
+        begin, count, piece = self._distinct(data, start, length, border)
+        # One more piece: the end of a text, which stands first among the ids.
+        begin, count = np.append(begin, np.int32(0)), np.append(count, np.int32(1))
+        piece = np.insert(piece, first[1:], len(count) - 1)
+        count = count[piece]
+        ends = np.cumsum(count, dtype=np.int64)
+        source = begin[piece] - (ends - count).astype(np.int32)
+        flat = self.ids[np.repeat(source, count) + np.arange(ends[-1], dtype=np.int32)]
+        return flat, np.concatenate(([0], ends))[np.concatenate(([0], first[1:] + np.arange(1, len(first))))]
+
+    def _distinct(self, data: np.ndarray, start: np.ndarray, length: np.ndarray, border: np.ndarray):
+        """Where the ids of each distinct piece begin, how many there are, and
+        which piece stands at each place.
         """
-        apart = [word for word in new if word[-1].isspace()]
-        self.known.update(zip(apart, self.encode([" " + word for word in apart])))
-        joined = list(new.difference(apart))
-        if joined:
-            ids, = self.encode(["".join(map(" ".__add__, joined))])
-            cuts = 4 * np.flatnonzero(self.opens_word[np.frombuffer(ids, np.uint32)])
-            pieces = map(slice, cuts.tolist(), [*cuts[1:].tolist(), len(ids)])
-            self.known.update(zip(joined, map(ids.__getitem__, pieces), strict=True))
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, and the end id, as 32-bit integers."""
-        opening, later = [], []
-        for text in texts:
-            words = text.split(" ")
-            if "" in words or any(c in text and (c + " " in text or " " + c in text) for c in OTHER_SPACE):
-                words = [text]
-            opening.append(words[0])
-            later.append(words[1:])
-        every = set().union(*later)
-        if len(self.known) + len(every) > REMEMBERED_WORDS:
-            self.known.clear()
-        self.learn(every.difference(self.known))
-        return [b"".join([first, *map(self.known.__getitem__, words), self.end])
-                for first, words in zip(self.encode(opening), later)]
+        if not len(start):
+            return np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.int64)
+        cuts = np.searchsorted(start, np.arange(0, len(data) + arrow_text.SLICE_BYTES, arrow_text.SLICE_BYTES))
+        hashes = np.concatenate([
+            arrow_text.hash_pieces(data[start[a]:start[b - 1] + length[b - 1]], length[a:b])
+            for a, b in zip(cuts, cuts[1:]) if a < b])
+        order = np.argsort(hashes)
+        ordered = hashes[order]
+        new = np.diff(ordered, prepend=~ordered[:1]) != 0
+        piece = np.empty(len(order), np.int64)
+        piece[order] = np.cumsum(new) - 1
+        distinct, chosen = ordered[new], order[new]
+        known = np.searchsorted(self.known, distinct)
+        missing = np.append(self.known, np.uint64(0))[known] != distinct
+        if missing.any():
+            if len(self.known) + missing.sum() > REMEMBERED_WORDS:
+                self.forget()
+                missing[:] = True
+            self._learn(data, start[chosen[missing]], length[chosen[missing]], distinct[missing], border)
+            known = np.searchsorted(self.known, distinct)
+        return self.begin[known], self.count[known], piece
+
+    def _learn(self, data: np.ndarray, begin: np.ndarray, size: np.ndarray, hashes: np.ndarray,
+               border: np.ndarray) -> None:
+        """Encode and remember new pieces."""
+        # Pieces that open a text, end in white space or hold more than one
+        # space are encoded apart.
+        space = np.flatnonzero(data == 32)
+        apart = np.searchsorted(space, begin + size) - np.searchsorted(space, begin) != 1
+        apart |= (data[begin] != 32) | _space_before(data, begin + size) | np.isin(begin, border)
+        joined, others = np.flatnonzero(~apart), np.flatnonzero(apart)
+        found, counts = [self.ids], []
+        for k in range(0, len(joined), JOINED_WORDS):
+            b, n = begin[joined[k:k + JOINED_WORDS]], size[joined[k:k + JOINED_WORDS]]
+            at = np.repeat(b - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            ids, = self.encode([data[at].tobytes().decode()])
+            opens = np.flatnonzero(self.opens_word[ids])
+            if len(opens) != len(b):
+                raise ValueError("the tokenizer does not keep words apart")
+            found.append(ids)
+            counts.append(np.diff(opens, append=len(ids)))
+        more = self.encode([data[b:b + n].tobytes().decode() for b, n in zip(begin[others], size[others])])
+        counts = np.concatenate([*counts, [len(x) for x in more]]).astype(np.int32)
+        starts = len(self.ids) + np.cumsum(counts, dtype=np.int32) - counts
+        self.ids = np.concatenate([*found, *more])
+        order = np.argsort(np.concatenate((joined, others)))  # as the hashes are: ascending
+        place = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, place, hashes)
+        self.begin = np.insert(self.begin, place, starts[order])
+        self.count = np.insert(self.count, place, counts[order])
+
+
+#: A worker process keeps its encoder, and the words it knows, between tasks.
+_encoder = lru_cache(maxsize=1)(WordEncoder)
 
 
 def _tokenised(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encode = WordEncoder(definition, end_id)
-    for batch, texts in arrow_text.slices(batches, "text"):
-        ids = encode([t or "" for t in texts.to_pylist()])
-        ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
-        values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-        columns = {"ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values),
-                   "n_tokens": pa.array(np.diff(ends))}
+    encode = _encoder(definition, end_id)
+    for batch, texts in arrow_text.slices(batches, "text", ENCODED_BYTES):
+        ids, bounds = encode(texts)
+        columns = {"ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)),
+                   "n_tokens": pa.array(np.diff(bounds))}
         names = [n for n in batch.schema.names if n != "text"]
         yield pa.RecordBatch.from_arrays([batch[n] for n in names] + list(columns.values()),
                                          names + list(columns))

@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,9 +43,13 @@ def test_round_trip(spark, tmp_path, tokenizer):
 
 def test_words_one_by_one_match_whole_texts(spark, mid_dir, tokenizer):
     texts = [r.text for r in spark.read.parquet(f"{mid_dir}/documents.parquet").select("text").collect()]
+    odd = [a + x + b + y for x in ("\u3000", "\u2003", "\xa0", "\x85", "\u00e9", "\n", "") for y in ("", " ", "\u2029")
+           for a in (" ", "w ", "\u4e00 ") for b in (" ", "v", " v", "\u00a9 ")]
     encode = token_files.WordEncoder(queries.tokenizer_definition(), 0)
-    whole = tokenizer.encode_batch(texts, add_special_tokens=False)
-    assert encode(texts) == [np.array([*e.ids, 0], np.uint32).tobytes() for e in whole]
+    for texts in (texts, odd):
+        whole = tokenizer.encode_batch(texts, add_special_tokens=False)
+        ids, bounds = encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [[*e.ids, 0] for e in whole]
 
 
 def test_empty_table(spark, tmp_path):
