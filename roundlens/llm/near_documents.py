@@ -9,8 +9,9 @@ full shingle sets.
 Documents with equal shingle sets are one class, and one of them stands for
 all.  Within a band's bucket, classes are first compared with the bucket's
 smallest id only.  That joins most of a large group; then only classes that
-are still in different groups are compared, against all others.  So no pair
-that the bands select is skipped, and a large group never meets itself.
+are still in different groups are compared, against all others, in large
+buckets block by block.  So no pair that the bands select is skipped, and the
+rows that are shuffled do not grow with the square of a group.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ CHANCE = 0.25
 #: The estimate's standard error at a similarity of 0.8 is 0.03; pairs are
 #: dropped without a full comparison only four errors below the threshold.
 MARGIN = 0.12
+#: Buckets up to this size are compared pair by pair, larger ones in blocks.
+PAIRED = 32
+BLOCK = 512
 
 _FACTORS = np.random.default_rng(17).integers(0, 2 ** 63, MINIMA // 2, np.uint64) * np.uint64(2) + np.uint64(1)
 _ROWS_AT_ONCE = 256
@@ -114,10 +118,8 @@ def _may_link(similarity: float) -> Column:
     return sizes & (estimated_similarity("a", "b") >= similarity - MARGIN)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (``low``, ``high``) whose full shingle sets are similar."""
-    pairs = materialize(pairs)
-    needed = small(materialize(pairs.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct()))
+def full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``doc_id`` and the packed shingle ``set`` of the documents in ``ids``."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,24 +127,91 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
             held = pa.array([s.tobytes() for s in shingle_sets(texts, words)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], held], ["doc_id", "set"])
 
+    return materialize(docs.select("doc_id", "text").join(small(materialize(ids.distinct())), "doc_id", "left_semi")
+                       .mapInArrow(sets, f"doc_id {kind}, set binary"))
+
+
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = np.sort(np.concatenate((a, b)))
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (``low``, ``high``) whose full shingle sets are similar."""
+    pairs = materialize(pairs)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for a, b in zip(batch["set_low"], batch["set_high"]):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                both = np.sort(np.concatenate((a, b)))
-                shared = np.count_nonzero(both[1:] == both[:-1])
-                kept.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield batch.select(["low", "high"]).filter(pa.array(kept, pa.bool_()))
-
-    full = materialize(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
-                       .mapInArrow(sets, f"doc_id {kind}, set binary"))
+            sets = ((np.frombuffer(x.as_buffer(), np.uint64) for x in pair)
+                    for pair in zip(batch["set_low"], batch["set_high"]))
+            kept = pa.array([_similar(a, b, percent) for a, b in sets], pa.bool_())
+            yield batch.select(["low", "high"]).filter(kept)
+
+    full = full_sets(docs, pairs.select(F.explode(F.array("low", "high")).alias("doc_id")), words)
     return materialize(
         pairs.join(full.toDF("low", "set_low"), "low").join(full.toDF("high", "set_high"), "high")
         .select("low", "high", "set_low", "set_high")
         .mapInArrow(compare, f"low {kind}, high {kind}").distinct())
 
 
+def _connected(table: pa.Table, percent: int) -> pa.Table:
+    """Links that join the groups of one block of a large bucket: each
+    left-over document against each document of the block, the most similar
+    first; two documents that are connected by then are not compared.
+    """
+    ids, groups, left = table["id"].to_pylist(), table["group"].to_pylist(), table["left_over"].to_numpy()
+    bits, bands = (np.stack(table[n].to_numpy()).view(np.uint64) for n in ("bits", "bands"))
+    size = table["n"].to_numpy()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["set"]]
+    number = int(np.argmax(bands[0] == np.uint64(table["band"][0].as_py() % 2 ** 64)))
+    rows, others = np.flatnonzero(left), np.flatnonzero(~left)
+    root = {g: g for g in groups}
+
+    def find(group):
+        while root[group] != group:
+            group = root[group] = root[root[group]]
+        return group
+
+    found = []
+    for i in rows:
+        unequal = np.bitwise_count((bits[i, :4] ^ bits[others, :4]) | (bits[i, 4:] ^ bits[others, 4:])).sum(axis=1)
+        estimate = (1 - unequal / MINIMA - CHANCE) / (1 - CHANCE)
+        likely = estimate >= percent / 100 - MARGIN
+        likely &= np.minimum(size[i], size[others]) * 100 >= np.maximum(size[i], size[others]) * percent
+        # A pair that shares several buckets is compared in the first.
+        likely &= ~(bands[i, :number] == bands[others, :number]).any(axis=1)
+        for j in others[likely][np.argsort(-estimate[likely])]:
+            if find(groups[i]) != find(groups[j]) and _similar(sets[i], sets[j], percent):
+                root[find(groups[i])] = find(groups[j])
+                found.append(sorted((ids[i], ids[j])))
+    kind = table["id"].type
+    return pa.table({"low": pa.array([a for a, _ in found], kind), "high": pa.array([b for _, b in found], kind)})
+
+
+def _links_in_blocks(mixed: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare what large buckets leave over with the whole bucket, block by
+    block: no task holds more than two blocks, and no row stands for a pair.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    blocks = lambda count: F.ceil(F.col(count) / BLOCK).cast("int")
+    part = lambda count: F.pmod(F.xxhash64("id"), blocks(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), blocks(count) - 1))
+    columns = ["band", "id", "group", "left_over", "rows", "columns"]
+    asked = (mixed.where("group <> largest").withColumn("left_over", F.lit(True))
+             .withColumn("rows", part("left")).withColumn("columns", every("held")))
+    whole = (mixed.withColumn("left_over", F.lit(False))
+             .withColumn("columns", part("held")).withColumn("rows", every("left")))
+    full = full_sets(docs, mixed.select(F.col("id").alias("doc_id")), words)
+    profile = classes.select(F.col("doc_id").alias("id"), "n", "bits", "bands").join(
+        full.withColumnRenamed("doc_id", "id"), "id").dropDuplicates(["id"])
+    return materialize(
+        asked.select(columns).union(whole.select(columns)).join(profile, "id")
+        .groupBy("band", "rows", "columns")
+        .applyInArrow(lambda table: _connected(table, percent), f"low {kind}, high {kind}"))
+
+
 def links(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
     """Enough links (``low``, ``high``) to connect every group of documents."""
     similarity = percent / 100
@@ -155,24 +224,27 @@ def links(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataF
     packed = F.struct(F.col("doc_id").alias("id"), "n", *(F.col("bits")[k].alias(f"b{k}") for k in range(8)))
     members = classes.select(F.explode("bands").alias("band"), packed.alias("a"))
     shared = members.groupBy("band").agg(F.count("*").alias("held"), F.min("a").alias("b")).where("held > 1")
-    members = materialize(members.join(shared.select("band", "b"), "band"))
+    members = materialize(members.join(shared, "band"))
     pair = [F.least("a.id", "b.id").alias("low"), F.greatest("a.id", "b.id").alias("high")]
     first = confirmed(members.where("a.id <> b.id").where(_may_link(similarity)).select(*pair).distinct(),
                       docs, words, percent)
 
     # What a bucket's largest group leaves over is compared with the whole bucket.
-    groups = components(first)
-    grouped = (members.select("band", "a", F.col("a.id").alias("id")).join(groups, "id", "left")
-               .withColumn("group", F.coalesce("component", "id")).select("band", "a", "group"))
-    grouped = materialize(grouped)
+    grouped = materialize(
+        members.where("held > 2").select("band", "held", "a", F.col("a.id").alias("id"))
+        .join(components(first), "id", "left")
+        .select("band", "held", "a", "id", F.coalesce("component", "id").alias("group")))
     largest = (grouped.groupBy("band", "group").count().groupBy("band")
-               .agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
-               .where("groups > 1"))
-    mixed = materialize(grouped.join(largest, "band"))
-    others = mixed.select("band", F.col("a").alias("b"), F.col("group").alias("other_group"))
-    second = (mixed.where("group <> largest").join(others, "band")
+               .agg(F.max(F.struct("count", "group")).alias("most"), F.count("*").alias("groups"))
+               .where("groups > 1").select("band", F.col("most.group").alias("largest"), F.col("most.count").alias("joined")))
+    mixed = materialize(grouped.join(largest, "band").withColumn("left", F.col("held") - F.col("joined")))
+    few = mixed.where(F.col("held") <= PAIRED)
+    others = few.select("band", F.col("a").alias("b"), F.col("group").alias("other_group"))
+    second = (few.where("group <> largest").join(others, "band")
               .where((F.col("group") != F.col("other_group")) & _may_link(similarity)).select(*pair).distinct())
-    return copies.union(first).union(confirmed(second.join(first, ["low", "high"], "left_anti"), docs, words, percent))
+    return (copies.union(first)
+            .union(confirmed(second.join(first, ["low", "high"], "left_anti"), docs, words, percent))
+            .union(_links_in_blocks(mixed.where(F.col("held") > PAIRED), classes, docs, words, percent)))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

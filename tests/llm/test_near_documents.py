@@ -42,15 +42,17 @@ def texts():
         base = fresh(draw.randint(30, 200))
         found += [edited(draw, base, draw.randint(0, 8)) for _ in range(draw.randint(1, 6))]
     large = fresh(120)  # one large group, with members that only reach each other through others
-    found += [edited(draw, large, draw.randint(1, 5)) for _ in range(150)] + [" ".join(large)] * 40
+    found += [edited(draw, large, draw.randint(1, 9)) for _ in range(250)] + [" ".join(large)] * 40
     found += ["Same WORDS here", "same words here", "few", "few", "", None, "  \n", "few more", "x " * 5000]
     order = list(range(len(found)))
     draw.shuffle(order)
     return list(zip(order, found))
 
 
-@pytest.mark.parametrize("size", [4, 5])
-def test_groups(spark, texts, size):
+@pytest.mark.parametrize("size, paired, block", [(4, 32, 512), (5, 32, 512), (5, 2, 20)])
+def test_groups(spark, texts, size, paired, block, monkeypatch):
+    monkeypatch.setattr(near_documents, "PAIRED", paired)
+    monkeypatch.setattr(near_documents, "BLOCK", block)
     docs = spark.createDataFrame([(i, t, 0) for i, t in texts], "doc_id long, text string, bands int")
     sets = {i: shingles(t, size) for i, t in texts}
     ids = sorted(sets)
