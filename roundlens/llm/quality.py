@@ -108,11 +108,20 @@ class Trees:
         return 1 / (1 + np.exp(-total))
 
 
+def _edges(column: np.ndarray, bins: int) -> np.ndarray:
+    """Borders of ``bins`` about equally full bins, halfway between values."""
+    values = np.unique(column)
+    cuts = np.unique(np.quantile(column, np.linspace(0, 1, bins + 1)[1:-1], method="lower"))
+    at = np.searchsorted(values, cuts[cuts < values[-1]])
+    return (values[at] + values[at + 1]) / 2
+
+
 def grow(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.15,
-         bins: int = 64, least_weight: float = 1.0) -> Trees:
+         bins: int = 64, least_weight: float = 1.0, seen: float = 1 / 3) -> Trees:
     """Fit boosted trees for the logistic loss on histograms of the features.
 
-    Without rows, or with one label only, every score is that label's
+    Each tree sees a random share ``seen`` of the features, so that the score rests on
+    all that tell the labels apart and not on the first that does.  Without rows, or with one label only, every score is that label's
     smoothed share.
     """
     share = (labels.sum() + 0.5) / (len(labels) + 1)
@@ -122,10 +131,12 @@ def grow(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4,
                   np.zeros((trees, inner + 1)), base)
     if len(np.unique(labels)) < 2:
         return model
-    edges = [np.unique(np.quantile(column, np.linspace(0, 1, bins + 1)[1:-1])) for column in rows.T]
+    edges = [_edges(column, bins) for column in rows.T]
     binned = np.column_stack([np.searchsorted(e, column) for e, column in zip(edges, rows.T)])
     total = np.full(len(rows), base)
+    draw = np.random.default_rng(trees)
     for tree in range(trees):
+        unseen = draw.permutation(width)[max(1, int(width * seen)):]
         chance = 1 / (1 + np.exp(-total))
         slope, curve = labels - chance, chance * (1 - chance)
         node = np.zeros(len(rows), np.int64)
@@ -140,6 +151,7 @@ def grow(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4,
             gain = (left[:, 0] ** 2 / (left[:, 1] + 1) + right[:, 0] ** 2 / (right[:, 1] + 1)
                     - every[:, 0] ** 2 / (every[:, 1] + 1))
             gain[(left[:, 1] < least_weight) | (right[:, 1] < least_weight)] = 0
+            gain[unseen] = 0
             best = gain.transpose(1, 0, 2).reshape(count, -1).argmax(axis=1)
             for k, (feature, at) in enumerate(zip(best // bins, best % bins)):
                 if gain[feature, k, at] > 1e-6 and at < len(edges[feature]):

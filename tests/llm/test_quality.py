@@ -27,7 +27,7 @@ def test_flat_trees_match_a_walk():
     draw = np.random.default_rng(5)
     rows = draw.normal(size=(800, 4))
     labels = ((rows[:, 0] > 0) ^ (rows[:, 2] > 0.5)).astype(float)
-    model = quality.grow(rows, labels, trees=20, depth=3)
+    model = quality.grow(rows, labels, trees=20, depth=3, seen=1)
 
     def walk(row):
         total = model.base
