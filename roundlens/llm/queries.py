@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundlens.llm import (decontamination, main_text, mixing, near_documents, near_vectors,
-                           quality, token_files, url_filter)
+                           ngram_scores, quality, token_files, url_filter)
 from roundlens.session import fresh_dir
 from roundlens.sources.tables import read_table
 
@@ -86,3 +86,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors of one label with a cosine of 0.98 or more, linked and grouped."""
     return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.98)
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of every document under a bigram model of all documents."""
+    return ngram_scores.score_documents(read_table(spark, data_dir, "documents"))
