@@ -50,15 +50,21 @@ def _ngrams(pack: Pack, order: int) -> tuple[np.ndarray, np.ndarray, list[np.nda
     return first, before, found
 
 
-def _counted(pack: Pack, order: int) -> tuple[np.ndarray, np.ndarray]:
-    grams = np.concatenate([g[g != 0] for g in _ngrams(pack, order)[2]])
-    return np.unique(grams, return_counts=True)
+def _counted(batch: pa.RecordBatch, row: int, order: int) -> tuple:
+    """The distinct n-grams of a pack and their counts."""
+    grams = np.concatenate([g[g != 0] for g in _ngrams(unpack(batch, row), order)[2]])
+    keys, counts = np.unique(grams, return_counts=True)
+    return keys, [counts], None
 
 
-def _totals(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _totals(keys: np.ndarray, numbers: list[np.ndarray], _) -> np.ndarray:
     """For each key its count in all packs."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], numbers[0][order]
     new = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return np.repeat(np.add.reduceat(counts, new), np.diff(new, append=len(keys)))
+    total = np.empty(len(keys), np.int64)
+    total[order] = np.repeat(np.add.reduceat(counts, new), np.diff(new, append=len(keys)))
+    return total
 
 
 def score_documents(docs: DataFrame, order: int = 2, discount: float = DISCOUNT, seen: int = SEEN) -> DataFrame:
@@ -70,7 +76,7 @@ def score_documents(docs: DataFrame, order: int = 2, discount: float = DISCOUNT,
     documents.  Texts without words have a sum of 0 and no mean.
     """
     packs = pack_documents(docs)
-    counted = ask(packs, ranges_for(packs), lambda pack: _counted(pack, order), _totals)
+    counted = ask(packs, ranges_for(packs), lambda batch, row: _counted(batch, row, order), _totals)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,14 +29,17 @@ RANGE_BYTES = 16 << 20
 
 
 def squeeze(values: np.ndarray) -> bytes:
-    """Numbers as compressed bytes, with their size in front."""
-    raw = np.ascontiguousarray(values).tobytes()
+    """Numbers as compressed bytes, with their size in front.  First bytes go
+    together, then second bytes and so on, since high ones are mostly alike.
+    """
+    raw = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
     return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
 
 def unsqueeze(held: bytes, kind: type) -> np.ndarray:
     size = int.from_bytes(held[:8], "little")
-    return np.frombuffer(pa.decompress(held[8:], size, "zstd", asbytes=True), kind)
+    raw = np.frombuffer(pa.decompress(held[8:], size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 @dataclass
@@ -103,45 +106,53 @@ def ranges_for(packs: DataFrame) -> int:
     return max(1, math.ceil(size / RANGE_BYTES))
 
 
-def ask(packs: DataFrame, ranges: int, keys: Callable[[Pack], tuple[np.ndarray, np.ndarray]],
-        answer: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """``packs`` with ``answers``, one number for each of its distinct keys.
+def ask(packs: DataFrame, ranges: int, question: Callable, answer: Callable[..., np.ndarray],
+        name: str = "answers") -> DataFrame:
+    """``packs`` with a column ``name`` that holds a number for each key.
 
-    ``keys`` returns a pack's distinct keys in ascending order and a number for
-    each.  ``answer`` gets the keys and numbers that all packs have in a range,
-    in ascending order of the keys, and returns a number for each.
+    ``question`` gets a batch and a row number and returns the pack's keys in
+    ascending order, arrays of numbers for them, and a piece of text for each
+    (all bytes, and the pieces' lengths) or None.  ``answer`` gets the same
+    from all packs for one range of keys, in no order, and returns a number
+    for each key.
     """
+    columns = ["pack", "range", "keys", "numbers", "text", "lengths"]
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        borders = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
         for batch in batches:
             for row in range(batch.num_rows):
-                key, number = keys(unpack(batch, row))
-                borders = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+                key, numbers, pieces = question(batch, row)
+                data, lengths = pieces or (np.empty(0, np.uint8), np.zeros(len(key), np.int64))
                 cuts = np.concatenate(([0], np.searchsorted(key, borders), [len(key)]))
-                full = np.flatnonzero(np.diff(cuts))
+                ends = np.concatenate(([0], np.cumsum(lengths)))
+                full = [i for i in range(ranges) if cuts[i] < cuts[i + 1]]
+                part = [slice(cuts[i], cuts[i + 1]) for i in full]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([batch["pack"][row].as_py()] * len(full), pa.int64()), pa.array(full, pa.int32()),
-                     pa.array([key[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary()),
-                     pa.array([squeeze(number[cuts[i]:cuts[i + 1]].astype(np.int64)) for i in full], pa.binary())],
-                    ["pack", "range", "keys", "numbers"])
+                     pa.array([squeeze(np.diff(key[p], prepend=np.uint64(0))) for p in part], pa.binary()),
+                     pa.array([[squeeze(n[p].astype(np.int64)) for n in numbers] for p in part], pa.list_(pa.binary())),
+                     pa.array([squeeze(data[ends[p.start]:ends[p.stop]]) for p in part], pa.binary()),
+                     pa.array([squeeze(lengths[p].astype(np.int64)) for p in part], pa.binary())], columns)
 
     def meet(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
-        key = np.concatenate(parts)
-        number = np.concatenate([unsqueeze(x, np.int64) for x in table["numbers"].to_pylist()])
-        order = np.argsort(key, kind="stable")
-        found = np.empty(len(key), np.int64)
-        found[order] = answer(key[order], number[order])
-        cuts = np.cumsum([0, *map(len, parts)])
+        keys = [np.cumsum(unsqueeze(x, np.uint64), dtype=np.uint64) for x in table["keys"].to_pylist()]
+        numbers = [np.concatenate([unsqueeze(x, np.int64) for x in column])
+                   for column in zip(*table["numbers"].to_pylist())]
+        text, lengths = (np.concatenate([unsqueeze(x, kind) for x in table[column].to_pylist()])
+                         for column, kind in (("text", np.uint8), ("lengths", np.int64)))
+        found = answer(np.concatenate(keys), numbers, (text, lengths)).astype(np.int64)
+        cuts = np.cumsum([0, *map(len, keys)])
         return table.select(["pack", "range"]).append_column(
             "answers", pa.array([squeeze(found[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()))
 
-    answers = (packs.mapInArrow(deal, "pack long, range int, keys binary, numbers binary")
+    answers = (packs.mapInArrow(deal, "pack long, range int, keys binary, numbers array<binary>, text binary, lengths binary")
                .groupBy("range").applyInArrow(meet, "pack long, range int, answers binary")
-               .groupBy("pack").agg(F.sort_array(F.collect_list(F.struct("range", "answers"))).alias("answers")))
-    return packs.join(answers.select("pack", F.col("answers.answers").alias("answers")), "pack", "left")
+               .groupBy("pack").agg(F.sort_array(F.collect_list(F.struct("range", "answers"))).alias("found")))
+    return packs.join(answers.select("pack", F.col("found.answers").alias(name)), "pack", "left")
 
 
-def answers_of(batch: pa.RecordBatch, row: int) -> np.ndarray:
+def answers_of(batch: pa.RecordBatch, row: int, name: str = "answers") -> np.ndarray:
     """The answers to a pack's keys, in the order of the keys."""
-    held = batch["answers"][row].as_py()
+    held = batch[name][row].as_py()
     return np.concatenate([unsqueeze(x, np.int64) for x in held]) if held else np.empty(0, np.int64)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundlens.llm import (decontamination, main_text, mixing, near_documents, near_vectors,
-                           ngram_scores, quality, token_files, url_filter)
+                           ngram_scores, quality, repeated_text, token_files, url_filter)
 from roundlens.session import fresh_dir
 from roundlens.sources.tables import read_table
 
@@ -91,3 +91,9 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score of every document under a bigram model of all documents."""
     return ngram_scores.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def remaining_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    left = repeated_text.remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
