@@ -29,29 +29,24 @@ def wilson_bounds(k: Column, n: Column, z: float = 1.96) -> tuple[Column, Column
 
 
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
-
-
-def count_text_value(text: Column) -> Column:
-    """The integer in a quantity text after trimming spaces, else NULL."""
-    t = F.trim(text)
-    return F.when(t.rlike(_INTEGER_TEXT), t.try_cast("bigint"))
+_POSITIVE_TEXT = r"^\+?0*[1-9][0-9]*$"
 
 
 def count_text_reason(text: Column) -> Column:
     """Why a quantity text is rejected: missing, not_integer, not_positive.
 
-    NULL when the text is a valid positive integer.
+    NULL when the text, trimmed of spaces, is a positive integer of any size.
     """
-    v = count_text_value(text)
+    t = F.trim(text)
     return (F.when(text.isNull(), F.lit("missing"))
-            .when(v.isNull(), F.lit("not_integer"))
-            .when(v <= 0, F.lit("not_positive")))
+            .when(~t.rlike(_INTEGER_TEXT), F.lit("not_integer"))
+            .when(~t.rlike(_POSITIVE_TEXT), F.lit("not_positive")))
 
 
 def valid_count(text: Column) -> Column:
-    """The quantity as int when the text is a positive integer, else NULL."""
-    v = count_text_value(text)
-    return F.when((v > 0) & (v <= 2147483647), v.cast("int"))
+    """The quantity when the text is a positive integer that fits an int, else NULL."""
+    t = F.trim(text)
+    return F.when(t.rlike(_POSITIVE_TEXT), t.try_cast("int"))
 
 
 def fold_name(name: Column) -> Column:

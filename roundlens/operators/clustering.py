@@ -11,6 +11,7 @@ nearest centre and every centre is the mean of its points.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -23,6 +24,8 @@ from roundlens.operators.scopes import final_items
 from roundlens.operators.winrate import cohort_matches
 from roundlens.session import materialize
 
+log = logging.getLogger(__name__)
+
 
 def final_baskets(rounds: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct ``(match_id, item_name)`` of final baskets."""
@@ -69,7 +72,9 @@ def multi_start_kmeans(features: DataFrame, id_col: str, k: int, n_init: int = 2
 
     The input is written once to the shared folder and cached; up to
     ``parallel`` starts run at the same time as concurrent Spark jobs.  Ties
-    in cost go to the earlier seed.  Returns ``(assignment, model)``;
+    in cost go to the earlier seed.  A start that has not converged after
+    ``max_iter`` iterations is fitted again with twice as many.  With fewer
+    rows than ``k`` there are as many clusters as rows.  Returns ``(assignment, model)``;
     ``assignment`` has ``id_col`` and ``cluster``, with clusters renumbered
     by their smallest member so that labels do not depend on the start.
     Raises ``ValueError`` on empty input.
@@ -83,10 +88,15 @@ def multi_start_kmeans(features: DataFrame, id_col: str, k: int, n_init: int = 2
         k_eff = max(1, min(k, n))
 
         def fit(i: int):
-            km = KMeans(k=k_eff, seed=seed + i, maxIter=max_iter, tol=0.0,
-                        featuresCol="features", predictionCol="_c")
-            model = km.fit(cached)
-            return model.summary.trainingCost, i, model
+            limit = max_iter
+            while True:
+                km = KMeans(k=k_eff, seed=seed + i, maxIter=limit, tol=0.0,
+                            featuresCol="features", predictionCol="_c")
+                model = km.fit(cached)
+                if model.summary.numIter < limit:
+                    return model.summary.trainingCost, i, model
+                log.warning("k-means start %d needs more than %d iterations", i, limit)
+                limit *= 2
 
         with ThreadPoolExecutor(max_workers=max(1, min(parallel, n_init))) as pool:
             fits = list(pool.map(fit, range(n_init)))

@@ -9,31 +9,39 @@ The load rules:
 * an item entry is kept only when its quantity text, trimmed of spaces, is a
   decimal integer above 0, and this filter runs before deduplication, so a
   zero never removes an item;
-* candidates with a NULL key are quarantined, never loaded;
+* candidates with a NULL key, and quantities too large for the store's int
+  column, are quarantined, never loaded;
 * per key the candidate from the greatest ``source_file`` (string order,
   so ``…_9.json`` beats ``…_10.json``) wins; files that reuse one match
-  number therefore merge item by item, while each round comes from one file;
+  number therefore merge item by item, while each round comes from one file
+  (the caller may name another match id to keep such files apart);
 * keys already stored are skipped, so the first write wins, but a later file
   can still add items to a stored round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundlens.functions.stats import count_text_reason, fold_name, utc_date, valid_count
 from roundlens.operators.scopes import item_presence, round_map, round_outcomes
 from roundlens.schemas import ITEM_KEY, ROUND_KEY
+from roundlens.session import materialize
 
 
-def flatten_rounds(files: DataFrame) -> DataFrame:
+def _match_id(match_id: Column | str) -> Column:
+    return (F.col(match_id) if isinstance(match_id, str) else match_id).alias("match_id")
+
+
+def flatten_rounds(files: DataFrame, match_id: Column | str = "match_index") -> DataFrame:
     """One row per listed round element; repeats inside a file are kept.
 
     ``result`` is lower-cased and otherwise unchanged (leading spaces stay).
-    Files without rounds give no row.
+    Files without rounds give no row.  ``match_id`` names the column, or is
+    the expression, that tells matches apart.
     """
-    r = files.select("source_file", F.col("match_index").alias("match_id"),
+    r = files.select("source_file", _match_id(match_id),
                      F.explode("rounds").alias("r"))
     return r.select("source_file", "match_id",
                     F.col("r.round_index").alias("round_index"),
@@ -41,9 +49,9 @@ def flatten_rounds(files: DataFrame) -> DataFrame:
                     F.col("r.gold").alias("gold"))
 
 
-def item_entries(files: DataFrame) -> DataFrame:
+def item_entries(files: DataFrame, match_id: Column | str = "match_index") -> DataFrame:
     """One row per item entry with its raw quantity text (``count_text``)."""
-    r = files.select("source_file", F.col("match_index").alias("match_id"),
+    r = files.select("source_file", _match_id(match_id),
                      F.explode("rounds").alias("r"))
     e = r.select("source_file", "match_id", F.col("r.round_index").alias("round_index"),
                  F.explode("r.items").alias("e"))
@@ -51,9 +59,9 @@ def item_entries(files: DataFrame) -> DataFrame:
                     F.col("e.name").alias("item_name"), F.col("e.count").alias("count_text"))
 
 
-def flatten_round_items(files: DataFrame) -> DataFrame:
+def flatten_round_items(files: DataFrame, match_id: Column | str = "match_index") -> DataFrame:
     """Item entries with a positive integer quantity, parsed to ``item_count``."""
-    e = item_entries(files).withColumn("item_count", valid_count(F.col("count_text")))
+    e = item_entries(files, match_id).withColumn("item_count", valid_count(F.col("count_text")))
     return e.where(F.col("item_count").isNotNull()).select(
         "source_file", "match_id", "round_index", "item_name", "item_count")
 
@@ -64,6 +72,17 @@ def quarantined_item_entries(files: DataFrame) -> DataFrame:
     return e.where(F.col("reason").isNotNull())
 
 
+def unloadable_items(files: DataFrame, match_id: Column | str = "match_index") -> DataFrame:
+    """Item entries with a positive quantity that still cannot be stored: a key
+    is NULL (``null_key``) or the quantity exceeds the int column (``too_large``).
+    """
+    e = item_entries(files, match_id).where(count_text_reason(F.col("count_text")).isNull())
+    no_key = F.col(ITEM_KEY[0]).isNull() | F.col(ITEM_KEY[1]).isNull() | F.col(ITEM_KEY[2]).isNull()
+    reason = F.when(no_key, F.lit("null_key")).when(
+        valid_count(F.col("count_text")).isNull(), F.lit("too_large"))
+    return e.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
 def _keyed(df: DataFrame, keys: list[str]) -> DataFrame:
     cond = F.lit(True)
     for k in keys:
@@ -106,14 +125,23 @@ def dedup_batch_round_items(flat_items: DataFrame) -> DataFrame:
 def unseen(candidates: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """Candidates whose key has no row in ``stored`` (first write wins).
 
-    The stored table is first cut to the batch's matches (a semi-join that
-    Spark broadcasts when the batch is small), so a load does not shuffle
-    the whole store.
+    The candidates are computed once.  Only the part of the store between
+    their smallest and greatest match id is read: the condition reaches the
+    Parquet scan, which skips row groups by their statistics.  Scrapes are
+    numbered in order, and loads write rows sorted by match id, so a batch of
+    recent matches meets the recent part of the store.
     """
-    batch_matches = candidates.select("match_id").distinct()
-    relevant = stored.select(*keys).join(batch_matches, "match_id", "left_semi")
-    return (candidates.join(relevant, keys, "left_anti")
-            .select(*candidates.columns))
+    candidates = materialize(candidates)
+    least, greatest = candidates.agg(F.min("match_id"), F.max("match_id")).first()
+    if least is None:
+        return candidates
+    near = stored.select(*keys).where(F.col("match_id").between(F.lit(least), F.lit(greatest)))
+    return candidates.join(near, keys, "left_anti").select(*candidates.columns)
+
+
+def in_store_order(rows: DataFrame) -> DataFrame:
+    """Rows sorted by match id, so that stored files cover narrow id ranges."""
+    return rows.repartitionByRange("match_id").sortWithinPartitions("match_id")
 
 
 def new_round_rows(files: DataFrame, stored_rounds: DataFrame) -> DataFrame:
@@ -189,16 +217,16 @@ def duplicate_match_files(files: DataFrame) -> DataFrame:
     """Files whose match number and rounds repeat an earlier file exactly.
 
     The first file of each group of copies (string order) is the original.
-    The group is reduced to its original by an aggregation, then joined back,
-    so a large group of copies never has to sit in one task.
+    Documents are compared by a SHA-256 digest of their JSON form, so only
+    digests are shuffled; the group is reduced to its original before the
+    join, so a large group of copies never has to sit in one task.
     """
-    originals = (files.groupBy("match_index", "rounds")
-                 .agg(F.min("source_file").alias("same_as"), F.count("*").alias("_n"))
+    content = F.to_json(F.struct("match_index", "rounds"), {"ignoreNullFields": "false"})
+    f = files.select("source_file", F.sha2(content, 256).alias("digest"))
+    originals = (f.groupBy("digest").agg(F.min("source_file").alias("same_as"), F.count("*").alias("_n"))
                  .where(F.col("_n") > 1))
-    f = files.select("source_file", F.col("match_index").alias("_mi"), F.col("rounds").alias("_r"))
-    joined = f.join(originals, F.col("_mi").eqNullSafe(F.col("match_index"))
-                    & (F.col("_r") == F.col("rounds")), "inner")
-    return joined.where(F.col("source_file") != F.col("same_as")).select("source_file", "same_as")
+    return (f.join(originals, "digest").where(F.col("source_file") != F.col("same_as"))
+            .select("source_file", "same_as"))
 
 
 def rescrape_conflicts(files: DataFrame, stored_rounds: DataFrame) -> DataFrame:
@@ -229,15 +257,16 @@ def orphan_round_items(rounds: DataFrame, items: DataFrame) -> DataFrame:
 def late_item_additions(rounds: DataFrame, items: DataFrame) -> DataFrame:
     """Item rows a later load added to a round stored earlier.
 
-    A round's load time is the earliest ``scraped_at`` of its rows; items
-    look it up in a per-match map, inside the match partitioning.
+    A round's load time is the earliest ``scraped_at`` of its rows; items look
+    it up in a per-match map.  Few rows are late, so the rest is dropped
+    before rows of one key and file are merged.
     """
     loaded = round_map(rounds, F.min("scraped_at"), "_loaded")
-    rows = (items.groupBy(*ITEM_KEY, "source_file")
-            .agg(F.max("scraped_at").alias("item_loaded_at")))
-    j = rows.join(loaded, "match_id", "inner").withColumn(
-        "round_loaded_at", F.try_element_at("_loaded", F.col("round_index")))
-    return (j.where(F.col("item_loaded_at") > F.col("round_loaded_at"))
+    late = (items.select(*ITEM_KEY, "source_file", "scraped_at").join(loaded, "match_id")
+            .withColumn("round_loaded_at", F.try_element_at("_loaded", F.col("round_index")))
+            .where(F.col("scraped_at") > F.col("round_loaded_at")))
+    return (late.groupBy(*ITEM_KEY, "source_file", "round_loaded_at")
+            .agg(F.max("scraped_at").alias("item_loaded_at"))
             .select(*ITEM_KEY, "source_file", "item_loaded_at", "round_loaded_at"))
 
 

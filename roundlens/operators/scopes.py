@@ -55,22 +55,16 @@ def round_outcomes(rounds: DataFrame) -> DataFrame:
             .select("match_id", "round_index", F.col("_m.result").alias("result")))
 
 
-def match_outcomes(rounds: DataFrame) -> DataFrame:
-    """One row per match: ``last_r``, ``final_result`` and ``results``, a map
-    from each stored round number to its result.
+def match_results(rounds: DataFrame) -> DataFrame:
+    """One row per match: ``results``, a map from each stored round number to
+    its result.
 
     A match has at most one entry per round number, so the map is small.
     Joining items to this table on ``match_id`` alone gives every item row
     its round's result without a second shuffle of the items.
     """
-    o = round_outcomes(rounds)
-    m = (o.groupBy("match_id")
-         .agg(F.max("round_index").alias("last_r"),
-              F.map_from_entries(F.collect_list(F.struct("round_index", "result")))
-              .alias("results")))
-    return m.select("match_id", "last_r",
-                    F.try_element_at("results", F.col("last_r")).alias("final_result"),
-                    "results")
+    return round_outcomes(rounds).groupBy("match_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("round_index", "result"))).alias("results"))
 
 
 def round_map(rounds: DataFrame, value: F.Column, name: str) -> DataFrame:
@@ -88,28 +82,32 @@ def round_map(rounds: DataFrame, value: F.Column, name: str) -> DataFrame:
 def final_rounds(rounds: DataFrame) -> DataFrame:
     """Per match: ``last_r``, its greatest round index, and that round's result.
 
-    Gaps before the last round do not matter.
+    Gaps before the last round do not matter.  Where the last round was
+    stored more than once, the row with the greatest ``source_file`` counts.
+    One maximum per match, combined map-side.
     """
-    return match_outcomes(rounds).select("match_id", "last_r", "final_result")
+    last = F.max(F.struct("round_index", "source_file", "result")).alias("last")
+    return rounds.groupBy("match_id").agg(last).select(
+        "match_id", F.col("last.round_index").alias("last_r"), F.col("last.result").alias("final_result"))
 
 
-def _last_rounds(rounds: DataFrame) -> DataFrame:
-    """``(match_id, last_r)``: one hash aggregate, combined map-side and
-    partitioned by match."""
-    return rounds.groupBy("match_id").agg(F.max("round_index").alias("last_r"))
+def _near_the_end(rounds: DataFrame, items: DataFrame, n: int) -> DataFrame:
+    """Item rows of the last ``n`` round numbers of their match, repeats included.
+
+    Most rows are dropped by this join, before anything is made distinct.
+    """
+    held = items.select("match_id", "round_index", "item_name")
+    return (held.join(final_rounds(rounds), "match_id")
+            .where(F.col("round_index").between(F.col("last_r") - F.lit(n - 1), F.col("last_r"))))
 
 
 def final_items(rounds: DataFrame, items: DataFrame) -> DataFrame:
     """Item presences in each match's last recorded round (its final basket).
 
     A match whose last round has no item gives no row; items of rounds after
-    the last stored round row do not count.  The join is on ``match_id``
-    only, so it reuses the partitioning of both sides.
+    the last stored round row do not count.
     """
-    last = _last_rounds(rounds)
-    return (item_presence(items).join(last, "match_id", "inner")
-            .where(F.col("round_index") == F.col("last_r"))
-            .select("match_id", "round_index", "item_name"))
+    return _near_the_end(rounds, items, 1).select("match_id", "round_index", "item_name").distinct()
 
 
 def trailing_items(rounds: DataFrame, items: DataFrame, n: int = 3) -> DataFrame:
@@ -117,19 +115,13 @@ def trailing_items(rounds: DataFrame, items: DataFrame, n: int = 3) -> DataFrame
 
     The window counts round numbers, not recorded rounds, so a gap shortens it.
     """
-    last = _last_rounds(rounds)
-    kept = (item_presence(items).join(last, "match_id", "inner")
-            .where((F.col("round_index") <= F.col("last_r"))
-                   & (F.col("round_index") >= F.col("last_r") - F.lit(n - 1))))
-    return kept.select("match_id", "item_name").distinct()
+    return _near_the_end(rounds, items, n).select("match_id", "item_name").distinct()
 
 
 def labelled_baskets(rounds: DataFrame, items: DataFrame) -> DataFrame:
     """Final basket items labelled with the match's last round and final result."""
-    fr = final_rounds(rounds)
-    return (item_presence(items).join(fr, "match_id", "inner")
-            .where(F.col("round_index") == F.col("last_r"))
-            .select("match_id", "item_name", "last_r", "final_result"))
+    return (_near_the_end(rounds, items, 1)
+            .select("match_id", "item_name", "last_r", "final_result").distinct())
 
 
 def presence_outcomes(rounds: DataFrame, items: DataFrame) -> DataFrame:
@@ -137,7 +129,6 @@ def presence_outcomes(rounds: DataFrame, items: DataFrame) -> DataFrame:
 
     Presences of a round without a stored row are kept and never won.
     """
-    results = match_outcomes(rounds).select("match_id", "results")
-    return (item_presence(items).join(results, "match_id", "left")
+    return (item_presence(items).join(match_results(rounds), "match_id", "left")
             .select("match_id", "round_index", "item_name",
                     is_win(F.try_element_at("results", F.col("round_index"))).alias("won")))

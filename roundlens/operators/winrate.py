@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from roundlens.functions.stats import is_win, ratio, wilson_bounds
 from roundlens.operators.scopes import item_presence, presence_outcomes, round_outcomes
+from roundlens.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -92,10 +93,19 @@ def relative_winrate(rounds: DataFrame, items: DataFrame, min_reached: int = 25,
     ).withColumn("delta_winrate", F.col("winrate_with") - F.col("winrate_without"))
     out = out.select("*", w_lo.alias("wilson_with_lo"), w_hi.alias("wilson_with_hi"),
                      o_lo.alias("wilson_without_lo"), o_hi.alias("wilson_without_hi"))
-    if not ordered:
-        return out
-    return out.orderBy(F.asc("round"), F.desc("delta_winrate"), F.desc("n_reached"),
-                       F.asc("item_name"))
+    return in_report_order(out) if ordered else out
+
+
+def in_report_order(report: DataFrame) -> DataFrame:
+    """By round, then the items that gain most first."""
+    return report.orderBy(F.asc("round"), F.desc("delta_winrate"), F.desc("n_reached"),
+                          F.asc("item_name"))
+
+
+def item_holders(items: DataFrame, pattern: str) -> DataFrame:
+    """Matches that held, in any round, an item whose name matches ``pattern``."""
+    return (items.where(F.col("item_name").rlike("(?iu)" + pattern))
+            .select("match_id").distinct())
 
 
 def cohort_matches(rounds: DataFrame, items: DataFrame, pattern: str | None) -> DataFrame:
@@ -108,9 +118,7 @@ def cohort_matches(rounds: DataFrame, items: DataFrame, pattern: str | None) ->
     every = rounds.select("match_id").distinct()
     if pattern is None:
         return every
-    hits = (items.where(F.col("item_name").rlike("(?iu)" + pattern))
-            .select("match_id").distinct())
-    cohort = every.join(hits, "match_id", "left_semi")
+    cohort = materialize(every.join(item_holders(items, pattern), "match_id", "left_semi"))
     if cohort.isEmpty():
         log.warning("no match holds an item matching %r; keeping all matches", pattern)
         return every
@@ -119,8 +127,12 @@ def cohort_matches(rounds: DataFrame, items: DataFrame, pattern: str | None) ->
 
 def cohort_relative_winrate(rounds: DataFrame, items: DataFrame, pattern: str,
                             min_reached: int = 25, z: float = 1.96) -> DataFrame:
-    """The relative win rate report over the cohort of ``pattern`` only."""
-    cohort = cohort_matches(rounds, items, pattern)
+    """The relative win rate report over the cohort of ``pattern`` only.
+
+    The cohort comes from the items alone: a match without stored rounds
+    joins it, and a pattern that nothing matches gives an empty report.
+    """
+    cohort = materialize(item_holders(items, pattern))
     r = rounds.join(cohort, "match_id", "left_semi")
     i = items.join(cohort, "match_id", "left_semi")
     return relative_winrate(r, i, min_reached=min_reached, z=z)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roundlens.operators import baseline, cooccurrence, winrate
 from roundlens.plans.common import (SQL_FINAL_ITEMS, SQL_LAST, SQL_PRESENCE, facts, output_dir,
-                                    sql_with)
+                                    sql_with, write_report)
 from roundlens.sources import reports
 
 
@@ -27,9 +27,9 @@ def export_reports_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def table_parquet_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          min_pair_count: int = 20) -> DataFrame:
-    """Write the win rate and both pair reports as CSV, then keep typed
-    Parquet copies (types inferred from the CSV) next to them.  Returns one
-    row per report with the row counts of both copies."""
+    """Write the win rate and both pair reports as CSV, with Parquet copies
+    that keep the reports' column types.  Returns one row per report with the
+    row counts of both copies."""
     rounds, items = facts(spark, data_dir)
     out = output_dir(spark, out_dir, "exports")
     named = {
@@ -39,11 +39,9 @@ def table_parquet_export(spark: SparkSession, data_dir: str, out_dir: str | None
     }
     rows = []
     for name, df in named.items():
-        csv = reports.write_csv(df, f"{out}/{name}.csv")
-        pq = reports.csv_to_parquet(spark, csv, f"{out}/{name}.parquet")
-        copy = spark.read.parquet(pq)
-        rows.append((name, reports.read_csv_report(spark, csv).count(), copy.count(),
-                     len(copy.columns)))
+        copy = write_report(spark, df, out, name)
+        written = reports.read_csv_report(spark, f"{out}/{name}.csv")
+        rows.append((name, written.count(), copy.count(), len(copy.columns)))
     return spark.createDataFrame(rows, "report string, csv_rows bigint, parquet_rows bigint, "
                                        "columns int").orderBy(F.asc("report"))
 

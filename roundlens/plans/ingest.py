@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 from roundlens import schemas
 from roundlens.operators import ingest as ops
@@ -29,47 +30,58 @@ def _read_or_create(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def store_tables(spark: SparkSession, store_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The store's two tables, created empty if absent."""
+def store_tables(spark: SparkSession, store_dir: str,
+                 id_type: DataType = LongType()) -> tuple[DataFrame, DataFrame]:
+    """The store's two tables, created empty if absent.  ``id_type`` is the
+    type of its match ids.
+    """
     base = store_dir.rstrip("/")
-    return (_read_or_create(spark, f"{base}/match_rounds", schemas.MATCH_ROUNDS),
-            _read_or_create(spark, f"{base}/round_items", schemas.ROUND_ITEMS))
+    typed = lambda schema: StructType(
+        [StructField(f.name, id_type) if f.name == "match_id" else f for f in schema])
+    return (_read_or_create(spark, f"{base}/match_rounds", typed(schemas.MATCH_ROUNDS)),
+            _read_or_create(spark, f"{base}/round_items", typed(schemas.ROUND_ITEMS)))
 
 
-def load_batch(spark: SparkSession, files: DataFrame, store_dir: str) -> DataFrame:
+def load_batch(spark: SparkSession, files: DataFrame, store_dir: str,
+               match_id: Column | str = "match_index") -> DataFrame:
     """Append a batch (``match_files`` layout) to the store; return the table counts.
 
-    Null-key candidates are written to a new folder of this load below
-    ``<store>/quarantine/`` and never loaded.  Rounds are appended before
-    items; a run that fails between the two is completed by running it again.
+    ``match_id`` says what tells matches apart: by default the match number,
+    so files that reuse one merge.  Rounds with a null key, and item entries
+    with a null key or a quantity too large to store, are written to a new
+    folder of this load below ``<store>/quarantine/`` and never loaded.
+    Rounds are appended before items; a run that fails between the two is
+    completed by running it again.
     """
     base = store_dir.rstrip("/")
-    stored_rounds, stored_items = store_tables(spark, base)
-    files = files.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        flat_rounds = ops.flatten_rounds(files)
-        flat_items = ops.flatten_round_items(files)
-        load = f"{base}/quarantine/load-{uuid.uuid4().hex}"
-        ops.null_key_rows(flat_rounds, schemas.ROUND_KEY).write.parquet(f"{load}/rounds")
-        ops.null_key_rows(flat_items, schemas.ROUND_KEY).write.parquet(f"{load}/round_items")
-        new_rounds = ops.stamp(ops.unseen(ops.dedup_batch_rounds(flat_rounds), stored_rounds,
-                                          schemas.ROUND_KEY))
-        new_rounds.select(*schemas.MATCH_ROUNDS.fieldNames()).write.mode("append") \
-            .parquet(f"{base}/match_rounds")
-        new_items = ops.stamp(ops.unseen(ops.dedup_batch_round_items(flat_items), stored_items,
-                                         schemas.ITEM_KEY))
-        new_items.select(*schemas.ROUND_ITEMS.fieldNames()).write.mode("append") \
-            .parquet(f"{base}/round_items")
-    finally:
-        files.unpersist()
-    rounds, items = store_tables(spark, base)
-    return ops.table_counts(rounds, items)
-
-
-def load_documents(spark: SparkSession, path_glob: str, store_dir: str,
-                   multi_line: bool = True) -> DataFrame:
+    flat_rounds = ops.flatten_rounds(files, match_id)
+    stored_rounds, stored_items = store_tables(spark, base, flat_rounds.schema["match_id"].dataType)
+    load = f"{base}/quarantine/load-{uuid.uuid4().hex}"
+    ops.null_key_rows(flat_rounds, schemas.ROUND_KEY).write.parquet(f"{load}/rounds")
+    ops.unloadable_items(files, match_id).write.parquet(f"{load}/round_items")
+    for rows, stored, keys, table in (
+            (ops.dedup_batch_rounds(flat_rounds), stored_rounds, schemas.ROUND_KEY, "match_rounds"),
+            (ops.dedup_batch_round_items(ops.flatten_round_items(files, match_id)), stored_items,
+             schemas.ITEM_KEY, "round_items")):
+        new = ops.in_store_order(ops.stamp(ops.unseen(rows, stored, keys)))
+        new.select(*stored.columns).write.mode("append").parquet(f"{base}/{table}")
+    return ops.table_counts(*store_tables(spark, base, flat_rounds.schema["match_id"].dataType))
+
+
+def load_documents(spark: SparkSession, path_glob: str, store_dir: str, multi_line: bool = True,
+                   match_id: Column | str = "match_index",
+                   source_file: Column | str = "_metadata.file_path") -> DataFrame:
     """Load scraped JSON documents matching ``path_glob`` into the store."""
-    return load_batch(spark, read_match_documents(spark, path_glob, multi_line), store_dir)
+    files = read_match_documents(spark, path_glob, multi_line, source_file)
+    return load_batch(spark, files, store_dir, match_id)
+
+
+def loaded_rounds(rounds: DataFrame, items: DataFrame) -> DataFrame:
+    """The stored rounds with the number of their items and the quantity held."""
+    held = items.groupBy(*schemas.ROUND_KEY).agg(
+        F.count("*").alias("n_items"), F.sum("item_count").alias("quantity"))
+    return (rounds.join(held, schemas.ROUND_KEY, "left")
+            .withColumns({c: F.coalesce(c, F.lit(0)).cast("long") for c in ("n_items", "quantity")}))
 
 
 def ingest_match_logs(spark: SparkSession, batch_dir: str, store_dir: str) -> DataFrame:
@@ -150,7 +162,7 @@ flat_entries AS (
   SELECT source_file, received_at, match_id, round_index, e.name AS item_name,
          e.count AS count_text,
          CASE WHEN regexp_full_match(trim(e.count), '[+-]?[0-9]+')
-              THEN TRY_CAST(trim(e.count) AS BIGINT) END AS count_value
+              THEN TRY_CAST(trim(e.count) AS HUGEINT) END AS count_value
   FROM entries),
 flat_items AS (
   SELECT source_file, received_at, match_id, round_index, item_name,

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs are designed for.  AQE re-plans joins at runtime (small
 # aggregated sides become broadcasts, skewed partitions are split), and the
@@ -80,3 +81,11 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df, max_rows: int = 1_000_000):
+    """``df``, marked to be sent to every task if a count finds few enough rows.
+
+    Larger tables are left to Spark's own choice of join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

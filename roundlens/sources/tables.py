@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roundlens import schemas
 
@@ -16,8 +17,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as Parquet under ``data_dir``.
+def read_table(spark: SparkSession, data_dir: str, name: str,
+               schema: StructType | None = None) -> DataFrame:
+    """Read table ``name`` stored as Parquet under ``data_dir``, with the
+    given or the stored schema.
 
     A table is either ``<name>.parquet`` (a file or a folder of part files)
     or a folder ``<name>``; the first that exists wins.
@@ -25,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     base = data_dir.rstrip("/")
     for path in (f"{base}/{name}.parquet", f"{base}/{name}"):
         try:
-            return spark.read.parquet(path)
+            return (spark.read.schema(schema) if schema else spark.read).parquet(path)
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
@@ -41,11 +44,11 @@ def read_round_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "match_files")
+    return read_table(spark, data_dir, "match_files", schemas.MATCH_FILES)
 
 
-def read_match_documents(spark: SparkSession, path_glob: str,
-                         multi_line: bool = True) -> DataFrame:
+def read_match_documents(spark: SparkSession, path_glob: str, multi_line: bool = True,
+                         source_file: Column | str = "_metadata.file_path") -> DataFrame:
     """Scan scraped JSON match documents into the batch layout.
 
     Documents may carry extra top-level fields (the paged layout adds
@@ -54,7 +57,8 @@ def read_match_documents(spark: SparkSession, path_glob: str,
     quantity; it becomes a list of ``(name, count)`` entries with the quantity
     as text, as in the ``match_files`` table.  Malformed JSON fails the read.
     ``multi_line`` reads one pretty-printed object per file; turn it off for
-    JSON Lines.
+    JSON Lines.  ``source_file`` says what names a document: its path, or an
+    expression over it.
     """
     docs = (spark.read.schema(schemas.RAW_DOCUMENT)
             .option("multiLine", multi_line)
@@ -71,7 +75,7 @@ def read_match_documents(spark: SparkSession, path_glob: str,
                                            e["value"].alias("count"))).alias("items"),
         ))
     return docs.select(
-        F.col("_metadata.file_path").alias("source_file"),
+        (F.col(source_file) if isinstance(source_file, str) else source_file).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("runId").alias("run_id"),
         F.col("pageNo").try_cast("int").alias("page_no"),

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from roundlens import schemas
 from roundlens.functions.stats import valid_count
-from roundlens.operators.ingest import null_key_rows, unseen
+from roundlens.operators.ingest import in_store_order, null_key_rows, unloadable_items, unseen
 from roundlens.plans.ingest import store_tables
 from roundlens.sources.tables import path_exists as exists
-from roundlens.streaming.sources import match_file_stream, run_to_end
+from roundlens.streaming.sources import FILES_PER_BATCH, match_file_stream, run_to_end
 
 
 def _arrival_rank(df: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def first_arrivals(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Per key, the round and item candidates of the earliest arrival.
 
     Returns ``(rounds, items, quarantine)``; the quarantine holds round
-    elements with a NULL match number or round number.
+    elements with a NULL match number or round number, with their items.
     """
     r = _arrival_rank(files).select("source_file", "_arr",
                                     F.col("match_index").alias("match_id"),
@@ -40,7 +40,7 @@ def first_arrivals(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
                       F.col("r.round_index").alias("round_index"),
                       F.lower(F.col("r.result")).alias("result"),
                       F.col("r.gold").alias("gold"), F.col("r.items").alias("_items"))
-    quarantine = null_key_rows(rounds, schemas.ROUND_KEY).drop("_arr", "_items")
+    quarantine = null_key_rows(rounds, schemas.ROUND_KEY).drop("_arr").withColumnRenamed("_items", "items")
     keyed = rounds.where(F.col("match_id").isNotNull() & F.col("round_index").isNotNull())
     best_round = (keyed.groupBy(*schemas.ROUND_KEY)
                   .agg(F.max(F.struct("_arr", "source_file", "result", "gold")).alias("_w"))
@@ -71,23 +71,25 @@ def append_arrivals(spark: SparkSession, files: DataFrame, store_dir: str, batch
     base = store_dir.rstrip("/")
     stored_rounds, stored_items = store_tables(spark, base)
     rounds, items, quarantine = first_arrivals(files)
-    quarantine.write.mode("overwrite").parquet(f"{base}/quarantine/stream/batch={batch_id}")
+    quarantine.write.mode("overwrite").parquet(f"{base}/quarantine/stream/batch={batch_id}/rounds")
+    unloadable_items(files).write.mode("overwrite").parquet(
+        f"{base}/quarantine/stream/batch={batch_id}/round_items")
     new_rounds = unseen(rounds, stored_rounds, schemas.ROUND_KEY).withColumn(
         "scraped_at", F.current_timestamp())
     logged = _log_once(spark, new_rounds.select(*schemas.MATCH_ROUNDS.fieldNames()),
                        f"{base}/stream_log/match_rounds/batch={batch_id}")
-    unseen(logged, stored_rounds, schemas.ROUND_KEY).write.mode("append") \
+    in_store_order(unseen(logged, stored_rounds, schemas.ROUND_KEY)).write.mode("append") \
         .parquet(f"{base}/match_rounds")
     new_items = unseen(items, stored_items, schemas.ITEM_KEY).withColumn(
         "scraped_at", F.current_timestamp())
     logged = _log_once(spark, new_items.select(*schemas.ROUND_ITEMS.fieldNames()),
                        f"{base}/stream_log/round_items/batch={batch_id}")
-    unseen(logged, stored_items, schemas.ITEM_KEY).write.mode("append") \
+    in_store_order(unseen(logged, stored_items, schemas.ITEM_KEY)).write.mode("append") \
         .parquet(f"{base}/round_items")
 
 
 def start_stream_load(spark: SparkSession, landing_dir: str, store_dir: str,
-                      checkpoint_dir: str, max_files_per_trigger: int = 1,
+                      checkpoint_dir: str, max_files_per_trigger: int = FILES_PER_BATCH,
                       available_now: bool = True):
     """Start the continuous load; returns the ``StreamingQuery``.
 
@@ -104,7 +106,7 @@ def start_stream_load(spark: SparkSession, landing_dir: str, store_dir: str,
 
 
 def stream_ingest_match_files(spark: SparkSession, landing_dir: str, store_dir: str,
-                              checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+                              checkpoint_dir: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Run the continuous load over every landed file and return the round
     rows the stream appended (from the per-batch log)."""
     run_to_end(start_stream_load(spark, landing_dir, store_dir, checkpoint_dir,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roundlens.functions.stats import utc_date
 from roundlens.sources.tables import path_exists as exists
-from roundlens.streaming.sources import late_run, match_file_stream, run_to_end
+from roundlens.streaming.sources import FILES_PER_BATCH, late_run, match_file_stream, run_to_end
 
 
 def arriving_round_keys(stream: DataFrame) -> DataFrame:
@@ -17,20 +17,18 @@ def arriving_round_keys(stream: DataFrame) -> DataFrame:
             .where(F.col("match_id").isNotNull() & F.col("round_index").isNotNull()))
 
 
-def start_round_reach_stream(spark: SparkSession, landing_dir: str, stored_rounds: DataFrame,
-                             out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
+def start_round_reach_stream(spark: SparkSession, landing_dir: str, out_dir: str,
+                             checkpoint_dir: str, max_files_per_trigger: int = FILES_PER_BATCH,
                              available_now: bool = True):
-    """Stream every arriving round key, once, to ``out_dir``.
+    """Stream every arriving round key to ``out_dir``.
 
-    Keys seen in earlier micro-batches are dropped by streaming
-    deduplication state; the Parquet file sink with its checkpoint writes
-    each key exactly once.  Keys that are also stored are left in: the reach
-    is a distinct count over both sources, so the overlap is removed when
-    the reach is read, and no micro-batch has to join the stored table.
+    The file sink with its checkpoint writes each file's keys exactly once.
+    Keys that come again or are stored are left in: the reach is a distinct
+    count over both sources, so no micro-batch joins the stored table and the
+    stream keeps no state.
     """
     keys = arriving_round_keys(match_file_stream(spark, landing_dir, max_files_per_trigger))
-    new = keys.dropDuplicates(["match_id", "round_index"])
-    writer = (new.writeStream.format("parquet").outputMode("append")
+    writer = (keys.writeStream.format("parquet").outputMode("append")
               .option("path", out_dir).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="30 seconds")
@@ -51,10 +49,10 @@ def current_round_reach(spark: SparkSession, stored_rounds: DataFrame, new_keys_
 
 
 def stream_round_reach(spark: SparkSession, landing_dir: str, stored_rounds: DataFrame,
-                       out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+                       out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Drain the landed files through the reach stream; return the reach."""
-    run_to_end(start_round_reach_stream(spark, landing_dir, stored_rounds, out_dir,
-                                        checkpoint_dir, max_files_per_trigger))
+    run_to_end(start_round_reach_stream(spark, landing_dir, out_dir, checkpoint_dir,
+                                        max_files_per_trigger))
     return current_round_reach(spark, stored_rounds, out_dir)
 
 
@@ -62,8 +60,8 @@ def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def start_new_matches_stream(spark: SparkSession, landing_dir: str, stored_rounds: DataFrame,
-                             out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
+def start_new_matches_stream(spark: SparkSession, landing_dir: str, out_dir: str,
+                             checkpoint_dir: str, max_files_per_trigger: int = FILES_PER_BATCH,
                              available_now: bool = True):
     """Stream per-file arrival facts and per-match first arrival times.
 
@@ -117,9 +115,9 @@ def new_matches_by_day(spark: SparkSession, out_dir: str, stored_rounds: DataFra
 
 def stream_new_matches_by_day(spark: SparkSession, landing_dir: str, stored_rounds: DataFrame,
                               out_dir: str, checkpoint_dir: str,
-                              max_files_per_trigger: int = 1) -> DataFrame:
+                              max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Drain the landed files through the stream; return the daily counts."""
-    for q in start_new_matches_stream(spark, landing_dir, stored_rounds, out_dir, checkpoint_dir,
+    for q in start_new_matches_stream(spark, landing_dir, out_dir, checkpoint_dir,
                                       max_files_per_trigger):
         run_to_end(q)
     return new_matches_by_day(spark, out_dir, stored_rounds)

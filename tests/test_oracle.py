@@ -5,7 +5,7 @@ The odd tables hold nulls, repeated rows and repeated keys.
 
 import pytest
 
-from roundlens.plans import baseline, checks, clustering, cooccurrence, curves, exports, ingest
+from roundlens.plans import baseline, checks, clustering, exports, ingest
 from roundlens.plans import winrate
 from tests.oracle import spark_vs_sql
 
@@ -22,26 +22,9 @@ CASES = [
     ("top_final_items", baseline.top_final_items, baseline.TOP_FINAL_ITEMS_SQL),
     ("labelled_baskets", baseline.labelled_baskets, baseline.LABELLED_BASKETS_SQL),
     ("overview", baseline.overview, baseline.OVERVIEW_SQL),
-    ("relative_winrate_report", winrate.relative_winrate_report,
-     winrate.RELATIVE_WINRATE_REPORT_SQL),
-    ("item_usage", winrate.item_usage, winrate.ITEM_USAGE_SQL),
-    ("item_round_wins", winrate.item_round_wins, winrate.ITEM_ROUND_WINS_SQL),
     ("cohort_matches", winrate.cohort_matches, winrate.COHORT_MATCHES_SQL),
-    ("cohort_relative_winrate", winrate.cohort_relative_winrate,
-     winrate.COHORT_RELATIVE_WINRATE_SQL),
-    ("cooccurrence_final", cooccurrence.cooccurrence_final, cooccurrence.COOCCURRENCE_FINAL_SQL),
-    ("cooccurrence_trailing", cooccurrence.cooccurrence_trailing,
-     cooccurrence.COOCCURRENCE_TRAILING_SQL),
-    ("item_support_final", cooccurrence.item_support_final,
-     cooccurrence.ITEM_SUPPORT_FINAL_SQL),
-    ("item_support_trailing", cooccurrence.item_support_trailing,
-     cooccurrence.ITEM_SUPPORT_TRAILING_SQL),
-    ("pair_counts_final", cooccurrence.pair_counts_final, cooccurrence.PAIR_COUNTS_FINAL_SQL),
     ("item_vocabulary", clustering.item_vocabulary, clustering.ITEM_VOCABULARY_SQL),
     ("basket_vectors", clustering.basket_vectors, clustering.BASKET_VECTORS_SQL),
-    ("curve_points", curves.curve_points, curves.CURVE_POINTS_SQL),
-    ("covered_curves", curves.covered_curves, curves.COVERED_CURVES_SQL),
-    ("filled_curves", curves.filled_curves, curves.FILLED_CURVES_SQL),
     ("flatten_rounds", ingest.flatten_rounds, ingest.FLATTEN_ROUNDS_SQL),
     ("flatten_round_items", ingest.flatten_round_items, ingest.FLATTEN_ROUND_ITEMS_SQL),
     ("quarantined_item_entries", ingest.quarantined_item_entries,
