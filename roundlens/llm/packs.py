@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from roundlens.llm import arrow_text
 from roundlens.session import fresh_dir
 
-PACK_BYTES = 12 << 20
+PACK_BYTES = 8 << 20
+#: Text of a pack that is worked on at a time.
+PART_BYTES = 1 << 19
 #: Text whose keys one range is meant to hold.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -52,7 +54,7 @@ class Pack:
         """Some documents at a time: the first one's number, texts and bounds."""
         start = 0
         while start < len(self.ids):
-            end = int(np.searchsorted(self.bounds, self.bounds[start] + arrow_text.SLICE_BYTES, "right")) - 1
+            end = int(np.searchsorted(self.bounds, self.bounds[start] + PART_BYTES, "right")) - 1
             end = min(max(end, start + 1), len(self.ids))
             a, b = self.bounds[start], self.bounds[end]
             yield start, self.data[a:b], self.bounds[start:end + 1] - a

@@ -21,13 +21,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from roundlens.llm.arrow_text import SLICE_BYTES, mix_bits
-from roundlens.llm.packs import Pack, answers_of, ask, pack_documents, ranges_for, unpack
+from roundlens.llm.arrow_text import mix_bits
+from roundlens.llm.packs import RANGE_BYTES, Pack, answers_of, ask, pack_documents, ranges_for, unpack
 
 LENGTH = 50
 ANCHOR = 20
@@ -39,6 +40,7 @@ _BYTE = _DRAW.integers(0, 2 ** 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 
 
+@lru_cache(maxsize=4)
 def _powers(base: int, count: int) -> np.ndarray:
     factors = np.full(count + 1, base, np.uint64)
     factors[0] = 1
@@ -61,7 +63,8 @@ def find_pieces(pack: Pack, usable: np.ndarray) -> Pieces:
         size = len(data)
         if size < LENGTH:
             continue
-        up, down = _powers(_BASE, size), _powers(pow(_BASE, -1, 2 ** 64), size)
+        reach = 1 << size.bit_length()
+        up, down = _powers(_BASE, reach), _powers(pow(_BASE, -1, 2 ** 64), reach)
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * up[:size], dtype=np.uint64)))
         least = mix_bits((total[ANCHOR:] - total[:-ANCHOR]) * down[:size - ANCHOR + 1])
         # The minimum over all short strings of a passage, by doubling windows.
@@ -70,7 +73,7 @@ def find_pieces(pack: Pack, usable: np.ndarray) -> Pieces:
             step = min(window, width - window)
             least = np.minimum(least[:-step], least[step:])
             window += step
-        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        owner = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
         inside = (owner[:size - LENGTH + 1] == owner[LENGTH - 1:]) & usable[first + owner[:size - LENGTH + 1]]
         changes = np.concatenate(([True], (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])
                                   | (owner[1:len(inside)] != owner[:len(inside) - 1])))
@@ -82,7 +85,9 @@ def find_pieces(pack: Pack, usable: np.ndarray) -> Pieces:
             nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
             start, count = np.repeat(start, parts) + nth * PIECE, np.minimum(np.repeat(count, parts) - nth * PIECE, PIECE)
         content = mix_bits((total[start + count + LENGTH - 1] - total[start]) * down[start] + count.astype(np.uint64))
-        for column, values in zip(found, (start + pack.bounds[first], count, owner[start] + first, least[start], content)):
+        # Minima are small numbers; mixed again, they spread over all ranges of keys.
+        anchor = mix_bits(least[start])
+        for column, values in zip(found, (start + pack.bounds[first], count, owner[start] + first, anchor, content)):
             column.append(values)
     kinds = (np.int64, np.int64, np.int64, np.uint64, np.uint64)
     return Pieces(*(np.concatenate([np.empty(0, k), *c]).astype(k) for k, c in zip(kinds, found)))
@@ -149,7 +154,7 @@ def mark_repeats(ids: np.ndarray, text: np.ndarray, lengths: np.ndarray) -> np.n
     symbols = np.insert(text.astype(np.uint16) + 1, starts[1:], 0)
     starts = starts + np.arange(len(starts))
     order, new = sorted_contexts(symbols, LENGTH)
-    piece = np.repeat(np.arange(len(lengths)), np.diff(starts, append=len(symbols)))[order]
+    piece = np.repeat(np.arange(len(lengths), dtype=np.int32), np.diff(starts, append=len(symbols)))[order]
     offset = order - starts[piece]
     whole = offset + LENGTH <= lengths[piece]
     group = np.cumsum(new) - 1
@@ -209,7 +214,7 @@ def _removed(batch: pa.RecordBatch, row: int, coarse: np.uint64) -> tuple[Pack,
     # Equal pieces of later documents are repeats as a whole.
     later = ids[pieces.document[order]] > ids[pieces.document[first]][nth]
     whole = later | (known[nth] == 1)
-    change = np.zeros(len(pack.data) + 1, np.int64)
+    change = np.zeros(len(pack.data) + 1, np.int32)
     gone = order[whole]
     np.add.at(change, pieces.start[gone], 1)
     np.add.at(change, pieces.start[gone] + pieces.passages[gone] + LENGTH - 1, -1)
@@ -218,7 +223,7 @@ def _removed(batch: pa.RecordBatch, row: int, coarse: np.uint64) -> tuple[Pack,
         at = pieces.start[order[rest][(marks[nth[rest]] >> bit) & 1 == 1]] + bit
         np.add.at(change, at, 1)
         np.add.at(change, at + LENGTH, -1)
-    return pack, np.cumsum(change)[:-1] > 0
+    return pack, np.cumsum(change, dtype=np.int32)[:-1] > 0
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -234,7 +239,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     packs = pack_documents(docs)
     # Anchors are filed by so many leading bits that few fall together by chance.
-    bits = min(64, math.ceil(math.log2(ranges_for(packs) * SLICE_BYTES * 8)) + 12)
+    bits = min(64, math.ceil(math.log2(ranges_for(packs) * RANGE_BYTES)) + 12)
     coarse = (1 << (64 - bits)) - 1
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -244,11 +249,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 pack, gone = _removed(batch, row, np.uint64(coarse))
                 before = np.concatenate(([False], gone[:-1]))
                 before[pack.bounds[:-1][np.diff(pack.bounds) > 0]] = False
-                removed, spans = (np.concatenate(([0], np.cumsum(x)))[pack.bounds] for x in (gone, gone & ~before))
+                removed, spans = (np.diff(np.searchsorted(np.flatnonzero(x), pack.bounds))
+                                  for x in (gone, gone & ~before))
                 kept = [pack.data[a:b][~gone[a:b]].tobytes() for a, b in zip(pack.bounds, pack.bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(pack.ids, batch["ids"].type.value_type), pa.array(kept, pa.binary()),
-                     pa.array(np.diff(pack.bounds)), pa.array(np.diff(removed)), pa.array(np.diff(spans))],
+                     pa.array(np.diff(pack.bounds)), pa.array(removed), pa.array(spans)],
                     ["doc_id", "text", "n_bytes", "n_removed", "n_spans"])
 
     return repeats(packs, coarse).mapInArrow(

@@ -32,7 +32,7 @@ def expected(docs):
 def test_removed_bytes(spark, pack_bytes, slice_bytes, monkeypatch):
     monkeypatch.setattr(packs, "PACK_BYTES", pack_bytes)
     monkeypatch.setattr(packs, "RANGE_BYTES", pack_bytes)
-    monkeypatch.setattr(packs.arrow_text, "SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr(packs, "PART_BYTES", slice_bytes)
     draw = random.Random(9)
     fresh = lambda n: "".join(draw.choices("abcdefgh éü\n", k=n))
     shared = [fresh(n) for n in (49, 50, 51, 80, 200, 400)]
