@@ -20,7 +20,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roundlens.operators.scopes import final_items
+from roundlens.operators.scopes import final_items, item_presence
 from roundlens.operators.winrate import cohort_matches
 from roundlens.session import materialize
 
@@ -150,3 +150,36 @@ def cluster_baskets(rounds: DataFrame, items: DataFrame, k: int = 8, n_init: int
     rounds, items = cohort_facts(rounds, items, pattern)
     baskets = materialize(final_baskets(rounds, items))
     return cluster_final_baskets(baskets, k, n_init, seed, min_freq, max_items)
+
+
+def round_styles(rounds: DataFrame, items: DataFrame, k: int = 8, n_init: int = 20, seed: int = 42,
+                 min_freq: int = 15, max_items: int = 300) -> DataFrame:
+    """The play style of every round's basket, and of the match's next one.
+
+    Styles are the clusters of the final baskets.  A round belongs to the
+    style whose mean final basket is nearest to what is held in it; rounds
+    without a vocabulary item give no row.
+    """
+    baskets = materialize(final_baskets(rounds, items))
+    vocabulary = materialize(item_vocabulary(baskets, min_freq, max_items))
+    names = vocabulary_list(vocabulary)
+    if not names:
+        raise ValueError("no final basket holds a vocabulary item")
+    finals = basket_features(basket_vectors(baskets, vocabulary), names)
+    _, model = multi_start_kmeans(finals, "match_id", k, n_init=n_init, seed=seed)
+    held = (item_presence(items).join(F.broadcast(vocabulary.select("item_name")), "item_name", "left_semi")
+            .groupBy("match_id", "round_index").agg(F.collect_list("item_name").alias("items")))
+    vectors = CountVectorizerModel.from_vocabulary(names, inputCol="items", outputCol="features", binary=True)
+    styled = model.transform(vectors.transform(held)).select("match_id", "round_index", F.col("_c").alias("cluster"))
+    ahead = Window.partitionBy("match_id").orderBy("round_index")
+    return styled.withColumns({"next_round": F.lead("round_index").over(ahead),
+                               "next_cluster": F.lead("cluster").over(ahead)})
+
+
+def style_moves(styles: DataFrame) -> DataFrame:
+    """Per round, style and next style: matches, and their share of the
+    style's matches in that round.  A match's last round has no next style.
+    """
+    moves = styles.groupBy("round_index", "cluster", "next_cluster").agg(F.count("*").alias("matches"))
+    every = F.sum("matches").over(Window.partitionBy("round_index", "cluster"))
+    return moves.withColumn("share", F.col("matches") / every)

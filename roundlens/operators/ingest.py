@@ -159,6 +159,16 @@ def stamp(df: DataFrame) -> DataFrame:
     return df.withColumn("scraped_at", F.current_timestamp())
 
 
+def first_writes(stored: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: the one loaded first; of those, the one from the
+    greatest source file.  Rows are kept whole.
+    """
+    values = [c for c in stored.columns if c not in (*keys, "scraped_at", "source_file")]
+    first = F.max(F.struct((-F.unix_micros("scraped_at")).alias("_age"), "source_file", "scraped_at", *values))
+    return (stored.groupBy(*keys).agg(first.alias("_row"))
+            .select(*(c if c in keys else F.col(f"_row.{c}").alias(c) for c in stored.columns)))
+
+
 def table_counts(rounds: DataFrame, items: DataFrame) -> DataFrame:
     """One row: the row counts of both stored tables, repeats included."""
     spark = rounds.sparkSession
