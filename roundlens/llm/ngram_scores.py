@@ -84,10 +84,12 @@ def score_documents(docs: DataFrame, order: int = 2, discount: float = DISCOUNT,
             for row in range(batch.num_rows):
                 pack = unpack(batch, row)
                 first, before, grams = _ngrams(pack, order)
-                keys, counts = np.unique(np.concatenate([g[g != 0] for g in grams])), answers_of(batch, row)
-                held = [np.zeros(len(g), np.int64) for g in grams]
-                for count, gram in zip(held, grams):
-                    count[gram != 0] = counts[np.searchsorted(keys, gram[gram != 0])]
+                every = np.concatenate(grams)
+                ascending = np.argsort(every)
+                distinct = np.cumsum(np.diff(every[ascending], prepend=np.uint64(0)) != 0)
+                counts = np.empty(len(every), np.int64)  # 0 where there is no n-gram
+                counts[ascending] = np.concatenate(([0], answers_of(batch, row)))[distinct]
+                held = np.split(counts, len(grams))
                 logs, level = np.log(np.maximum(held[0], 1)), np.zeros(len(before), np.int64)
                 for n in range(1, order):
                     history = np.concatenate(([1], held[n - 1][:-1]))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from roundlens.llm import arrow_text
 from roundlens.session import fresh_dir
 
-PACK_BYTES = 8 << 20
+PACK_BYTES = 4 << 20
 #: Text of a pack that is worked on at a time.
 PART_BYTES = 1 << 19
 #: Text whose keys one range is meant to hold.
