@@ -5,7 +5,7 @@ source is read in key order as often as its budget allows, and the last,
 partial reading stops where the running word count meets the budget.  The
 stopping key is found with distributed prefix sums: word counts are summed
 per key range first, and only the one range in which the budget runs out is
-sorted document by document.  The result is a cut key per source, so the
+sorted document by document.  The result is a few cut keys per source, so the
 documents themselves are never shuffled.
 """
 
@@ -79,57 +79,83 @@ def targets(sources: DataFrame, max_epochs: int = 3) -> DataFrame:
             .drop("_weight", "_cap", "_fills", "_level"))
 
 
-def cut_points(sizes: DataFrame, weigh=cyclic_weights, max_epochs: int = 3) -> DataFrame:
-    """Where each source's budget runs out.
+def _position(key: Column) -> Column:
+    """Keys in unsigned order, as signed numbers."""
+    return key.bitwiseXOR(F.lit(-2 ** 63))
+
+
+def _sent_whole(sources: DataFrame) -> DataFrame:
+    return F.broadcast(sources) if sources.count() <= MAX_BROADCAST_SOURCES else sources
+
+
+def _fill(sizes: DataFrame, sources: DataFrame) -> DataFrame:
+    """Spend each source's remaining budget on the documents that follow.
+
+    Documents larger than the budget are passed over.  What was taken is added
+    to ``cuts``: positions ``start`` up to, but not with, ``stop`` (null: no
+    bound), and sizes up to ``most``.
+    """
+    budget = sources.select(F.col("source").alias("of"), "start", "rest")
+    place = F.call_function("shiftright", F.col("position"), F.lit(64 - RANGE_BITS))
+    left = (sizes.join(_sent_whole(budget), F.col("source").eqNullSafe(F.col("of")))
+            .where((F.col("size") <= F.col("rest")) & F.coalesce(F.col("position") >= F.col("start"), F.lit(True)))
+            .select("of", "rest", "size", "position", place.alias("range")))
+    upto = F.sum("held").over(Window.partitionBy("of").orderBy("range"))
+    ranges = materialize(left.groupBy("of", "range").agg(F.sum("size").alias("held"), F.first("rest").alias("rest"))
+                         .withColumn("upto", upto))
+    # Only the first range that does not fit as a whole is searched by document.
+    last = materialize(ranges.where("upto > rest").groupBy(F.col("of").alias("source"))
+                       .agg(F.min(F.struct("range", (F.col("upto") - F.col("held")).alias("before"))).alias("last"))
+                       .select("source", F.col("last.range").alias("last_range"), "last.before"))
+    running = F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("position"))
+    stops = (left.join(_sent_whole(last), F.col("of").eqNullSafe(F.col("source")) & (F.col("range") == F.col("last_range")))
+             .groupBy("of", "position").agg(F.sum("size").alias("size"), F.first("before").alias("before"),
+                                            F.first("rest").alias("rest"))
+             .withColumn("upto", running).groupBy(F.col("of").alias("source"))
+             .agg(F.min(F.when(F.col("upto") > F.col("rest"), F.col("position"))).alias("stop"),
+                  F.max("before").alias("before"),
+                  F.sum(F.when(F.col("upto") <= F.col("rest"), F.col("size"))).alias("more"))
+             .select("source", "stop", (F.col("before") + F.coalesce("more", F.lit(0))).alias("taken")))
+    stops = stops.withColumnRenamed("source", "stopped")
+    cut = F.struct("start", "stop", F.col("rest").alias("most"))
+    return materialize(
+        sources.join(stops, F.col("source").eqNullSafe(F.col("stopped")), "left")
+        .select("source", "source_size", "target", "epochs", F.array_append("cuts", cut).alias("cuts"),
+                F.col("stop").alias("start"),
+                # Without a stop, all that fits is taken.
+                F.when(F.col("stop").isNull(), F.lit(0.0)).otherwise(F.col("rest") - F.col("taken")).alias("rest")))
+
+
+def cut_points(sizes: DataFrame, weigh=cyclic_weights, max_epochs: int = 3, fills: int = 4) -> DataFrame:
+    """Which documents each source's budget pays for.
 
     ``sizes`` is a result of :func:`measured`; ``weigh`` adds ``weight`` to one
     row per source.  Returns ``source``, ``source_size``, ``target``,
-    ``epochs`` (whole readings of the source) and ``cut_key``: documents up to
-    that key are taken once more (null: none).  The last document is taken if
-    at least half of it fits, so a source misses its target by half a document
-    at most.
+    ``epochs`` (whole readings of the source) and ``cuts``, the documents that
+    are taken once more.  The first fill stops at the document that exceeds
+    the budget; the next ones spend what is left on smaller documents after
+    it, so a source ends close below its target.
     """
-    place = F.shiftrightunsigned(F.col("key"), 64 - RANGE_BITS)
-    ranges = materialize(sizes.groupBy("source", place.alias("range"))
-                         .agg(F.sum("size").alias("range_size")))
-    sources = targets(weigh(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size"))),
-                      max_epochs)
-    epochs = F.coalesce(F.floor(F.try_divide(F.col("target"), F.col("source_size"))), F.lit(0))
-    sources = materialize(sources.withColumn("epochs", epochs.cast("int")).withColumn(
-        "rest", F.col("target") - F.col("epochs") * F.col("source_size")))
-
-    running = Window.partitionBy("source").orderBy("range")
-    budget = sources.select(F.col("source").alias("budget_source"), "rest")
-    last_range = (ranges.withColumn("before", F.sum("range_size").over(running) - F.col("range_size"))
-                  .join(budget, F.col("source").eqNullSafe(F.col("budget_source")))
-                  .where((F.col("before") <= F.col("rest"))
-                         & (F.col("rest") < F.col("before") + F.col("range_size")))
-                  .select("budget_source", F.col("range").alias("last_range"), "before", "rest"))
-    in_order = Window.partitionBy("source").orderBy("position")
-    # Unsigned key order: the sign bit is flipped, so ranges and keys agree.
-    position = F.col("key").bitwiseXOR(F.lit(-2 ** 63))
-    cuts = (sizes.join(last_range, F.col("source").eqNullSafe(F.col("budget_source"))
-                       & (place == F.col("last_range")))
-            .groupBy("source", position.alias("position"))
-            .agg(F.sum("size").alias("size"), F.first("before").alias("before"),
-                 F.first("rest").alias("rest"))
-            .withColumn("middle", F.col("before") + F.sum("size").over(in_order)
-                        - F.col("size") / 2)
-            .groupBy(F.col("source").alias("cut_source"))
-            .agg(F.max(F.when(F.col("middle") <= F.col("rest"), F.col("position"))).alias("inside"),
-                 F.min("position").alias("first")))
-    # Nothing of the last range fits: the cut lies just before its first key.
-    cut = F.coalesce(F.col("inside"), F.when(F.col("first") > F.lit(-2 ** 63), F.col("first") - 1))
-    found = materialize(
-        sources.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left")
-        .select("source", "source_size", "target", "epochs", cut.alias("cut_key")))
-    return F.broadcast(found) if found.count() <= MAX_BROADCAST_SOURCES else found
-
-
-def copies(key: Column) -> Column:
-    """Times the mix takes a document, given its key and its source's cut."""
-    again = F.coalesce(key.bitwiseXOR(F.lit(-2 ** 63)) <= F.col("cut_key"), F.lit(False))
-    return F.col("epochs") + again.cast("int")
+    sizes = sizes.select("source", "size", _position(F.col("key")).alias("position"))
+    sources = targets(weigh(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))), max_epochs)
+    epochs = F.coalesce(F.floor(F.try_divide(F.col("target"), F.col("source_size"))), F.lit(0)).cast("int")
+    kind = "array<struct<start: bigint, stop: bigint, most: double>>"
+    sources = materialize(sources.withColumn("epochs", epochs).select(
+        "source", "source_size", "target", "epochs", F.array().cast(kind).alias("cuts"),
+        F.lit(None).cast("long").alias("start"),
+        (F.col("target") - F.col("epochs") * F.col("source_size")).alias("rest")))
+    for _ in range(fills):
+        sources = _fill(sizes, sources)
+    return _sent_whole(sources.drop("start", "rest"))
+
+
+def copies(key: Column, size: Column) -> Column:
+    """Times the mix takes a document, given its source's cuts."""
+    position = _position(key)
+    taken = lambda cut: ((cut["most"] >= 1) & (size <= cut["most"])
+                         & F.coalesce(position >= cut["start"], F.lit(True))
+                         & F.coalesce(position < cut["stop"], F.lit(True)))
+    return F.col("epochs") + F.exists("cuts", taken).cast("int")
 
 
 def mix(docs: DataFrame, weigh=cyclic_weights, max_epochs: int = 3, seed: int = 0) -> DataFrame:
@@ -142,9 +168,10 @@ def mix(docs: DataFrame, weigh=cyclic_weights, max_epochs: int = 3, seed: int =
     """
     cuts = cut_points(materialize(measured(docs, seed)), weigh, max_epochs)
     key = random_key(F.col("doc.doc_id"), F.col("doc.text"), seed)
+    size = word_count(F.col("doc.text"))
     return (docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
             .join(cuts, F.col("doc.source").eqNullSafe(F.col("source")))
-            .withColumn("copies", copies(key)).where("copies > 0")
+            .withColumn("copies", copies(key, size)).where("copies > 0")
             .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select("doc.*"))
 
@@ -159,4 +186,4 @@ def mixed_sizes(docs: DataFrame, weigh=cyclic_weights, max_epochs: int = 3,
     cuts = cut_points(sizes, weigh, max_epochs)
     return (sizes.withColumnRenamed("source", "of").join(cuts, F.col("of").eqNullSafe(F.col("source")))
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("size") * copies(F.col("key"))).alias("taken")))
+                    (F.col("size") * copies(F.col("key"), F.col("size"))).alias("taken")))

@@ -49,7 +49,7 @@ def test_targets_and_taken_words(docs):
         largest[s] = max(largest[s], r.size)
     for s, value in expected_targets(dict(sizes)).items():
         assert target[s] == pytest.approx(value)
-        assert abs(taken[s] - value) <= max(1, largest[s])
+        assert abs(taken[s] - value) <= (2 if sizes[s] > 1000 else max(1, largest[s]))
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mixed_sizes(docs).collect()))
 
 
