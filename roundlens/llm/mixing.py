@@ -108,15 +108,15 @@ def _fill(sizes: DataFrame, sources: DataFrame) -> DataFrame:
                        .agg(F.min(F.struct("range", (F.col("upto") - F.col("held")).alias("before"))).alias("last"))
                        .select("source", F.col("last.range").alias("last_range"), "last.before"))
     running = F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("position"))
-    stops = (left.join(_sent_whole(last), F.col("of").eqNullSafe(F.col("source")) & (F.col("range") == F.col("last_range")))
+    in_last = F.col("of").eqNullSafe(F.col("source")) & (F.col("range") == F.col("last_range"))
+    stops = (left.join(_sent_whole(last), in_last)
              .groupBy("of", "position").agg(F.sum("size").alias("size"), F.first("before").alias("before"),
                                             F.first("rest").alias("rest"))
-             .withColumn("upto", running).groupBy(F.col("of").alias("source"))
+             .withColumn("upto", running).groupBy(F.col("of").alias("stopped"))
              .agg(F.min(F.when(F.col("upto") > F.col("rest"), F.col("position"))).alias("stop"),
                   F.max("before").alias("before"),
                   F.sum(F.when(F.col("upto") <= F.col("rest"), F.col("size"))).alias("more"))
-             .select("source", "stop", (F.col("before") + F.coalesce("more", F.lit(0))).alias("taken")))
-    stops = stops.withColumnRenamed("source", "stopped")
+             .select("stopped", "stop", (F.col("before") + F.coalesce("more", F.lit(0))).alias("taken")))
     cut = F.struct("start", "stop", F.col("rest").alias("most"))
     return materialize(
         sources.join(stops, F.col("source").eqNullSafe(F.col("stopped")), "left")
@@ -167,11 +167,12 @@ def mix(docs: DataFrame, weigh=cyclic_weights, max_epochs: int = 3, seed: int =
     and text are taken or left together.  An empty table stays empty.
     """
     cuts = cut_points(materialize(measured(docs, seed)), weigh, max_epochs)
-    key = random_key(F.col("doc.doc_id"), F.col("doc.text"), seed)
-    size = word_count(F.col("doc.text"))
-    return (docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    # Measured below the join, so that each text is counted once.
+    return (rows.withColumns({"key": random_key(F.col("doc.doc_id"), F.col("doc.text"), seed),
+                              "size": word_count(F.col("doc.text"))})
             .join(cuts, F.col("doc.source").eqNullSafe(F.col("source")))
-            .withColumn("copies", copies(key, size)).where("copies > 0")
+            .withColumn("copies", copies(F.col("key"), F.col("size"))).where("copies > 0")
             .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select("doc.*"))
 

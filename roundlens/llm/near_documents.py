@@ -236,7 +236,8 @@ def links(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataF
         .select("band", "held", "a", "id", F.coalesce("component", "id").alias("group")))
     largest = (grouped.groupBy("band", "group").count().groupBy("band")
                .agg(F.max(F.struct("count", "group")).alias("most"), F.count("*").alias("groups"))
-               .where("groups > 1").select("band", F.col("most.group").alias("largest"), F.col("most.count").alias("joined")))
+               .where("groups > 1")
+               .select("band", F.col("most.group").alias("largest"), F.col("most.count").alias("joined")))
     mixed = materialize(grouped.join(largest, "band").withColumn("left", F.col("held") - F.col("joined")))
     few = mixed.where(F.col("held") <= PAIRED)
     others = few.select("band", F.col("a").alias("b"), F.col("group").alias("other_group"))

@@ -179,6 +179,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     component = F.coalesce("component", "vec_id")
     return (rows.select("vec_id", "digest").join(classes.select("digest", "copies", "linked"), "digest", "left")
             .join(groups, "vec_id", "left")
-            .select("vec_id", F.coalesce(F.col("copies") - 1 + F.coalesce("linked", F.lit(0)), F.lit(0)).alias("n_links"),
+            .select("vec_id",
+                    F.coalesce(F.col("copies") - 1 + F.coalesce("linked", F.lit(0)), F.lit(0)).alias("n_links"),
                     component.alias("component_id"),
                     F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept")))

@@ -121,8 +121,8 @@ def grow(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4,
     """Fit boosted trees for the logistic loss on histograms of the features.
 
     Each tree sees a random share ``seen`` of the features, so that the score rests on
-    all that tell the labels apart and not on the first that does.  Without rows, or with one label only, every score is that label's
-    smoothed share.
+    all that tell the labels apart and not on the first that does.  Without
+    rows, or with one label only, every score is that label's smoothed share.
     """
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     base = float(np.log(share / (1 - share)))
