@@ -26,7 +26,8 @@ def item_win_effects(rounds: DataFrame, items: DataFrame, penalty: float = 0.000
     seen = round_outcomes(rounds).where(F.col("result").isin("win", "loss"))
     held = item_presence(items).groupBy("match_id", "round_index").agg(F.collect_list("item_name").alias("items"))
     # Names are marked, so that an item called like a round stays apart.
-    marked = F.concat(F.transform(F.coalesce("items", F.array().cast("array<string>")), lambda i: F.concat(F.lit("item "), i)),
+    names = F.coalesce("items", F.array().cast("array<string>"))
+    marked = F.concat(F.transform(names, lambda i: F.concat(F.lit("item "), i)),
                       F.array(F.concat(F.lit("round "), F.col("round_index").cast("string"))))
     observed = materialize(seen.join(held, ["match_id", "round_index"], "left").select(
         (F.col("result") == "win").cast("double").alias("label"), marked.alias("held")))

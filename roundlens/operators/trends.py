@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from roundlens.functions.stats import is_win, ratio
 from roundlens.operators.scopes import final_rounds, item_presence, labelled_baskets
-from roundlens.session import materialize
+from roundlens.session import broadcast_if_small, materialize
 
 
 def item_pair_rounds(items: DataFrame, min_pair_count: int = 20) -> DataFrame:
@@ -30,8 +30,8 @@ def item_pair_rounds(items: DataFrame, min_pair_count: int = 20) -> DataFrame:
     return (pairs.join(matches, "round")
             .join(single.toDF("round", "A", "nA"), ["round", "A"])
             .join(single.toDF("round", "B", "nB"), ["round", "B"])
-            .select("round", "A", "B", "nAB", "nA", "nB", "M",
-                    (F.col("nAB") / F.col("M") / ((F.col("nA") / F.col("M")) * (F.col("nB") / F.col("M")))).alias("lift")))
+            .withColumn("lift", F.col("nAB") / F.col("M") / ((F.col("nA") / F.col("M")) * (F.col("nB") / F.col("M"))))
+            .select("round", "A", "B", "nAB", "nA", "nB", "M", "lift"))
 
 
 def item_retention(rounds: DataFrame, items: DataFrame) -> DataFrame:
@@ -85,9 +85,8 @@ def frequent_builds(rounds: DataFrame, items: DataFrame, min_share: float = 0.02
     """Sets of items that many players end a match with, and how often they win.
 
     All sets of ``least_items`` or more that at least ``min_share`` of the
-    matches with a final basket hold together.  Frequent item sets come from
-    MLlib's distributed FP-growth, once over all baskets and once over the won
-    ones.
+    matches with a final basket hold together.  They come from MLlib's
+    distributed FP-growth; wins are then counted over the won baskets.
     """
     from pyspark.ml.fpm import FPGrowth
 
@@ -109,7 +108,7 @@ def _with_wins(sets: DataFrame, baskets: DataFrame) -> DataFrame:
     """Count the won baskets that hold each set: its first item finds them."""
     won = baskets.where(is_win(F.col("final_result"))).select("match_id", F.col("items").alias("basket"))
     listed = sets.groupBy(F.col("items")[0].alias("first")).agg(F.collect_list("items").alias("sets"))
-    found = (won.select("basket", F.explode("basket").alias("first")).join(F.broadcast(listed), "first")
+    found = (won.select("basket", F.explode("basket").alias("first")).join(broadcast_if_small(materialize(listed)), "first")
              .select("basket", F.explode("sets").alias("items"))
              .where(F.size(F.array_except("items", "basket")) == 0)
              .groupBy("items").agg(F.count("*").alias("wins")))
