@@ -148,7 +148,9 @@ def ask(packs: DataFrame, ranges: int, question: Callable, answer: Callable[...,
         return table.select(["pack", "range"]).append_column(
             "answers", pa.array([squeeze(found[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()))
 
-    answers = (packs.mapInArrow(deal, "pack long, range int, keys binary, numbers array<binary>, text binary, lengths binary")
+    dealt = ("pack long, range int, keys binary, numbers array<binary>, text binary, "
+             "lengths binary")
+    answers = (packs.mapInArrow(deal, dealt)
                .groupBy("range").applyInArrow(meet, "pack long, range int, answers binary")
                .groupBy("pack").agg(F.sort_array(F.collect_list(F.struct("range", "answers"))).alias("found")))
     return packs.join(answers.select("pack", F.col("found.answers").alias(name)), "pack", "left")

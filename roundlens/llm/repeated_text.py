@@ -8,9 +8,10 @@ smaller id.  Matches are found in three steps:
    Neighbouring passages mostly share their anchor and form a piece.
 2. Equal pieces are runs of one text: all but the earliest are repeats, and
    only the earliest is kept for the index.
-3. Pieces that share an anchor but differ are gathered by anchor.  A suffix
-   array, sorted by the next 50 bytes, puts equal passages side by side, and
-   those that do not belong to the smallest id are marked.
+3. Pieces that share an anchor but differ are gathered by anchor.  Those with
+   smaller ids are indexed as a run-length compressed Burrows-Wheeler
+   transform with sampled run ends; the others are streamed through it, and
+   passages whose matching statistics reach 50 bytes are marked.
 
 Only differing pieces travel as text, and a piece that many documents share
 travels once per pack of documents.
@@ -83,7 +84,8 @@ def find_pieces(pack: Pack, usable: np.ndarray) -> Pieces:
         parts = -(-count // PIECE)
         if len(parts) and parts.max() > 1:  # the same string over and over
             nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-            start, count = np.repeat(start, parts) + nth * PIECE, np.minimum(np.repeat(count, parts) - nth * PIECE, PIECE)
+            start = np.repeat(start, parts) + nth * PIECE
+            count = np.minimum(np.repeat(count, parts) - nth * PIECE, PIECE)
         content = mix_bits((total[start + count + LENGTH - 1] - total[start]) * down[start] + count.astype(np.uint64))
         # Minima are small numbers; mixed again, they spread over all ranges of keys.
         anchor = mix_bits(least[start])
@@ -120,48 +122,135 @@ def _compare(anchor: np.ndarray, numbers: list[np.ndarray], _) -> np.ndarray:
     return found
 
 
-def sorted_contexts(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """A suffix array sorted by the next ``length`` symbols, and for each place
-    in it whether those differ from the place before.
+def sorted_contexts(text: np.ndarray, group: np.ndarray, length: int) -> np.ndarray:
+    """All places of ``text``, sorted by the next ``length`` symbols.
 
-    ``text`` holds numbers below 512.  Seven symbols are compared at first,
-    then twice as many each time.  Beyond the end of the text all is zero.
+    ``text`` holds numbers below 512; symbols of different groups differ.
+    Four symbols are compared at first, then twice as many each time.
     """
-    size = len(text)
-    padded = np.concatenate((text, np.zeros(7, text.dtype))).astype(np.uint64)
-    key = np.zeros(size, np.uint64)
-    for k in range(7):
+    size, done = len(text), 4
+    padded = np.concatenate((text, np.zeros(done, text.dtype))).astype(np.uint64)
+    key = group.astype(np.uint64)
+    for k in range(done):
         key = (key << np.uint64(9)) | padded[k:k + size]
-    done = 7
     while True:
         order = np.argsort(key)
-        new = np.concatenate(([True], np.diff(key[order]) != 0))[:size]
         if done >= length:
-            return order, new
+            return order
         rank = np.zeros(size + length, np.uint64)
-        rank[order] = np.cumsum(new)
+        rank[order] = np.cumsum(np.diff(key[order], prepend=~key[order[:1]]) != 0)
         step = min(done, length - done)
         key = (rank[:size] << np.uint64(32)) | rank[step:step + size]
         done += step
 
 
-def mark_repeats(ids: np.ndarray, text: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+class RunIndex:
+    """A run-length compressed Burrows-Wheeler transform.
+
+    Places of the text are sorted by what follows; the transform lists what
+    stands before each.  It is kept as runs of equal symbols, with the places
+    in the text of each run's first and last row, and a table that tells a
+    row's run at once.
+    """
+
+    def __init__(self, text: np.ndarray, group: np.ndarray):
+        self.text, self.size = np.concatenate((text, np.zeros(LENGTH, text.dtype))), len(text)
+        order = sorted_contexts(text, group, LENGTH)
+        before = (group * 512 + text)[order - 1]
+        self.head = np.flatnonzero(np.diff(before, prepend=-1))
+        self.length = np.diff(self.head, append=self.size)
+        self.run_of = np.repeat(np.arange(len(self.head), dtype=np.int32), self.length)
+        self.symbol = before[self.head]
+        self.first, self.last = order[self.head], order[self.head + self.length - 1]
+        self.by_symbol = np.argsort(self.symbol * self.size + self.head)
+        self.keys = (self.symbol * self.size + self.head)[self.by_symbol]
+        # Rows that begin with a symbol stand in the order of the rows it precedes.
+        held = self.length[self.by_symbol]
+        self.target = np.empty(len(held), np.int64)
+        self.target[self.by_symbol] = np.cumsum(held) - held
+
+    def common(self, other: np.ndarray, at: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Symbols that ``other`` from ``at`` shares with the text from ``place``."""
+        span = np.arange(LENGTH)
+        differs = other[at[:, None] + span] != self.text[place[:, None] + span]
+        return np.where(differs.any(axis=1), differs.argmax(axis=1), LENGTH)
+
+    def extend(self, row: np.ndarray, matched: np.ndarray, symbol: np.ndarray, other: np.ndarray,
+               at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Matching statistics one symbol further left.
+
+        Each text in ``other`` shares ``matched`` symbols, from ``at`` on, with
+        ``row``.  Where another symbol stands before that row, the match goes
+        on from the nearest run of the right symbol, above or below.
+        """
+        run = self.run_of[row]
+        new_row, new_matched = self.target[run] + row - self.head[run], matched + 1
+        lost = np.flatnonzero(self.symbol[run] != symbol)
+        if len(lost):
+            below = np.searchsorted(self.keys, symbol[lost] * self.size + row[lost])
+            best = np.full(len(lost), -1)
+            for place, end in ((below, False), (below - 1, True)):
+                near = self.by_symbol[np.clip(place, 0, len(self.keys) - 1)]
+                fits = (place >= 0) & (place < len(self.keys)) & (self.symbol[near] == symbol[lost])
+                shared = np.where(fits, self.common(other, at[lost], (self.last if end else self.first)[near]), -1)
+                better = shared > best
+                best[better] = shared[better]
+                row_there = self.target[near] + (self.length[near] - 1 if end else 0)
+                new_row[lost[better]] = row_there[better]
+            new_row[lost[best < 0]] = 0
+            new_matched[lost] = best + 1
+        return new_row, np.minimum(new_matched, LENGTH)
+
+
+def _joined(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen pieces one after another, each closed by the symbol ``end``,
+    and where each begins.
+    """
+    at = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+    symbols = np.insert(text[at].astype(np.int64) + 1, np.cumsum(lengths), end)
+    return symbols, np.cumsum(lengths + 1) - lengths - 1
+
+
+def mark_repeats(anchor: np.ndarray, ids: np.ndarray, text: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For each piece a number whose bits tell which of its passages also
     stand in a piece with a smaller id.
+
+    The ids of each anchor's pieces are halved again and again.  Each time the
+    smaller half is indexed and the larger half streamed through the index, so
+    every match found is with a smaller id, and none is missed.  Pieces that
+    are marked as a whole are not streamed again.
     """
-    starts = np.cumsum(lengths) - lengths
-    # Each piece ends in a zero, so no passage reaches into the next piece.
-    symbols = np.insert(text.astype(np.uint16) + 1, starts[1:], 0)
-    starts = starts + np.arange(len(starts))
-    order, new = sorted_contexts(symbols, LENGTH)
-    piece = np.repeat(np.arange(len(lengths), dtype=np.int32), np.diff(starts, append=len(symbols)))[order]
-    offset = order - starts[piece]
-    whole = offset + LENGTH <= lengths[piece]
-    group = np.cumsum(new) - 1
-    least = np.minimum.reduceat(ids[piece], np.flatnonzero(new))
-    hit = whole & (ids[piece] > least[group])
-    marks = np.zeros(len(lengths), np.int64)
-    np.bitwise_or.at(marks, piece[hit], np.int64(1) << offset[hit])
+    starts, marks = np.cumsum(lengths) - lengths, np.zeros(len(lengths), np.int64)
+    order = np.lexsort((ids, anchor))
+    new_anchor = np.diff(anchor[order], prepend=~anchor[order[:1]]) != 0
+    steps = np.cumsum(new_anchor | (np.diff(ids[order], prepend=0) != 0))
+    rank = np.empty(len(order), np.int64)
+    rank[order] = steps - steps[new_anchor][np.cumsum(new_anchor) - 1]
+    filed = np.empty(len(order), np.int64)
+    filed[order] = np.cumsum(new_anchor)
+    for level in range(int(rank.max(initial=0)).bit_length()):
+        # Pieces meet if only this and lower bits of their ranks differ.
+        _, group = np.unique(filed << 32 | rank >> (level + 1), return_inverse=True)
+        upper = rank >> level & 1 == 1
+        asked = np.flatnonzero(upper & (marks != (np.int64(1) << lengths - LENGTH + 1) - 1))
+        if not len(asked):
+            continue
+        meets = np.bincount(group[asked], minlength=group.max() + 1) > 0
+        known = np.flatnonzero(~upper & meets[group])
+        symbols, _ = _joined(text, starts[known], lengths[known], 0)
+        index = RunIndex(symbols, np.repeat(group[known], lengths[known] + 1))
+        asked = asked[np.argsort(-lengths[asked])]
+        other, begin = _joined(text, starts[asked], lengths[asked], 511)
+        other = np.concatenate((other, np.full(LENGTH, 511)))
+        row, matched = np.zeros(len(asked), np.int64), np.zeros(len(asked), np.int64)
+        for back in range(1, int(lengths[asked[0]]) + 1):
+            live = slice(0, int(np.searchsorted(-lengths[asked], -back, "right")))
+            offset = lengths[asked[live]] - back
+            at = begin[live] + offset
+            row[live], matched[live] = index.extend(
+                row[live], matched[live], group[asked[live]] * 512 + other[at], other, at + 1)
+            hit = matched[live] == LENGTH
+            marks[asked[live][hit]] |= np.int64(1) << offset[hit]
     return marks
 
 
@@ -183,7 +272,8 @@ def repeats(packs: DataFrame, coarse: int) -> DataFrame:
         pieces = find_pieces(pack, usable)
         order, new = _earliest(pieces, ids, coarse)
         first = order[new]
-        return (pieces.anchor[first] & ~coarse, [pieces.content[first].view(np.int64), ids[pieces.document[first]]], None)
+        return (pieces.anchor[first] & ~coarse,
+                [pieces.content[first].view(np.int64), ids[pieces.document[first]]], None)
 
     def send_text(batch: pa.RecordBatch, row: int) -> tuple:
         pack = unpack(batch, row)
@@ -197,7 +287,8 @@ def repeats(packs: DataFrame, coarse: int) -> DataFrame:
 
     ranges = ranges_for(packs)
     known = ask(packs, ranges, file_pieces, _compare, "known")
-    return ask(known, ranges, send_text, lambda anchor, numbers, pieces: mark_repeats(numbers[0], *pieces), "marks")
+    return ask(known, ranges, send_text,
+               lambda anchor, numbers, pieces: mark_repeats(anchor, numbers[0], *pieces), "marks")
 
 
 def _removed(batch: pa.RecordBatch, row: int, coarse: np.uint64) -> tuple[Pack, np.ndarray]:

@@ -53,13 +53,18 @@ def test_removed_bytes(spark, pack_bytes, slice_bytes, monkeypatch):
     assert sum(r[3] for r in got) > 5000
 
 
-def test_sorted_contexts():
+def test_matching_statistics():
     draw = np.random.default_rng(3)
-    text = draw.integers(0, 3, 400).astype(np.uint16)
-    order, new = repeated_text.sorted_contexts(text, 50)
-    context = [tuple(np.concatenate((text, np.zeros(50, int)))[i:i + 50]) for i in order]
-    assert context == sorted(context)
-    assert new.tolist() == [True] + [a != b for a, b in zip(context, context[1:])]
+    text = np.append(draw.integers(1, 4, 400), 0)
+    index = repeated_text.RunIndex(text, np.zeros(len(text), np.int64))
+    assert len(index.head) < len(text)
+    other = np.concatenate((draw.integers(1, 4, 30), text[100:170], draw.integers(1, 5, 30), np.full(50, 511)))
+    known, row, matched = text.tolist(), np.zeros(1, np.int64), np.zeros(1, np.int64)
+    for at in range(129, -1, -1):
+        row, matched = index.extend(row, matched, other[at:at + 1], other, np.array([at + 1]))
+        longest = max(n for n in range(51) if n == 0 or any(
+            known[k:k + n] == other[at:at + n].tolist() for k in range(len(known) - n + 1)))
+        assert matched[0] == longest
 
 
 def test_empty_and_short_tables(spark):
