@@ -13,6 +13,11 @@ smaller id.  Matches are found in three steps:
    transform with sampled run ends; the others are streamed through it, and
    passages whose matching statistics reach 50 bytes are marked.
 
+A line that many documents have amid text of their own gives its anchors a
+different piece in each of them.  Such crowded anchors are found beforehand.
+Their pieces are cut into single passages, each filed under its own hash, so
+equal ones meet in step 2 and no task has to hold all pieces of an anchor.
+
 Only differing pieces travel as text, and a piece that many documents share
 travels once per pack of documents.
 """
@@ -27,6 +32,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roundlens.llm.arrow_text import mix_bits
 from roundlens.llm.packs import RANGE_BYTES, Pack, answers_of, ask, pack_documents, ranges_for, unpack
@@ -35,6 +41,12 @@ LENGTH = 50
 ANCHOR = 20
 #: Passages in a piece, at most: their marks fit into one number.
 PIECE = 62
+#: One in so many different pieces is counted to find crowded anchors, which
+#: have at least ``CROWD`` counted ones.
+COUNTED = 64
+CROWD = 64
+#: Crowded anchors that are told to all tasks, the fullest first.
+MOST_CROWDED = 100_000
 
 _DRAW = np.random.default_rng(50)
 _BYTE = _DRAW.integers(0, 2 ** 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -57,8 +69,10 @@ class Pieces:
     content: np.ndarray  # hash of all bytes
 
 
-def find_pieces(pack: Pack, usable: np.ndarray) -> Pieces:
-    """Cut all passages of the usable documents into pieces."""
+def find_pieces(pack: Pack, usable: np.ndarray, crowded: np.ndarray) -> Pieces:
+    """Cut all passages of the usable documents into pieces, those of the
+    ``crowded`` anchors (in ascending order) into single passages.
+    """
     found = [[], [], [], [], []]
     for first, data, bounds in pack.parts():
         size = len(data)
@@ -89,12 +103,40 @@ def find_pieces(pack: Pack, usable: np.ndarray) -> Pieces:
         content = mix_bits((total[start + count + LENGTH - 1] - total[start]) * down[start] + count.astype(np.uint64))
         # Minima are small numbers; mixed again, they spread over all ranges of keys.
         anchor = mix_bits(least[start])
+        if len(crowded):
+            single = crowded[np.minimum(np.searchsorted(crowded, anchor), len(crowded) - 1)] == anchor
+            n = count[single]
+            at = np.repeat(start[single] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            alone = mix_bits((total[at + LENGTH] - total[at]) * down[at] + np.uint64(1))
+            own = mix_bits(alone ^ np.repeat(anchor[single], n))
+            start, count = np.append(start[~single], at), np.append(count[~single], np.ones(len(at), np.int64))
+            content, anchor = np.append(content[~single], alone), np.append(anchor[~single], own)
         for column, values in zip(found, (start + pack.bounds[first], count, owner[start] + first, anchor, content)):
             column.append(values)
     kinds = (np.int64, np.int64, np.int64, np.uint64, np.uint64)
     return Pieces(*(np.concatenate([np.empty(0, k), *c]).astype(k) for k, c in zip(kinds, found)))
 
 
+def crowded_anchors(packs: DataFrame) -> np.ndarray:
+    """Anchors with very many different pieces, in ascending order.
+
+    Which ones are found decides only how their pieces are compared.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                pack = unpack(batch, row)
+                pieces = find_pieces(pack, _ids(pack)[1], np.empty(0, np.uint64))
+                counted = pieces.content % np.uint64(COUNTED) == 0
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x[counted].view(np.int64)) for x in (pieces.anchor, pieces.content)],
+                    ["anchor", "content"])
+
+    found = (packs.mapInArrow(count, "anchor long, content long").distinct().groupBy("anchor").count()
+             .where(F.col("count") >= CROWD).orderBy(F.desc("count")).limit(MOST_CROWDED).collect())
+    return np.sort(np.array([r.anchor for r in found], np.int64).view(np.uint64))
+
+
 def _earliest(pieces: Pieces, ids: np.ndarray, coarse: np.uint64) -> tuple[np.ndarray, np.ndarray]:
     """Order of the pieces by anchor, content and document id, and which of
     them come first among equals.
@@ -260,7 +302,7 @@ def _ids(pack: Pack) -> tuple[np.ndarray, np.ndarray]:
             np.array([i is not None for i in pack.ids], bool))
 
 
-def repeats(packs: DataFrame, coarse: int) -> DataFrame:
+def repeats(packs: DataFrame, coarse: int, crowded: np.ndarray) -> DataFrame:
     """``packs`` with what is known of each of its earliest pieces (``known``)
     and the marks of those that were compared as text (``marks``).
     """
@@ -269,7 +311,7 @@ def repeats(packs: DataFrame, coarse: int) -> DataFrame:
     def file_pieces(batch: pa.RecordBatch, row: int) -> tuple:
         pack = unpack(batch, row)
         ids, usable = _ids(pack)
-        pieces = find_pieces(pack, usable)
+        pieces = find_pieces(pack, usable, crowded)
         order, new = _earliest(pieces, ids, coarse)
         first = order[new]
         return (pieces.anchor[first] & ~coarse,
@@ -278,7 +320,7 @@ def repeats(packs: DataFrame, coarse: int) -> DataFrame:
     def send_text(batch: pa.RecordBatch, row: int) -> tuple:
         pack = unpack(batch, row)
         ids, usable = _ids(pack)
-        pieces = find_pieces(pack, usable)
+        pieces = find_pieces(pack, usable, crowded)
         order, new = _earliest(pieces, ids, coarse)
         sent = order[new][answers_of(batch, row, "known") == 2]
         length = pieces.passages[sent] + LENGTH - 1
@@ -291,11 +333,11 @@ def repeats(packs: DataFrame, coarse: int) -> DataFrame:
                lambda anchor, numbers, pieces: mark_repeats(anchor, numbers[0], *pieces), "marks")
 
 
-def _removed(batch: pa.RecordBatch, row: int, coarse: np.uint64) -> tuple[Pack, np.ndarray]:
+def _removed(batch: pa.RecordBatch, row: int, coarse: np.uint64, crowded: np.ndarray) -> tuple[Pack, np.ndarray]:
     """A pack and which of its bytes are repeats."""
     pack = unpack(batch, row)
     ids, usable = _ids(pack)
-    pieces = find_pieces(pack, usable)
+    pieces = find_pieces(pack, usable, crowded)
     order, new = _earliest(pieces, ids, coarse)
     known = answers_of(batch, row, "known")
     marks = np.zeros(len(known), np.int64)
@@ -332,12 +374,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Anchors are filed by so many leading bits that few fall together by chance.
     bits = min(64, math.ceil(math.log2(ranges_for(packs) * RANGE_BYTES)) + 12)
     coarse = (1 << (64 - bits)) - 1
+    crowded = crowded_anchors(packs)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                pack, gone = _removed(batch, row, np.uint64(coarse))
+                pack, gone = _removed(batch, row, np.uint64(coarse), crowded)
                 before = np.concatenate(([False], gone[:-1]))
                 before[pack.bounds[:-1][np.diff(pack.bounds) > 0]] = False
                 removed, spans = (np.diff(np.searchsorted(np.flatnonzero(x), pack.bounds))
@@ -348,5 +391,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                      pa.array(np.diff(pack.bounds)), pa.array(removed), pa.array(spans)],
                     ["doc_id", "text", "n_bytes", "n_removed", "n_spans"])
 
-    return repeats(packs, coarse).mapInArrow(
+    return repeats(packs, coarse, crowded).mapInArrow(
         cut, f"doc_id {kind}, text binary, n_bytes long, n_removed long, n_spans long")

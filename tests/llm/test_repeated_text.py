@@ -53,6 +53,26 @@ def test_removed_bytes(spark, pack_bytes, slice_bytes, monkeypatch):
     assert sum(r[3] for r in got) > 5000
 
 
+def test_common_line_amid_other_text(spark, monkeypatch):
+    """However many documents have a line, few pieces of an anchor are compared as text."""
+    compare = repeated_text.mark_repeats
+
+    def few(anchor, ids, text, lengths):
+        most = np.unique(anchor, return_counts=True)[1].max(initial=0)
+        if most > 6000:
+            raise ValueError(f"{most} pieces with one anchor")
+        return compare(anchor, ids, text, lengths)
+
+    monkeypatch.setattr(repeated_text, "mark_repeats", few)
+    draw = random.Random(4)
+    fresh = lambda n: "".join(draw.choices("abcdefghijklmnop", k=n))
+    line = fresh(70)
+    docs = [(i, fresh(40) + line[draw.randint(0, 3):] + fresh(40)) for i in draw.sample(range(20_000), 12_000)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    got = [(r.doc_id, bytes(r.text), r.n_bytes, r.n_removed, r.n_spans) for r in repeated_text.remove_repeats(frame).collect()]
+    assert sorted(got) == sorted(expected(docs))
+
+
 def test_matching_statistics():
     draw = np.random.default_rng(3)
     text = np.append(draw.integers(1, 4, 400), 0)
