@@ -4,7 +4,8 @@ Every paragraph earns points for its length and its commas and passes them to
 its ancestors, fewer with each step up.  Points count less the more of an
 element's text stands in links.  The best element is the article's container;
 siblings that score well or continue its text are kept too.  Elements that are
-page furniture by their tag, role or class name never count.
+page furniture by their tag, role or class name do not count, unless a form or
+a class name marks what holds the article itself.
 """
 
 from __future__ import annotations
@@ -21,14 +22,24 @@ from pyspark.sql.types import StructType
 from roundlens.llm import arrow_text
 
 #: Elements whose content is never part of an article.
-FURNITURE = set("""aside button canvas datalist dialog embed footer form head iframe input label menu nav
+FURNITURE = set("""aside button canvas datalist dialog embed footer head iframe input label menu nav
     noscript object optgroup option script select style svg template textarea title""".split())
-#: Words in class names, ids and roles that mark such elements.
+#: Class names, ids and roles that mark such elements.
 FURNITURE_NAMES = set("""ad ads adbox advert advertisement adverts alert author-box banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies disqus footer gdpr hidden login masthead
     menu modal nav navbar navigation newsletter notice notices overlay pagination paywall popup promo promoted
     promotion recommended related replies reply respond search share sharing sidebar signup skip social sponsor
     sponsored subscribe tags toolbar widget""".split())
+#: Words that may stand beside them in a name, as in site-footer; others, as
+#: in has-sidebar or no-comments, make it a name of something else.
+NAME_PARTS = set("""area article articles bar block body bottom box button buttons col column container content
+    desktop entry form global group header heading icons inner item items left link links list main mobile module
+    outer page panel policy post posts primary right row secondary section site slot stories text title top unit
+    wrap wrapper x""".split())
+#: Names of readers' comments, which may well be longer than the article.
+COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "reply", "respond"}
+#: Elements that hold the article by their meaning.
+ARTICLES = {"article", "main"}
 #: Elements that stay within a line of text.
 INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby
     s samp small span strike strong sub sup time tt u var wbr""".split())
@@ -41,11 +52,27 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 NAME = re.compile(r"[a-z]+")
 
 
+def furniture_words(names: str) -> set[str]:
+    """The words that make any of the names one of page furniture."""
+    found = set()
+    for name in names.lower().split():
+        words = {name} if name in FURNITURE_NAMES else set(NAME.findall(name))
+        if words <= FURNITURE_NAMES | NAME_PARTS:
+            found |= words & FURNITURE_NAMES
+    return found
+
+
 class Element:
-    __slots__ = ("tag", "parent", "furniture", "points", "length", "linked", "blocks")
+    __slots__ = ("tag", "parent", "furniture", "mark", "article", "comments", "points", "length", "linked", "blocks")
 
-    def __init__(self, tag: str, parent: Element | None, furniture: bool):
+    def __init__(self, tag: str, parent: Element | None, furniture: bool, marked: bool = False,
+                 comments: bool = False):
         self.tag, self.parent, self.furniture = tag, parent, furniture
+        # The nearest elements, from this one up, that are marked as furniture
+        # by name or as a form, and that are an article.
+        self.mark: Element | None = self if marked else parent and parent.mark
+        self.article: Element | None = self if tag in ARTICLES else parent and parent.article
+        self.comments = comments
         self.points, self.length, self.linked = 0.0, 0, 0
         self.blocks = 0  # blocks with text inside
 
@@ -61,11 +88,12 @@ class PageReader(HTMLParser):
         self.root = self.here = Element("html", None, False)
         self.elements = [self.root]
         self.blocks: list[tuple[Element, str]] = []
+        self.found: list[tuple[Element, str, int, float]] = []  # also linked length and points
         self.pieces: list[str] = []
         self.linked, self.link_depth = 0, 0
 
     def end_block(self) -> None:
-        """Close the current block and pass its points up the tree."""
+        """Close the current block."""
         text = " ".join("".join(self.pieces).split())
         self.pieces = []
         linked, self.linked = min(self.linked, len(text)), 0
@@ -74,11 +102,58 @@ class PageReader(HTMLParser):
         owner = self.here
         while owner.tag in INLINE and owner.parent:
             owner = owner.parent
-        self.blocks.append((owner, text))
-        points, share = 1 + text.count(",") + min(len(text) / 100, 3), 1.0
+        points = 1 + text.count(",") + min(len(text) / 100, 3)
         if owner.tag in HEADINGS or owner.tag == "li":
             points = 0
-        step, element = 0, owner
+        self.found.append((owner, text, linked, points))
+
+    def settle(self) -> None:
+        """Drop the blocks of marked elements; the others earn their points."""
+        lifted = self.lifted_marks() if any(block[0].mark for block in self.found) else set()
+        dropped = set()
+        for element in self.elements:  # outer ones first
+            if element.mark is element and (element not in lifted or element.parent.mark in dropped):
+                dropped.add(element)
+            element.furniture |= element.mark in dropped
+        for owner, text, linked, points in self.found:
+            if not owner.furniture:
+                self.count_block(owner, text, linked, points)
+
+    def lifted_marks(self) -> set[Element]:
+        """Marked elements that hold the article, from the outermost on."""
+        lifted, around = set(), {None: []}
+        for element in self.elements:
+            if element.mark is element:
+                around[element] = [*around[element.parent.mark], element]
+        depth = [0] * len(self.found)  # how many of the marks around each block are lifted
+        while True:
+            rest, article, title = 0.0, False, False  # what stands outside of marked elements
+            held, articles, titles = {}, set(), set()  # the same of each outermost marked element
+            for i, (owner, _, _, points) in enumerate(self.found):
+                outer = around[owner.mark]
+                if depth[i] < len(outer) and outer[depth[i]] in lifted:
+                    depth[i] += 1
+                if depth[i] == len(outer):
+                    rest += points
+                    article |= bool(owner.article and points)
+                    title |= owner.tag == "h1"
+                    continue
+                mark = outer[depth[i]]
+                held[mark] = held.get(mark, 0.0) + points
+                if points and owner.article and len(around[owner.article.mark]) > depth[i]:
+                    articles.add(mark)
+                if owner.tag == "h1":
+                    titles.add(mark)
+            more = {mark for mark, points in held.items() if mark in articles and not article or points > rest * (
+                1 if mark in titles and not title else 4) and not (mark.comments and rest)}
+            if not more:
+                return lifted
+            lifted.add(max(more, key=lambda mark: (mark in articles, held[mark])))
+
+    def count_block(self, owner: Element, text: str, linked: int, points: float) -> None:
+        """Keep a block and pass its points up the tree."""
+        self.blocks.append((owner, text))
+        step, element, share = 0, owner, 1.0
         while element:
             element.length += len(text)
             element.linked += linked
@@ -103,11 +178,12 @@ class PageReader(HTMLParser):
             self.link_depth += 1
         furniture = self.here.furniture or tag in FURNITURE or (
             tag == "header" and not self.inside("article"))
+        words = set()
         if not furniture and attrs and tag not in ("html", "body", "article", "main"):
-            names = " ".join(value for key, value in attrs if value and key in ("class", "id", "role"))
-            furniture = bool(names) and not FURNITURE_NAMES.isdisjoint(NAME.findall(names.lower()))
+            words = furniture_words(" ".join(value for key, value in attrs if value and key in ("class", "id", "role")))
+            furniture = bool(words) and tag in INLINE
             furniture |= any(key == "hidden" or key == "aria-hidden" and value == "true" for key, value in attrs)
-        self.here = Element(tag, self.here, furniture)
+        self.here = Element(tag, self.here, furniture, tag == "form" or bool(words), not words.isdisjoint(COMMENT_NAMES))
         if tag not in INLINE:
             self.elements.append(self.here)
 
@@ -161,6 +237,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
+    page.settle()
     if not page.blocks:
         return ""
     best = max(page.elements, key=Element.score)

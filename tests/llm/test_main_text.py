@@ -29,6 +29,21 @@ def test_article_without_its_surroundings(box):
         assert main_text.main_text(page).split("\n") == ARTICLE
 
 
+@pytest.mark.parametrize("box", [
+    "<div class='layout has-sidebar'><article>{}</article></div>", "<div id='no-comments'>{}</div>", "<form id=all>{}</form>",
+    "<div class='widget'><article>{}</article></div>", "<form><div class='sidebar'><div>{}</div></div></form>",
+    "<div class='modal'><main>{}</main></div>"])
+def test_marked_wrapper_of_the_article(box):
+    inner = INNER.format(a=NOISE[2], b=NOISE[7])
+    page = f"<body>{NOISE[0]}{box.format(inner + NOISE[8])}{NOISE[4]}{NOISE[9]}</body>"
+    assert main_text.main_text(page).split("\n") == ARTICLE
+
+
+def test_comments_longer_than_the_article():
+    comments = "<div class='comment-list'>" + "<p>Nice, really, nice, post, thanks!</p>" * 30 + "</div>"
+    assert main_text.main_text(f"<div>{INNER.format(a='', b='')}</div>{comments}").split("\n") == ARTICLE
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain &lt;text&gt;", "plain <text>"), ("<p>a", "a"), ("<p>x<script>y", "x"), ("<nav>menu</nav>", ""),
     ("<ul><li>one<li>two</ul>", "one\ntwo"), ("<p>a</b></i></div>b", "ab"), ("<<<", "<<<")])
