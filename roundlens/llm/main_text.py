@@ -2,8 +2,10 @@
 
 Every paragraph earns points for its length and its commas and passes them to
 its ancestors, fewer with each step up.  Points count less the more of an
-element's text stands in links.  The best element is the article's container;
-siblings that score well or continue its text are kept too.  Elements that are
+element's text stands in links.  The best element is part of the article.  What
+holds all of it is the article or main element around, or else the first element
+further up that adds more links than plain text; parts of it that consist of
+links are left out.  Siblings that score well or continue its text are kept too.  Elements that are
 page furniture by their tag, role or class name do not count, unless a form or
 a class name marks what holds the article itself.
 """
@@ -231,6 +233,30 @@ class PageReader(HTMLParser):
                 self.linked += len(data)
 
 
+def container(page: PageReader, best: Element) -> tuple[Element, set[Element]]:
+    """What holds the whole article of which ``best`` is a part, and the parts
+    of it that consist of links.
+    """
+    if best.article:
+        found = best.article
+        while found.parent and found.parent.article and (found.tag, found.parent.article.tag) != ("article", "main"):
+            found = found.parent.article
+        return found, set()
+    inside = {}
+    for element in page.elements:
+        if element.length and element.parent:
+            inside.setdefault(element.parent, []).append(element)
+    left_out = set()
+    while best.parent:
+        others = [element for element in inside.get(best.parent, []) if element is not best]
+        links = {element for element in others if element.linked > element.length / 2}
+        left_out |= {e for e in links if e.tag not in HEADINGS | {"p", "pre", "blockquote"}}
+        best = best.parent
+        if sum(e.length for e in links) > sum(e.length for e in others) / 2:
+            break
+    return best, left_out
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one per line; empty if the page has none."""
     page = PageReader()
@@ -243,10 +269,11 @@ def main_text(html: str | None) -> str:
     best = max(page.elements, key=Element.score)
     if best.score() <= 0:
         best = page.root
+    best, left_out = container(page, best)
     least = max(1.0, best.score() / 5)
     kept = {best}
     for element in page.elements:
-        if element.parent is best.parent and element.parent and not element.furniture:
+        if element.parent is best.parent and element.parent and best.tag != "main" and not element.furniture:
             dense = element.linked > element.length / 4
             if element.score() >= least or not dense and element.tag in HEADINGS | {"p", "pre", "blockquote"}:
                 kept.add(element)
@@ -254,7 +281,7 @@ def main_text(html: str | None) -> str:
 
     def wanted(element: Element | None) -> bool:
         while element and element not in kept:
-            if element in menus:
+            if element in menus or element in left_out:
                 return False
             element = element.parent
         return element is not None

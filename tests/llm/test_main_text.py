@@ -39,6 +39,17 @@ def test_marked_wrapper_of_the_article(box):
     assert main_text.main_text(page).split("\n") == ARTICLE
 
 
+@pytest.mark.parametrize("box", [
+    "<article>{}</article>", "<main>{}</main>", "<div>{}</div>", "{}", "<main><article>{}</article><ul><li><a href=/>More</a></ul></main>"])
+def test_sections_of_unequal_length(box):
+    long = "<section><h2>Long</h2><div>" + "<p>Many words, of the first part.</p>" * 10 + "</div></section>"
+    short = "<section><h2>Short</h2><div><p>Few words.</p></div></section>"
+    points = "<ul><li>one point<li>another <a href='/p'>point</a><li>the last</ul>"
+    page = f"<body>{NOISE[0]}{box.format(long + short + points)}{NOISE[10]}{NOISE[2]}{NOISE[9]}</body>"
+    assert main_text.main_text(page).replace("\nMore", "").split("\n") == [
+        "Long", *["Many words, of the first part."] * 10, "Short", "Few words.", "one point", "another point", "the last"]
+
+
 def test_comments_longer_than_the_article():
     comments = "<div class='comment-list'>" + "<p>Nice, really, nice, post, thanks!</p>" * 30 + "</div>"
     assert main_text.main_text(f"<div>{INNER.format(a='', b='')}</div>{comments}").split("\n") == ARTICLE
