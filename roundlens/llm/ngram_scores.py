@@ -67,7 +67,7 @@ def _totals(keys: np.ndarray, numbers: list[np.ndarray], _) -> np.ndarray:
     return total
 
 
-def score_documents(docs: DataFrame, order: int = 2, discount: float = DISCOUNT, seen: int = SEEN) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3, discount: float = DISCOUNT, seen: int = SEEN) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_score`` (the sum of the words' natural
     log scores) and ``mean_log_score`` of every document.
 

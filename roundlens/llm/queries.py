@@ -89,7 +89,7 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score of every document under a bigram model of all documents."""
+    """Score of every document under a trigram model of all documents."""
     return ngram_scores.score_documents(read_table(spark, data_dir, "documents"))
 
 
