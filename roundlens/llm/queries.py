@@ -59,7 +59,8 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents and read them back, as checksums."""
     path = fresh_dir(spark, "token-files")
     token_files.write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_definition())
-    digests = token_files.ids_crc32(token_files.read_tokens(spark, path))
+    tokens = token_files.read_tokens(spark, path).select("doc_id", "shard", "row", "n_tokens", "ids")
+    digests = token_files.ids_crc32(tokens)
     return token_files.add_starts(digests, path).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 

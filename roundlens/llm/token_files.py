@@ -189,10 +189,28 @@ def _tokenised(batches: Iterator[pa.RecordBatch], definition: str, end_id: int)
                                          names + list(columns))
 
 
+def other_names(columns: list[str]) -> dict[str, str]:
+    """The names under which the other columns of documents are written."""
+    taken = {"doc_id", "shard", "row", "n_tokens", "ids"}
+    others = [c for c in columns if c.lower() not in ("doc_id", "text")]
+    names = {c: c for c in others if c.lower() not in taken}
+    taken |= {c.lower() for c in names}
+    for column in others:
+        if column not in names:
+            name = f"doc_{column}"
+            while name.lower() in taken:
+                name = f"doc_{name}"
+            names[column] = name
+            taken.add(name.lower())
+    return {c: names[c] for c in others}
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> None:
     """Write the token ids of every document to new Parquet files in ``path``.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are left out.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are written beside
+    the ids, so that a reader can select by them.  One that is named like a
+    column written here, in any case, gets ``doc_`` in front of its name.
     ``tokenizer`` is the JSON definition of a byte-level BPE tokenizer, as
     text.  Each document ends with ``end_id``; null and empty texts hold
     nothing else.  Files and rows are in ascending ``doc_id`` order, null
@@ -200,14 +218,17 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
     ``doc_id``, ``shard`` (the file's place in the order), ``row`` (the
     document's place in the shard), ``n_tokens`` and ``ids``.
     """
-    ordered = (docs.select("doc_id", "text", F.xxhash64("text").alias("tie"))
+    others = other_names(docs.columns)
+    kept = [F.struct(*(F.col(f"`{c}`").alias(name) for c, name in others.items())).alias("kept")] if others else []
+    ordered = (docs.select("doc_id", "text", F.xxhash64("text").alias("tie"), *kept)
                .repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
                .select("doc_id", "text", F.spark_partition_id().alias("shard"),
-                       F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("row")))
-    schema = StructType.fromDDL("doc_id long, shard int, row long, ids array<int>, n_tokens long")
-    schema["doc_id"].dataType = docs.schema["doc_id"].dataType
+                       F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("row"),
+                       *(["kept"] if others else [])))
+    schema = StructType([*(f for f in ordered.schema if f.name != "text"),
+                         *StructType.fromDDL("ids array<int>, n_tokens long")])
     (ordered.mapInArrow(lambda batches: _tokenised(batches, tokenizer, end_id), schema)
-     .select("doc_id", "shard", "row", "n_tokens", "ids")
+     .select("doc_id", "shard", "row", "n_tokens", "ids", *(["kept.*"] if others else []))
      .write.options(**WRITER).parquet(path))
 
 

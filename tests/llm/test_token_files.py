@@ -41,6 +41,16 @@ def test_round_trip(spark, tmp_path, tokenizer):
     assert [r.ids for r in token_files.read_tokens(spark, path, F.col("doc_id") == 7).collect()] == [by_id[7]]
 
 
+def test_other_columns_are_written(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "one", "web", "en", "a", 5, "b"), (2, "two", "books", None, "c", 6, "d")],
+                                 "doc_id long, text string, source string, lang string, IDS string, row int, doc_row string")
+    path = str(tmp_path / "tokens")
+    token_files.write_tokens(docs, path, queries.tokenizer_definition())
+    row, = token_files.read_tokens(spark, path, F.col("source") == "books").collect()
+    assert (row.doc_id, row.lang, row.doc_IDS, row.doc_doc_row, row.doc_row) == (2, None, "c", 6, "d")
+    assert row.n_tokens == len(row.ids) and row.row < 2 and "text" not in row
+
+
 def test_words_one_by_one_match_whole_texts(spark, mid_dir, tokenizer):
     texts = [r.text for r in spark.read.parquet(f"{mid_dir}/documents.parquet").select("text").collect()]
     odd = [a + x + b + y for x in ("\u3000", "\u2003", "\xa0", "\x85", "\u00e9", "\n", "") for y in ("", " ", "\u2029")
