@@ -106,6 +106,18 @@ def split_words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Wor
     return Words(start, end, first, hash_pieces(data[belongs], end - start))
 
 
+def join_words(data: np.ndarray, words: Words, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All words with one space after each, and where each begins (one more at
+    the end).
+    """
+    begins = np.concatenate(([0], np.cumsum(words.end - words.start + 1)))
+    text = np.full(begins[-1], ord(" "), np.uint8)
+    letters = np.ones(len(text), bool)
+    letters[begins[1:] - 1] = False
+    text[letters] = data[inside[data]]
+    return text, begins
+
+
 def hash_pieces(data: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Hashes of the pieces that ``data`` consists of, given their lengths."""
     offset = np.cumsum(length) - length

@@ -12,8 +12,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roundlens.llm import (decontamination, main_text, mixing, near_documents, near_vectors,
-                           ngram_scores, quality, repeated_text, token_files, url_filter)
+from roundlens.llm import (decontamination, licenses, main_text, mixing, near_documents, near_vectors,
+                           ngram_scores, periodic_runs, phrases, quality, repeated_text, token_files,
+                           url_filter)
 from roundlens.session import fresh_dir
 from roundlens.sources.tables import read_table
 
@@ -98,3 +99,33 @@ def remaining_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of earlier ones."""
     left = repeated_text.remove_repeats(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License names and notices in every document."""
+    found = licenses.find_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    joined = lambda labels: F.array_join(labels, ",")
+    return found.select(
+        "doc.doc_id", "found.n_words", F.size("found.names").cast("long").alias("n_base"),
+        F.array_min("found.names.start").alias("first_word"), F.array_max("found.names.start").alias("last_word"),
+        joined(F.array_sort(F.array_distinct("found.names.label"))).alias("base_labels"),
+        joined(licenses.labels()).alias("labels"), licenses.score().alias("score"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: how many, the strongest one, and
+    checksums of them all and of the text without repeats.
+    """
+    found = periodic_runs.find_runs(docs.select("doc_id", "text")).withColumn("best", periodic_runs.strongest())
+    line = lambda run: F.concat(F.concat_ws(",", *(run[c].cast("string") for c in ("start", "length", "period"))),
+                                F.lit("\n"))
+    return found.select(
+        "doc.doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(F.expr("1000 * best.length div best.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words per language."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
