@@ -13,6 +13,7 @@ a class name marks what holds the article itself.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -40,6 +41,9 @@ NAME_PARTS = set("""area article articles bar block body bottom box button butto
     wrap wrapper x""".split())
 #: Names of readers' comments, which may well be longer than the article.
 COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "reply", "respond"}
+#: Ids that mark an element inside an article, too.  Other single words, such
+#: as search, are anchors there: manuals give them to sections.
+SURE_IDS = COMMENT_NAMES | set("ad ads adbox advert advertisement adverts sponsor sponsored".split())
 #: Elements that hold the article by their meaning.
 ARTICLES = {"article", "main"}
 #: Elements that stay within a line of text.
@@ -51,6 +55,7 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
           "th": {"td", "th"}}
 SCOPES = {"ul", "ol", "dl", "table", "menu"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+PARAGRAPHS = {"p", "pre", "blockquote"}
 NAME = re.compile(r"[a-z]+")
 
 
@@ -65,7 +70,8 @@ def furniture_words(names: str) -> set[str]:
 
 
 class Element:
-    __slots__ = ("tag", "parent", "furniture", "mark", "article", "comments", "points", "length", "linked", "blocks")
+    __slots__ = ("tag", "parent", "furniture", "mark", "article", "comments", "points", "length", "linked", "blocks",
+                 "scorer", "own", "near", "far", "after")
 
     def __init__(self, tag: str, parent: Element | None, furniture: bool, marked: bool = False,
                  comments: bool = False):
@@ -77,6 +83,10 @@ class Element:
         self.comments = comments
         self.points, self.length, self.linked = 0.0, 0, 0
         self.blocks = 0  # blocks with text inside
+        # Paragraphs leave their points to what is around them.
+        self.scorer: Element = parent.scorer if parent and tag in PARAGRAPHS else self
+        self.own, self.near, self.far = 0.0, 0.0, 0.0  # points from here, one step and more steps down
+        self.after: Element | None = None  # the block element before this one
 
     def score(self) -> float:
         return self.points * (1 - self.linked / self.length) if self.length else 0.0
@@ -88,7 +98,10 @@ class PageReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.here = Element("html", None, False)
-        self.elements = [self.root]
+        self.every = [self.root]
+        self.elements = [self.root]  # without those inside a line
+        self.open = Counter(["html"])
+        self.latest: dict[Element, Element] = {}  # the last block element inside each element
         self.blocks: list[tuple[Element, str]] = []
         self.found: list[tuple[Element, str, int, float]] = []  # also linked length and points
         self.pieces: list[str] = []
@@ -119,7 +132,26 @@ class PageReader(HTMLParser):
             element.furniture |= element.mark in dropped
         for owner, text, linked, points in self.found:
             if not owner.furniture:
-                self.count_block(owner, text, linked, points)
+                self.blocks.append((owner, text))
+                owner.length += len(text)
+                owner.linked += linked
+                owner.blocks += 1
+                owner.scorer.own += points
+        self.pass_up()
+
+    def pass_up(self) -> None:
+        """Add lengths and points up from the leaves: points count in full, then
+        by half, then by a quarter, and by a fifth less with each further step.
+        """
+        for element in reversed(self.every):
+            element.points = element.own + element.near / 2 + element.far / 4
+            around = element.parent
+            if around:
+                around.length += element.length
+                around.linked += element.linked
+                around.blocks += element.blocks
+                around.near += element.own
+                around.far += element.near + 0.8 * element.far
 
     def lifted_marks(self) -> set[Element]:
         """Marked elements that hold the article, from the outermost on."""
@@ -152,20 +184,6 @@ class PageReader(HTMLParser):
                 return lifted
             lifted.add(max(more, key=lambda mark: (mark in articles, held[mark])))
 
-    def count_block(self, owner: Element, text: str, linked: int, points: float) -> None:
-        """Keep a block and pass its points up the tree."""
-        self.blocks.append((owner, text))
-        step, element, share = 0, owner, 1.0
-        while element:
-            element.length += len(text)
-            element.linked += linked
-            element.blocks += 1
-            if step or element.tag not in ("p", "pre", "blockquote"):
-                element.points += points * share
-                share = share / 2 if step < 2 else share * 0.8
-                step += 1
-            element = element.parent
-
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.pieces.append(" ")
@@ -179,23 +197,29 @@ class PageReader(HTMLParser):
         elif tag == "a":
             self.link_depth += 1
         furniture = self.here.furniture or tag in FURNITURE or (
-            tag == "header" and not self.inside("article"))
+            tag == "header" and not self.here.article)
         words = set()
         if not furniture and attrs and tag not in ("html", "body", "article", "main"):
-            words = furniture_words(" ".join(value for key, value in attrs if value and key in ("class", "id", "role")))
+            words = furniture_words(" ".join(
+                value for key, value in attrs if value and (key in ("class", "role") or key == "id" and (
+                    not self.here.article or not value.isalpha() or value.lower() in SURE_IDS))))
             furniture = bool(words) and tag in INLINE
             furniture |= any(key == "hidden" or key == "aria-hidden" and value == "true" for key, value in attrs)
         self.here = Element(tag, self.here, furniture, tag == "form" or bool(words), not words.isdisjoint(COMMENT_NAMES))
+        self.open[tag] += 1
+        self.every.append(self.here)
         if tag not in INLINE:
             self.elements.append(self.here)
+            self.here.after = self.latest.get(self.here.parent)
+            self.latest[self.here.parent] = self.here
 
     handle_startendtag = handle_starttag
 
-    def inside(self, tag: str) -> bool:
-        element = self.here
-        while element and element.tag != tag:
-            element = element.parent
-        return element is not None
+    def leave(self, element: Element) -> None:
+        """Close an open element with all that is open inside."""
+        while self.here is not element.parent:
+            self.open[self.here.tag] -= 1
+            self.here = self.here.parent
 
     def close_implied(self, tag: str) -> None:
         """A new block ends an open paragraph; a list item the one before."""
@@ -203,7 +227,7 @@ class PageReader(HTMLParser):
         element = self.here
         while element.parent and element.tag not in SCOPES:
             if element.tag in closed:
-                self.here = element.parent
+                self.leave(element)
                 if element.tag == "p":
                     break
             elif element.tag not in INLINE and element.tag not in ("td", "th"):
@@ -215,7 +239,7 @@ class PageReader(HTMLParser):
             return
         if tag == "a":
             self.link_depth = max(0, self.link_depth - 1)
-        element = self.here
+        element = self.here if self.open[tag] else None
         while element and element.tag != tag:
             if tag in INLINE and element.tag not in INLINE:
                 return
@@ -224,7 +248,7 @@ class PageReader(HTMLParser):
             return
         if tag not in INLINE:
             self.end_block()
-        self.here = element.parent
+        self.leave(element)
 
     def handle_data(self, data):
         if not self.here.furniture:
@@ -250,13 +274,23 @@ def container(page: PageReader, best: Element) -> tuple[Element, set[Element]]:
     while best.parent:
         others = [element for element in inside.get(best.parent, []) if element is not best]
         links = {element for element in others if element.linked > element.length / 2}
-        left_out |= {e for e in links if e.tag not in HEADINGS | {"p", "pre", "blockquote"}}
+        left_out |= {e for e in links if e.tag not in HEADINGS | PARAGRAPHS}
         best = best.parent
         if sum(e.length for e in links) > sum(e.length for e in others) / 2:
             break
     return best, left_out
 
 
+def is_menu(element: Element) -> bool:
+    """Whether a list consists of links and is no list of an article, such as
+    its sources: one inside an article element, or under a heading.
+    """
+    if element.tag not in ("ul", "ol") or element.blocks < 3 or element.linked <= element.length / 2:
+        return False
+    titled = element.after and element.after.tag in HEADINGS and element.after.length
+    return not titled and not (element.article and element.article.tag == "article")
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one per line; empty if the page has none."""
     page = PageReader()
@@ -275,18 +309,13 @@ def main_text(html: str | None) -> str:
     for element in page.elements:
         if element.parent is best.parent and element.parent and best.tag != "main" and not element.furniture:
             dense = element.linked > element.length / 4
-            if element.score() >= least or not dense and element.tag in HEADINGS | {"p", "pre", "blockquote"}:
+            if element.score() >= least or not dense and element.tag in HEADINGS | PARAGRAPHS:
                 kept.add(element)
-    menus = {e for e in page.elements if e.tag in ("ul", "ol") and e.blocks > 2 and e.linked > e.length / 2}
-
-    def wanted(element: Element | None) -> bool:
-        while element and element not in kept:
-            if element in menus or element in left_out:
-                return False
-            element = element.parent
-        return element is not None
-
-    return "\n".join(text for element, text in page.blocks if wanted(element))
+    dropped = left_out | {e for e in page.elements if is_menu(e)}
+    wanted = {None: False}
+    for element in page.every:  # outer ones first; the nearest decision holds
+        wanted[element] = element in kept or element not in dropped and wanted[element.parent]
+    return "\n".join(text for element, text in page.blocks if wanted[element])
 
 
 def add_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

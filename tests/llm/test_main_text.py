@@ -1,6 +1,7 @@
 """Main text of made-up pages whose articles are known."""
 
 import random
+import time
 
 import pytest
 
@@ -50,6 +51,27 @@ def test_sections_of_unequal_length(box):
         "Long", *["Many words, of the first part."] * 10, "Short", "Few words.", "one point", "another point", "the last"]
 
 
+@pytest.mark.parametrize("box", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+def test_lists_of_links_in_an_article(box):
+    sources = "<h2>Sources</h2><ul><li><a href=/1>One book</a><li><a href=/2>Two books</a><li><a href=/3>A site</a></ul>"
+    text = main_text.main_text(f"<body>{NOISE[10]}{box.format(INNER.format(a='', b='') + sources)}{NOISE[0]}{NOISE[10]}</body>")
+    assert text.split("\n") == [*ARTICLE, "Sources", "One book", "Two books", "A site"]
+
+
+@pytest.mark.parametrize("box", ["<article>{}</article>", "<main>{}</main>"])
+def test_sections_named_like_furniture(box):
+    manual = "<section id='search'><h2 id=menu>Search</h2><p>How to look, and where.</p></section>"
+    dropped = "<div id='comments'><p>Nice, really!</p></div><div id=ad><p>Buy, buy!</p></div><form id=search>Find</form>"
+    page = f"<body>{NOISE[0]}{box.format(INNER.format(a='', b='') + manual + dropped)}<div id=search><p>Find, here</div></body>"
+    assert main_text.main_text(page).split("\n") == [*ARTICLE, "Search", "How to look, and where."]
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_header_of_an_article_stays(tag):
+    page = f"<header><p>Our site, ours</header><{tag}><header><h1>A title</h1></header><p>Some text, here.</p></{tag}>"
+    assert main_text.main_text(page) == "A title\nSome text, here."
+
+
 def test_comments_longer_than_the_article():
     comments = "<div class='comment-list'>" + "<p>Nice, really, nice, post, thanks!</p>" * 30 + "</div>"
     assert main_text.main_text(f"<div>{INNER.format(a='', b='')}</div>{comments}").split("\n") == ARTICLE
@@ -63,7 +85,11 @@ def test_odd_pages(html, text):
 
 
 def test_long_and_deep_pages():
-    assert main_text.main_text("<div>" * 3000 + "deep") == "deep"
+    start = time.process_time()
+    assert main_text.main_text("<div>" * 50_000 + "deep") == "deep"
+    assert main_text.main_text("<div>a</i></p></b>" * 50_000).count("a") == 50_000
+    assert main_text.main_text("<div><b>a" * 20_000 + "</b></div>" * 20_000).count("a") == 20_000
+    assert time.process_time() - start < 20
     assert len(main_text.main_text("<article>" + "<p>word, " * 30_000)) == 30_000 * 6 - 1
 
 
