@@ -9,6 +9,7 @@ sides travel packed, a range of hashes to a row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roundlens.llm import arrow_text
-from roundlens.llm.packs import Pack, answers_of, ask, pack_documents, ranges_for, unpack
+from roundlens.llm.packs import RANGE_BYTES, Pack, answers_of, ask, pack_documents, ranges_for, unpack
 from roundlens.session import materialize
 
 DISCOUNT = 0.4
@@ -26,7 +27,18 @@ DISCOUNT = 0.4
 SEEN = 2
 
 
-def _ngrams(pack: Pack, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+#: An n-gram shares its hash with another one with a probability of less than
+#: one in two to this power; longer hashes would only take more room.
+SPARE_BITS = 20
+
+
+def _hash_mask(ranges: int) -> np.uint64:
+    """The leading bits of hashes that tell the n-grams of a corpus apart."""
+    bits = min(64, math.ceil(math.log2(ranges * RANGE_BYTES)) + SPARE_BITS)
+    return np.uint64((1 << 64) - (1 << (64 - bits)))
+
+
+def _ngrams(pack: Pack, order: int, mask: np.uint64) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Per document its first word number (and the number of all words), how
     many words of its document stand before each word, and for every length
     the hash of the n-gram that ends in each word (0 where it would reach out
@@ -47,12 +59,12 @@ def _ngrams(pack: Pack, order: int) -> tuple[np.ndarray, np.ndarray, list[np.nda
         # The n-gram one shorter that ended a word earlier, and this word.
         longer[1:] = arrow_text.mix_bits(found[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + word[1:])
         found.append(np.where(before >= n, longer, np.uint64(0)))
-    return first, before, found
+    return first, before, [grams & mask for grams in found]
 
 
-def _counted(batch: pa.RecordBatch, row: int, order: int) -> tuple:
+def _counted(batch: pa.RecordBatch, row: int, order: int, mask: np.uint64) -> tuple:
     """The distinct n-grams of a pack and their counts."""
-    grams = np.concatenate([g[g != 0] for g in _ngrams(unpack(batch, row), order)[2]])
+    grams = np.concatenate([g[g != 0] for g in _ngrams(unpack(batch, row), order, mask)[2]])
     keys, counts = np.unique(grams, return_counts=True)
     return keys, [counts], None
 
@@ -76,14 +88,16 @@ def score_documents(docs: DataFrame, order: int = 3, discount: float = DISCOUNT,
     documents.  Texts without words have a sum of 0 and no mean.
     """
     packs = pack_documents(docs)
-    counted = ask(packs, ranges_for(packs), lambda batch, row: _counted(batch, row, order), _totals)
+    ranges = ranges_for(packs)
+    mask = _hash_mask(ranges)
+    counted = ask(packs, ranges, lambda batch, row: _counted(batch, row, order, mask), _totals)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 pack = unpack(batch, row)
-                first, before, grams = _ngrams(pack, order)
+                first, before, grams = _ngrams(pack, order, mask)
                 every = np.concatenate(grams)
                 ascending = np.argsort(every)
                 distinct = np.cumsum(np.diff(every[ascending], prepend=np.uint64(0)) != 0)
