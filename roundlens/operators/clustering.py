@@ -66,6 +66,10 @@ def basket_features(vectors: DataFrame, vocab: list[str]) -> DataFrame:
     return cv.transform(vectors).select("match_id", "features")
 
 
+#: A centre that moves less than this stands still.
+SETTLED = 1e-9
+
+
 def multi_start_kmeans(features: DataFrame, id_col: str, k: int, n_init: int = 20,
                        seed: int = 42, max_iter: int = 300, parallel: int = 8):
     """Fit k-means from ``n_init`` seeds and keep the lowest-cost model.
@@ -73,7 +77,9 @@ def multi_start_kmeans(features: DataFrame, id_col: str, k: int, n_init: int = 2
     The input is written once to the shared folder and cached; up to
     ``parallel`` starts run at the same time as concurrent Spark jobs.  Ties
     in cost go to the earlier seed.  A start that has not converged after
-    ``max_iter`` iterations is fitted again with twice as many.  With fewer
+    ``max_iter`` iterations is fitted again with twice as many, until that no
+    longer lowers its cost: sums of fractions vary in their last digits with
+    the order of rows, so centres may never quite stand still.  With fewer
     rows than ``k`` there are as many clusters as rows.  Returns ``(assignment, model)``;
     ``assignment`` has ``id_col`` and ``cluster``, with clusters renumbered
     by their smallest member so that labels do not depend on the start.
@@ -88,13 +94,15 @@ def multi_start_kmeans(features: DataFrame, id_col: str, k: int, n_init: int = 2
         k_eff = max(1, min(k, n))
 
         def fit(i: int):
-            limit = max_iter
+            limit, cost = max_iter, float("inf")
             while True:
-                km = KMeans(k=k_eff, seed=seed + i, maxIter=limit, tol=0.0,
+                km = KMeans(k=k_eff, seed=seed + i, maxIter=limit, tol=SETTLED,
                             featuresCol="features", predictionCol="_c")
                 model = km.fit(cached)
-                if model.summary.numIter < limit:
-                    return model.summary.trainingCost, i, model
+                settled = model.summary.trainingCost >= cost * (1 - SETTLED)
+                cost = model.summary.trainingCost
+                if model.summary.numIter < limit or settled:
+                    return cost, i, model
                 log.warning("k-means start %d needs more than %d iterations", i, limit)
                 limit *= 2
 

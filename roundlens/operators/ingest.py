@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from roundlens.functions.stats import count_text_reason, fold_name, utc_date, valid_count
 from roundlens.operators.scopes import item_presence, round_map, round_outcomes
 from roundlens.schemas import ITEM_KEY, ROUND_KEY
-from roundlens.session import materialize
+from roundlens.session import broadcast_if_small, materialize
 
 
 def _match_id(match_id: Column | str) -> Column:
@@ -122,21 +122,32 @@ def dedup_batch_round_items(flat_items: DataFrame) -> DataFrame:
         "source_file", "match_id", "round_index", "item_name", "item_count")
 
 
+def near_matches(rows: DataFrame, ranges: int = 32) -> Column:
+    """A condition that holds for the match ids in ``rows`` and few others.
+
+    It lists at most so many ranges of ids that cover them.  Parquet scans skip
+    what lies between, since loads write rows sorted by match id.
+    """
+    parts = (rows.select("match_id").distinct().repartitionByRange(ranges, "match_id")
+             .groupBy(F.spark_partition_id()).agg(F.min("match_id"), F.max("match_id")).collect())
+    near = F.lit(False)
+    for _, least, greatest in parts:
+        near |= F.col("match_id").between(F.lit(least), F.lit(greatest))
+    return near
+
+
 def unseen(candidates: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """Candidates whose key has no row in ``stored`` (first write wins).
 
-    The candidates are computed once.  Only the part of the store between
-    their smallest and greatest match id is read: the condition reaches the
-    Parquet scan, which skips row groups by their statistics.  Scrapes are
-    numbered in order, and loads write rows sorted by match id, so a batch of
-    recent matches meets the recent part of the store.
+    The candidates are computed once.  Of the store only rows of their own
+    matches are compared: the scan skips what is far from them, and their ids,
+    sent to every task if they are few enough, drop the rest before any row of
+    the store is shuffled.
     """
     candidates = materialize(candidates)
-    least, greatest = candidates.agg(F.min("match_id"), F.max("match_id")).first()
-    if least is None:
-        return candidates
-    near = stored.select(*keys).where(F.col("match_id").between(F.lit(least), F.lit(greatest)))
-    return candidates.join(near, keys, "left_anti").select(*candidates.columns)
+    ids = materialize(candidates.select("match_id").distinct())
+    own = stored.select(*keys).where(near_matches(ids)).join(broadcast_if_small(ids), "match_id", "left_semi")
+    return candidates.join(own, keys, "left_anti").select(*candidates.columns)
 
 
 def in_store_order(rows: DataFrame) -> DataFrame:
@@ -177,27 +188,26 @@ def table_counts(rounds: DataFrame, items: DataFrame) -> DataFrame:
         items.agg(F.count("*")).scalar().alias("items_rows"))
 
 
-def round_key_violations(rounds: DataFrame) -> DataFrame:
-    """Round keys stored in more than one row, with the files and results involved.
+def _stored_again(stored: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Keys with several rows, and how many files and values these have.
 
-    The sets of a key's files and results are small (one entry per load
-    that wrote it) and are combined map-side, so copies never pile up in one
-    task.
+    Keys are only counted at first; files and values are gathered for those
+    few that repeat.
     """
-    per_key = (rounds.groupBy(*ROUND_KEY)
-               .agg(F.count("*").alias("n_rows"),
-                    F.size(F.collect_set("source_file")).cast("bigint").alias("n_files"),
-                    F.size(F.collect_set("result")).cast("bigint").alias("n_results")))
-    return per_key.where(F.col("n_rows") > 1)
+    repeated = materialize(stored.groupBy(*keys).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1))
+    return (stored.join(broadcast_if_small(repeated), keys).groupBy(*keys, "n_rows")
+            .agg(F.size(F.collect_set("source_file")).cast("bigint").alias("n_files"),
+                 F.size(F.collect_set(value)).cast("bigint").alias(name)))
+
+
+def round_key_violations(rounds: DataFrame) -> DataFrame:
+    """Round keys stored in more than one row, with the files and results involved."""
+    return _stored_again(rounds, ROUND_KEY, "result", "n_results")
 
 
 def round_item_key_violations(items: DataFrame) -> DataFrame:
     """Item keys stored in more than one row, with the files and counts involved."""
-    per_key = (items.groupBy(*ITEM_KEY)
-               .agg(F.count("*").alias("n_rows"),
-                    F.size(F.collect_set("source_file")).cast("bigint").alias("n_files"),
-                    F.size(F.collect_set("item_count")).cast("bigint").alias("n_counts")))
-    return per_key.where(F.col("n_rows") > 1)
+    return _stored_again(items, ITEM_KEY, "item_count", "n_counts")
 
 
 def invalid_match_files(files: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roundlens.functions.stats import is_win, ratio
+from roundlens.functions.stats import is_win, ratio, utc_date
 from roundlens.operators.scopes import final_rounds, item_presence, labelled_baskets
 from roundlens.session import broadcast_if_small, materialize
 
@@ -22,9 +22,13 @@ def item_pair_rounds(items: DataFrame, min_pair_count: int = 20) -> DataFrame:
     baskets = materialize(item_presence(items).groupBy("match_id", F.col("round_index").alias("round"))
                           .agg(F.array_sort(F.collect_list("item_name")).alias("items")))
     matches = baskets.groupBy("round").agg(F.count("*").alias("M"))
-    single = baskets.select("round", F.explode("items").alias("item")).groupBy("round", "item").agg(
-        F.count("*").alias("n"))
-    first = baskets.select("round", "items", F.posexplode("items").alias("at", "A"))
+    single = materialize(baskets.select("round", F.explode("items").alias("item")).groupBy("round", "item").agg(
+        F.count("*").alias("n")))
+    # An item too rare in a round has no frequent pair there.
+    common = single.where(F.col("n") >= min_pair_count).groupBy("round").agg(F.collect_set("item").alias("common"))
+    common = baskets.join(F.broadcast(common), "round").select(
+        "round", F.array_sort(F.array_intersect("items", "common")).alias("items"))
+    first = common.select("round", "items", F.posexplode("items").alias("at", "A"))
     pairs = (first.select("round", "A", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("B"))
              .groupBy("round", "A", "B").agg(F.count("*").alias("nAB")).where(F.col("nAB") >= min_pair_count))
     return (pairs.join(matches, "round")
@@ -60,7 +64,7 @@ def item_weekly_trend(rounds: DataFrame, items: DataFrame) -> DataFrame:
     Items that no basket of a week holds have a row of zeros there.
     ``share_change`` compares with the week before that has baskets.
     """
-    day = F.unix_date(F.to_date(F.to_utc_timestamp(F.col("first"), F.current_timezone())))
+    day = F.unix_date(utc_date(F.col("first")))
     # Day 0 was a Thursday.
     monday = F.date_from_unix_date(day - F.pmod(day + 3, F.lit(7)))
     week = rounds.groupBy("match_id").agg(F.min("scraped_at").alias("first")).select(

@@ -82,3 +82,18 @@ def test_json_reader_keeps_case_variants(spark):
     row = files.select("match_index", F.col("rounds")[0]["items"].alias("i")).collect()[0]
     assert row.match_index == 12
     assert sorted((e["name"], e["count"]) for e in row.i) == [("Oak Staff", "1"), ("oak staff", "2")]
+
+
+def test_a_small_batch_reads_little_of_the_store(spark):
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/rounds"
+    rounds = spark.range(200_000).select((F.col("id") / 10).cast("long").alias("match_id"),
+                                         (F.col("id") % 10).cast("int").alias("round_index"))
+    ops.in_store_order(rounds).write.parquet(store)
+    stored = spark.read.parquet(store)
+    batch = spark.createDataFrame([(m, r) for m in range(7, 20_000, 2_000) for r in (9, 10)], "match_id long, round_index int")
+    assert stored.where(ops.near_matches(batch)).count() == 100
+    new = ops.unseen(batch, stored, ["match_id", "round_index"])
+    assert sorted(map(tuple, new.collect())) == [(m, 10) for m in range(7, 20_000, 2_000)]
+    scan = new._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(" in scan
+    assert ops.unseen(batch.limit(0), stored, ["match_id", "round_index"]).count() == 0

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -62,3 +63,15 @@ def test_cohort_clustering_keeps_only_the_cohort(spark, small_dir):
     everyone = clustering.cluster_baskets(rounds, items, k=8, n_init=1,
                                           pattern="no such item anywhere").count()
     assert everyone == clustering.cluster_baskets(rounds, items, k=8, n_init=1).count()
+
+
+def test_fractions_in_any_order_settle(spark):
+    rng = np.random.default_rng(4)
+    points = np.round(rng.random((400, 3)) / 3, 5)
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, v array<double>")
+    features = table.repartition(7).select("id", array_to_vector("v").alias("features"))
+    assignment, _ = multi_start_kmeans(features, "id", 5, n_init=2, max_iter=2)
+    labels = np.array([c for _, c in sorted(map(tuple, assignment.collect()))])
+    centres = np.array([points[labels == c].mean(axis=0) for c in range(5)])
+    away = ((points[:, None] - centres) ** 2).sum(axis=2)
+    assert np.all(away[np.arange(400), labels] <= away.min(axis=1) + 1e-9)
