@@ -29,7 +29,7 @@ SEEN = 2
 
 #: An n-gram shares its hash with another one with a probability of less than
 #: one in two to this power; longer hashes would only take more room.
-SPARE_BITS = 20
+SPARE_BITS = 16
 
 
 def _hash_mask(ranges: int) -> np.uint64:
