@@ -111,9 +111,8 @@ def frequent_builds(rounds: DataFrame, items: DataFrame, min_share: float = 0.02
 def _with_wins(sets: DataFrame, baskets: DataFrame) -> DataFrame:
     """Count the won baskets that hold each set: its first item finds them."""
     won = baskets.where(is_win(F.col("final_result"))).select("match_id", F.col("items").alias("basket"))
-    listed = sets.groupBy(F.col("items")[0].alias("first")).agg(F.collect_list("items").alias("sets"))
-    found = (won.select("basket", F.explode("basket").alias("first")).join(broadcast_if_small(materialize(listed)), "first")
-             .select("basket", F.explode("sets").alias("items"))
+    by_first = broadcast_if_small(sets.select(F.col("items")[0].alias("first"), "items"))
+    found = (won.select("basket", F.explode("basket").alias("first")).join(by_first, "first")
              .where(F.size(F.array_except("items", "basket")) == 0)
              .groupBy("items").agg(F.count("*").alias("wins")))
     return (sets.join(found, "items", "left").withColumn("wins", F.coalesce("wins", F.lit(0)))
