@@ -86,6 +86,8 @@ def score_documents(docs: DataFrame, order: int = 3, discount: float = DISCOUNT,
     ``docs`` needs ``doc_id`` and ``text``.  Words stand between white space,
     A-Z as a-z; n-grams have up to ``order`` words and are counted over all
     documents.  Texts without words have a sum of 0 and no mean.
+    Documents that share an id are scored one by one.  Counts are kept by hash,
+    which fewer than one n-gram in 65,000 shares with another.
     """
     packs = pack_documents(docs)
     ranges = ranges_for(packs)
