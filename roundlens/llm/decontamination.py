@@ -28,55 +28,84 @@ FOUND = "n_words bigint, hits array<struct<start: int, end: int>>, items array<s
 
 
 class WindowSet:
-    """Normalised word windows, by length, with the items they come from."""
-
-    def __init__(self, items: list[tuple], size: int):
-        self.items: dict[int, dict[bytes, set]] = defaultdict(lambda: defaultdict(set))
-        for item_id, text in items:
-            data, bounds = arrow_text.utf8(pa.array([text], pa.string()))
-            low = arrow_text.LOWER[data]
-            words = arrow_text.split_words(low, bounds, arrow_text.ALPHANUMERIC)
-            length = min(size, len(words.start))
-            for at in range(len(words.start) - length + 1 if length else 0):
-                self.items[length][self.text(low, words, at, length)].add(item_id)
-        self.items = {n: dict(windows) for n, windows in self.items.items()}
-        self.hashes, self.filter = {}, {}
-        for length, windows in self.items.items():
-            data, bounds = arrow_text.utf8(pa.array([w.decode() for w in windows], pa.string()))
-            words = arrow_text.split_words(data, bounds, arrow_text.ALPHANUMERIC)
-            self.hashes[length] = np.sort(arrow_text.shingles(words, length)[0])
-            self.filter[length] = np.zeros(1 << 22, bool)
-            self.filter[length][self.hashes[length] >> np.uint64(42)] = True
+    """Normalised word windows, by length, with the items they come from.
 
-    @staticmethod
-    def text(data: np.ndarray, words: arrow_text.Words, at: int, length: int) -> bytes:
-        return b" ".join(data[words.start[i]:words.end[i]].tobytes() for i in range(at, at + length))
+    The benchmark's words are kept once, as text; a window is a hash, a place
+    in that text and a list of item numbers, all in arrays.  Together they take
+    some 4 times the size of usual prose, and 13 times that of one-letter words.
+    """
+
+    def __init__(self, items: pa.Table, size: int):
+        self.names = items["item_id"].combine_chunks()
+        self.filter = np.zeros(1 << 22, bool)
+        texts, done, held, row = [], 0, defaultdict(list), 0
+        for batch, part in arrow_text.slices(iter(items.to_batches()), "text"):
+            data, bounds = arrow_text.utf8(part)
+            data = arrow_text.LOWER[data]
+            words = arrow_text.split_words(data, bounds, arrow_text.ALPHANUMERIC)
+            text, begins = arrow_text.join_words(data, words, arrow_text.ALPHANUMERIC)
+            count = np.diff(words.first)
+            for length in np.unique(np.minimum(count[count > 0], size)):
+                hashes, document, at = _windows(words, int(length))
+                own = np.minimum(count, size)[document] == length
+                at = at[own]
+                held[int(length)].append((hashes[own], begins[at] + done, begins[at + length] - 1 + done,
+                                          document[own] + row))
+            texts.append(text)
+            done, row = done + len(text), row + batch.num_rows
+        self.data = np.concatenate(texts).tobytes() if texts else b""
+        self.windows = {length: self._distinct(*map(np.concatenate, zip(*parts))) for length, parts in held.items()}
+
+    def _distinct(self, hashes: np.ndarray, start: np.ndarray, end: np.ndarray, item: np.ndarray) -> tuple:
+        """Windows in the order of their hashes, neighbours with the same text
+        as one: hash, start and end of the text, and where its items begin in
+        the list of items that follows.
+        """
+        order = np.lexsort((item, hashes))
+        hashes, start, end, item = hashes[order], start[order], end[order], item[order]
+        new = np.ones(len(order), bool)
+        for i in np.flatnonzero(hashes[1:] == hashes[:-1]) + 1:
+            new[i] = self.data[start[i]:end[i]] != self.data[start[i - 1]:end[i - 1]]
+        kept = new | (np.diff(item, prepend=-1) != 0)
+        first = np.append(np.cumsum(kept)[new] - 1, kept.sum())
+        self.filter[hashes >> np.uint64(42)] = True
+        return (hashes[new], *(x.astype(np.int32) for x in (start[new], end[new], first, item[kept])))
 
     def scan(self, texts: pa.Array) -> tuple[arrow_text.Words, np.ndarray, list[set]]:
         """The words of the texts, which of them lie in a window, and the
-        items found in each text.
+        numbers of the items found in each text.
         """
         data, bounds = arrow_text.utf8(texts)
         data = arrow_text.LOWER[data]
         words = arrow_text.split_words(data, bounds, arrow_text.ALPHANUMERIC)
         count = np.diff(words.first)
         change, found = np.zeros(len(words.start) + 1, np.int64), [set() for _ in range(len(texts))]
-        for length, windows in self.items.items():
-            hashes, document = arrow_text.shingles(words, length)
-            # Shingle numbers to word numbers; texts that are too short drop out.
-            per_text = np.where(count > 0, np.maximum(count - length + 1, 1), 0)
-            at = np.arange(len(hashes)) + np.repeat(words.first[:-1] - (np.cumsum(per_text) - per_text), per_text)
-            likely = np.flatnonzero(self.filter[length][hashes >> np.uint64(42)] & (count[document] >= length))
-            place = np.searchsorted(self.hashes[length], hashes[likely]) % len(self.hashes[length])
-            for i in likely[self.hashes[length][place] == hashes[likely]]:
-                items = windows.get(self.text(data, words, at[i], length))
-                if items:
-                    found[document[i]] |= items
-                    change[at[i]] += 1
-                    change[at[i] + length] -= 1
+        for length, (known, start, end, first, items) in self.windows.items():
+            hashes, document, at = _windows(words, length)
+            likely = np.flatnonzero(self.filter[hashes >> np.uint64(42)] & (count[document] >= length))
+            place = np.searchsorted(known, hashes[likely])
+            same = known[np.minimum(place, len(known) - 1)] == hashes[likely]
+            for i, k in zip(likely[same], place[same]):
+                window = b" ".join(data[words.start[j]:words.end[j]].tobytes() for j in range(at[i], at[i] + length))
+                # Different texts with one hash stand next to each other.
+                while k < len(known) and known[k] == hashes[i]:
+                    if self.data[start[k]:end[k]] == window:
+                        found[document[i]].update(items[first[k]:first[k + 1]].tolist())
+                        change[at[i]] += 1
+                        change[at[i] + length] -= 1
+                    k += 1
         return words, np.cumsum(change)[:-1] > 0, found
 
 
+def _windows(words: arrow_text.Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, document and first word number of each window of the texts."""
+    hashes, document = arrow_text.shingles(words, length)
+    count = np.diff(words.first)
+    per_text = np.where(count > 0, np.maximum(count - length + 1, 1), 0)
+    at = np.arange(len(hashes)) + np.repeat(words.first[:-1] - (np.cumsum(per_text) - per_text), per_text)
+    return hashes, document, at
+
+
 def _found(batches: Iterator[pa.RecordBatch], windows: WindowSet) -> Iterator[pa.RecordBatch]:
     """Add column ``found``, or add to it what an earlier pass has found."""
     kind = pa.struct([("n_words", pa.int64()),
@@ -87,7 +116,7 @@ def _found(batches: Iterator[pa.RecordBatch], windows: WindowSet) -> Iterator[pa
         before = batch["found"].to_pylist() if "found" in batch.schema.names else [None] * len(texts)
         rows = []
         for items, earlier, a, b in zip(found, before, words.first, words.first[1:]):
-            names = {str(i) for i in items if i is not None}
+            names = {name for i in items if (name := windows.names[i].as_py()) is not None}
             if earlier:
                 names.update(earlier["items"])
                 for span in earlier["hits"]:
@@ -117,8 +146,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     schema = StructType([seen.schema["doc"], StructField("found", StructType.fromDDL(FOUND))])
     for number in range(passes):
         items = (benchmark.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number)
-                 .select("item_id", "text").collect())
-        windows = WindowSet([tuple(item) for item in items], window)
+                 .select(F.col("item_id").cast("string").alias("item_id"), "text").toArrow())
+        windows = WindowSet(items, window)
         seen = seen.mapInArrow(lambda batches, windows=windows: _found(batches, windows), schema)
         if passes > 1:
             seen = materialize(seen)

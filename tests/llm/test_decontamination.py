@@ -1,8 +1,10 @@
 """Benchmark passages against a direct search.  All texts are made up."""
 
+import pickle
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from roundlens.llm import decontamination
@@ -70,3 +72,12 @@ def test_empty_tables(spark):
     bench = spark.createDataFrame([(1, "a")], "item_id long, text string")
     assert decontamination.find_passages(docs.limit(0), bench).count() == 0
     assert decontamination.find_passages(docs, bench.limit(0)).first().found.hits == []
+
+
+def test_size_of_the_set():
+    text = " ".join(random.Random(1).choices("abcdefgh", k=1_500_000))
+    items = pa.table({"item_id": [str(i) for i in range(4)], "text": [text, text[:999], None, "a b"]})
+    windows = decontamination.WindowSet(items, 13)
+    assert len(pickle.dumps(windows)) < 14 * len(text) + len(windows.filter)
+    words, hit, found = windows.scan(pa.array([text[:500], "b a", "A b"]))
+    assert found == [{0, 1, 3}, set(), {3}] and hit.sum() == len(words.start) - 2
