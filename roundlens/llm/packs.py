@@ -6,6 +6,10 @@ row per range.  Whoever holds a range sees that range's keys of all packs, so
 it can count or compare them, and sends one answer per key back.  Answers
 arrive in the order of the sorted keys.  Keys are made distinct before they
 are dealt out, so a frequent one is sent once per pack.
+
+Where there are more ranges than a pack may send rows to, keys are dealt in
+steps: first by coarse ranges, whose rows are gathered to bundles of a pack's
+size, and from there by finer ones.  So the rows grow in proportion to the text.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ PACK_BYTES = 4 << 20
 PART_BYTES = 1 << 19
 #: Text whose keys one range is meant to hold.
 RANGE_BYTES = 8 << 20
+#: Ranges that a pack deals its keys to at once, at most.
+MAX_FAN = 4096
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -108,52 +114,118 @@ def ranges_for(packs: DataFrame) -> int:
     return max(1, math.ceil(size / RANGE_BYTES))
 
 
-def ask(packs: DataFrame, ranges: int, question: Callable, answer: Callable[..., np.ndarray],
-        name: str = "answers") -> DataFrame:
-    """``packs`` with a column ``name`` that holds a number for each key.
-
-    ``question`` gets a batch and a row number and returns the pack's keys in
-    ascending order, arrays of numbers for them, and a piece of text for each
-    (all bytes, and the pieces' lengths) or None.  ``answer`` gets the same
-    from all packs for one range of keys, in no order, and returns a number
-    for each key.
+def deal(packs: DataFrame, ranges: int, width: int, question: Callable) -> DataFrame:
+    """The keys that ``question`` finds in each pack, a row for each stretch of
+    ``width`` neighbouring ranges that has any.
     """
     columns = ["pack", "range", "keys", "numbers", "text", "lengths"]
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        borders = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 key, numbers, pieces = question(batch, row)
                 data, lengths = pieces or (np.empty(0, np.uint8), np.zeros(len(key), np.int64))
-                cuts = np.concatenate(([0], np.searchsorted(key, borders), [len(key)]))
+                place = ((key >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)) // np.uint64(width)
+                full, starts = np.unique(place, return_index=True)
+                part = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(key)])]
                 ends = np.concatenate(([0], np.cumsum(lengths)))
-                full = [i for i in range(ranges) if cuts[i] < cuts[i + 1]]
-                part = [slice(cuts[i], cuts[i + 1]) for i in full]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([batch["pack"][row].as_py()] * len(full), pa.int64()), pa.array(full, pa.int32()),
+                    [pa.array([batch["pack"][row].as_py()] * len(full), pa.int64()), pa.array(full.astype(np.int32)),
                      pa.array([squeeze(np.diff(key[p], prepend=np.uint64(0))) for p in part], pa.binary()),
                      pa.array([[squeeze(n[p].astype(np.int64)) for n in numbers] for p in part], pa.list_(pa.binary())),
                      pa.array([squeeze(data[ends[p.start]:ends[p.stop]]) for p in part], pa.binary()),
                      pa.array([squeeze(lengths[p].astype(np.int64)) for p in part], pa.binary())], columns)
 
+    return packs.mapInArrow(dealt, "pack long, range int, keys binary, numbers array<binary>, text binary, "
+                                   "lengths binary")
+
+
+def _together(rows: dict[str, list]) -> tuple[list[np.ndarray], list[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """Dealt rows as arrays again: the keys of each, and all numbers and text."""
+    keys = [np.cumsum(unsqueeze(x, np.uint64), dtype=np.uint64) for x in rows["keys"]]
+    numbers = [np.concatenate([unsqueeze(x, np.int64) for x in column]) for column in zip(*rows["numbers"])]
+    text, lengths = (np.concatenate([unsqueeze(x, kind) for x in rows[column]])
+                     for column, kind in (("text", np.uint8), ("lengths", np.int64)))
+    return keys, numbers, (text, lengths)
+
+
+def _bundled(batch: pa.RecordBatch, row: int) -> tuple:
+    """The question of a bundle: those of its rows, in the order of their keys."""
+    keys, numbers, (text, lengths) = _together(_columns(batch, row))
+    order = np.argsort(np.concatenate(keys), kind="stable")
+    length = lengths[order]
+    start = (np.cumsum(lengths) - lengths)[order]
+    at = np.repeat(start - (np.cumsum(length) - length), length) + np.arange(length.sum())
+    return np.concatenate(keys)[order], [n[order] for n in numbers], (text[at], length)
+
+
+def _columns(batch: pa.RecordBatch, row: int) -> dict[str, list]:
+    rows = batch["rows"][row].values
+    return {rows.type.field(i).name: column.to_pylist() for i, column in enumerate(rows.flatten())}
+
+
+def _hand_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The answers to a bundle, as answers to the rows that it was made of."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            rows = _columns(batch, row)
+            keys = [np.cumsum(unsqueeze(x, np.uint64), dtype=np.uint64) for x in rows["keys"]]
+            cuts = np.cumsum([0, *map(len, keys)])
+            found = np.empty(cuts[-1], np.int64)
+            found[np.argsort(np.concatenate(keys), kind="stable")] = answers_of(batch, row)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows["pack"], pa.int64()), pa.array([batch["range"][row].as_py()] * len(keys), pa.int32()),
+                 pa.array([squeeze(found[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                ["pack", "range", "answers"])
+
+
+def ask(packs: DataFrame, ranges: int, question: Callable, answer: Callable[..., np.ndarray],
+        name: str = "answers") -> DataFrame:
+    """``packs`` with a column ``name`` that holds a number for each key.
+
+    ``question`` gets a batch and a row number and returns the pack's keys in
+    ascending order, arrays of numbers for them, and a piece of text for each
+    (all bytes, and the pieces' lengths) or None.  ``answer`` gets the same
+    from all packs for one range of keys, in no order, and returns a number
+    for each key.
+    """
+    steps = 1
+    while MAX_FAN ** steps < ranges:
+        steps += 1
+    fan = math.ceil(ranges ** (1 / steps))
+    sources = packs.count() if steps > 1 else 0
+    return _ask(packs, ranges, fan, steps, sources, question, answer, name)
+
+
+def _ask(packs: DataFrame, ranges: int, fan: int, steps: int, sources: int, question: Callable,
+         answer: Callable[..., np.ndarray], name: str) -> DataFrame:
+    """``ask`` in so many steps, where about ``sources`` packs have keys in a range."""
+
     def meet(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(unsqueeze(x, np.uint64), dtype=np.uint64) for x in table["keys"].to_pylist()]
-        numbers = [np.concatenate([unsqueeze(x, np.int64) for x in column])
-                   for column in zip(*table["numbers"].to_pylist())]
-        text, lengths = (np.concatenate([unsqueeze(x, kind) for x in table[column].to_pylist()])
-                         for column, kind in (("text", np.uint8), ("lengths", np.int64)))
-        found = answer(np.concatenate(keys), numbers, (text, lengths)).astype(np.int64)
+        keys, numbers, pieces = _together({c: table[c].to_pylist() for c in table.column_names})
+        found = answer(np.concatenate(keys), numbers, pieces).astype(np.int64)
         cuts = np.cumsum([0, *map(len, keys)])
         return table.select(["pack", "range"]).append_column(
             "answers", pa.array([squeeze(found[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()))
 
-    dealt = ("pack long, range int, keys binary, numbers array<binary>, text binary, "
-             "lengths binary")
-    answers = (packs.mapInArrow(deal, dealt)
-               .groupBy("range").applyInArrow(meet, "pack long, range int, answers binary")
-               .groupBy("pack").agg(F.sort_array(F.collect_list(F.struct("range", "answers"))).alias("found")))
-    return packs.join(answers.select("pack", F.col("found.answers").alias(name)), "pack", "left")
+    answered = "pack long, range int, answers binary"
+    dealt = deal(packs, ranges, fan ** (steps - 1), question)
+    if steps == 1:
+        answers = dealt.groupBy("range").applyInArrow(meet, answered)
+    else:
+        slots = math.ceil(sources / fan)
+        slot = F.pmod(F.xxhash64("pack"), F.lit(slots))
+        # Written once, since the order of the rows in a bundle must not change.
+        path = fresh_dir(packs.sparkSession, "bundles")
+        (dealt.groupBy("range", slot.alias("slot"))
+         .agg(F.collect_list(F.struct("pack", "keys", "numbers", "text", "lengths")).alias("rows"))
+         .select((F.col("range") * F.lit(slots).cast("long") + F.col("slot")).alias("pack"), "range", "rows")
+         .write.option("compression", "none").parquet(path))
+        bundles = packs.sparkSession.read.parquet(path)
+        answers = (_ask(bundles, ranges, fan, steps - 1, slots, _bundled, answer, "answers")
+                   .mapInArrow(_hand_back, answered))
+    found = answers.groupBy("pack").agg(F.sort_array(F.collect_list(F.struct("range", "answers"))).alias("found"))
+    return packs.join(found.select("pack", F.col("found.answers").alias(name)), "pack", "left")
 
 
 def answers_of(batch: pa.RecordBatch, row: int, name: str = "answers") -> np.ndarray:

@@ -28,8 +28,9 @@ def expected(docs):
     return found
 
 
-@pytest.mark.parametrize("pack_bytes, slice_bytes", [(12 << 20, 2 << 20), (3000, 700)])
-def test_removed_bytes(spark, pack_bytes, slice_bytes, monkeypatch):
+@pytest.mark.parametrize("pack_bytes, slice_bytes, fan", [(12 << 20, 2 << 20, 9), (3000, 700, 4096), (3000, 700, 4)])
+def test_removed_bytes(spark, pack_bytes, slice_bytes, fan, monkeypatch):
+    monkeypatch.setattr(packs, "MAX_FAN", fan)
     monkeypatch.setattr(packs, "PACK_BYTES", pack_bytes)
     monkeypatch.setattr(packs, "RANGE_BYTES", pack_bytes)
     monkeypatch.setattr(packs, "PART_BYTES", slice_bytes)
