@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 from roundlens import schemas
+from roundlens.operators import collisions
 from roundlens.operators import ingest as ops
+from roundlens.plans.common import output_dir
 from roundlens.sources.tables import read_match_documents, read_match_files, read_table
 
 
@@ -89,6 +91,25 @@ def ingest_match_logs(spark: SparkSession, batch_dir: str, store_dir: str) -> Da
     return load_batch(spark, read_match_files(spark, batch_dir), store_dir)
 
 
+def separate_colliding_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load a batch without merging different matches that share a number.
+
+    Returns which match of its number each file shows.  The batch's rounds and
+    items are written below ``out_dir``, or in a new folder, as tables
+    ``match_rounds`` and ``round_items`` keyed by match number and variant.
+    """
+    out, files = output_dir(spark, out_dir, "apart"), read_match_files(spark, data_dir)
+    collisions.match_variants(read_table(spark, data_dir, "round_items"), files).write.parquet(f"{out}/match_variants")
+    variants = spark.read.parquet(f"{out}/match_variants")
+    variant_of = variants.select("source_file", "variant")
+    for flat, keys, values, table in (
+            (ops.flatten_rounds(files), schemas.ROUND_KEY, ["result", "gold"], "match_rounds"),
+            (ops.flatten_round_items(files), schemas.ITEM_KEY, ["item_count"], "round_items")):
+        (ops.dedup_by_source(flat.join(variant_of, "source_file"), [*keys, "variant"], values)
+         .write.parquet(f"{out}/{table}"))
+    return variants.select("source_file", "match_id", "variant", "is_stored")
+
+
 def flatten_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch's round elements, typed and lower-cased."""
     return ops.flatten_rounds(read_match_files(spark, data_dir))
