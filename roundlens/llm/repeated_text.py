@@ -8,10 +8,9 @@ smaller id.  Matches are found in three steps:
    Neighbouring passages mostly share their anchor and form a piece.
 2. Equal pieces are runs of one text: all but the earliest are repeats, and
    only the earliest is kept for the index.
-3. Pieces that share an anchor but differ are gathered by anchor.  Those with
-   smaller ids are indexed as a run-length compressed Burrows-Wheeler
-   transform with sampled run ends; the others are streamed through it, and
-   passages whose matching statistics reach 50 bytes are marked.
+3. Pieces that share an anchor but differ are gathered by anchor.  Their text
+   is sorted once, as a suffix array.  In it equal passages are neighbours,
+   and all but those with the smallest id are marked.
 
 A line that many documents have amid text of their own gives its anchors a
 different piece in each of them.  Such crowded anchors are found beforehand.
@@ -60,6 +59,15 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
+def _running_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``total`` and ``down``: ``(total[b] - total[a]) * down[a]`` is a hash of
+    the bytes from ``a`` to ``b``.
+    """
+    reach = 1 << len(data).bit_length()
+    up, down = _powers(_BASE, reach), _powers(pow(_BASE, -1, 2 ** 64), reach)
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * up[:len(data)], dtype=np.uint64))), down
+
+
 @dataclass
 class Pieces:
     start: np.ndarray  # byte in the pack where the first passage begins
@@ -78,9 +86,7 @@ def find_pieces(pack: Pack, usable: np.ndarray, crowded: np.ndarray) -> Pieces:
         size = len(data)
         if size < LENGTH:
             continue
-        reach = 1 << size.bit_length()
-        up, down = _powers(_BASE, reach), _powers(pow(_BASE, -1, 2 ** 64), reach)
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * up[:size], dtype=np.uint64)))
+        total, down = _running_hash(data)
         least = mix_bits((total[ANCHOR:] - total[:-ANCHOR]) * down[:size - ANCHOR + 1])
         # The minimum over all short strings of a passage, by doubling windows.
         window, width = 1, LENGTH - ANCHOR + 1
@@ -164,23 +170,26 @@ def _compare(anchor: np.ndarray, numbers: list[np.ndarray], _) -> np.ndarray:
     return found
 
 
-def sorted_contexts(text: np.ndarray, group: np.ndarray, length: int) -> np.ndarray:
-    """All places of ``text``, sorted by the next ``length`` symbols.
+def sorted_contexts(text: np.ndarray, group: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """All places of ``text``, sorted by the next ``length`` symbols, and which
+    of them, in that order, differ in these from the place before.
 
     ``text`` holds numbers below 512; symbols of different groups differ.
-    Four symbols are compared at first, then twice as many each time.
+    As many symbols as fit beside the group are compared at first, then twice
+    as many each time.
     """
-    size, done = len(text), 4
+    size, done = len(text), (64 - int(group.max(initial=0)).bit_length()) // 9
     padded = np.concatenate((text, np.zeros(done, text.dtype))).astype(np.uint64)
     key = group.astype(np.uint64)
     for k in range(done):
         key = (key << np.uint64(9)) | padded[k:k + size]
     while True:
         order = np.argsort(key)
+        new = np.diff(key[order], prepend=~key[order[:1]]) != 0
         if done >= length:
-            return order
+            return order, new
         rank = np.zeros(size + length, np.uint64)
-        rank[order] = np.cumsum(np.diff(key[order], prepend=~key[order[:1]]) != 0)
+        rank[order] = np.cumsum(new)
         step = min(done, length - done)
         key = (rank[:size] << np.uint64(32)) | rank[step:step + size]
         done += step
@@ -192,12 +201,12 @@ class RunIndex:
     Places of the text are sorted by what follows; the transform lists what
     stands before each.  It is kept as runs of equal symbols, with the places
     in the text of each run's first and last row, and a table that tells a
-    row's run at once.
+    row's run at once.  It finds how much of other texts stands in this one.
     """
 
     def __init__(self, text: np.ndarray, group: np.ndarray):
         self.text, self.size = np.concatenate((text, np.zeros(LENGTH, text.dtype))), len(text)
-        order = sorted_contexts(text, group, LENGTH)
+        order, _ = sorted_contexts(text, group, LENGTH)
         before = (group * 512 + text)[order - 1]
         self.head = np.flatnonzero(np.diff(before, prepend=-1))
         self.length = np.diff(self.head, append=self.size)
@@ -244,55 +253,37 @@ class RunIndex:
         return new_row, np.minimum(new_matched, LENGTH)
 
 
-def _joined(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen pieces one after another, each closed by the symbol ``end``,
-    and where each begins.
-    """
-    at = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-    symbols = np.insert(text[at].astype(np.int64) + 1, np.cumsum(lengths), end)
-    return symbols, np.cumsum(lengths + 1) - lengths - 1
-
-
 def mark_repeats(anchor: np.ndarray, ids: np.ndarray, text: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For each piece a number whose bits tell which of its passages also
-    stand in a piece with a smaller id.
+    stand in a piece with a smaller id and the same anchor.
 
-    The ids of each anchor's pieces are halved again and again.  Each time the
-    smaller half is indexed and the larger half streamed through the index, so
-    every match found is with a smaller id, and none is missed.  Pieces that
-    are marked as a whole are not streamed again.
+    Passages whose hash occurs once are left out.  The text of the others gets
+    one suffix array, in which equal passages are neighbours.
     """
-    starts, marks = np.cumsum(lengths) - lengths, np.zeros(len(lengths), np.int64)
-    order = np.lexsort((ids, anchor))
-    new_anchor = np.diff(anchor[order], prepend=~anchor[order[:1]]) != 0
-    steps = np.cumsum(new_anchor | (np.diff(ids[order], prepend=0) != 0))
-    rank = np.empty(len(order), np.int64)
-    rank[order] = steps - steps[new_anchor][np.cumsum(new_anchor) - 1]
-    filed = np.empty(len(order), np.int64)
-    filed[order] = np.cumsum(new_anchor)
-    for level in range(int(rank.max(initial=0)).bit_length()):
-        # Pieces meet if only this and lower bits of their ranks differ.
-        _, group = np.unique(filed << 32 | rank >> (level + 1), return_inverse=True)
-        upper = rank >> level & 1 == 1
-        asked = np.flatnonzero(upper & (marks != (np.int64(1) << lengths - LENGTH + 1) - 1))
-        if not len(asked):
-            continue
-        meets = np.bincount(group[asked], minlength=group.max() + 1) > 0
-        known = np.flatnonzero(~upper & meets[group])
-        symbols, _ = _joined(text, starts[known], lengths[known], 0)
-        index = RunIndex(symbols, np.repeat(group[known], lengths[known] + 1))
-        asked = asked[np.argsort(-lengths[asked])]
-        other, begin = _joined(text, starts[asked], lengths[asked], 511)
-        other = np.concatenate((other, np.full(LENGTH, 511)))
-        row, matched = np.zeros(len(asked), np.int64), np.zeros(len(asked), np.int64)
-        for back in range(1, int(lengths[asked[0]]) + 1):
-            live = slice(0, int(np.searchsorted(-lengths[asked], -back, "right")))
-            offset = lengths[asked[live]] - back
-            at = begin[live] + offset
-            row[live], matched[live] = index.extend(
-                row[live], matched[live], group[asked[live]] * 512 + other[at], other, at + 1)
-            hit = matched[live] == LENGTH
-            marks[asked[live][hit]] |= np.int64(1) << offset[hit]
+    marks, count = np.zeros(len(lengths), np.int64), lengths - LENGTH + 1
+    piece = np.repeat(np.arange(len(count)), count)
+    offset = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
+    at = (np.cumsum(lengths) - lengths)[piece] + offset
+    total, down = _running_hash(text)
+    content = mix_bits((total[at + LENGTH] - total[at]) * down[at]) ^ anchor[piece]
+    order = np.argsort(content)
+    same = np.diff(content[order]) == 0
+    again = np.sort(order[np.append(same, False) | np.insert(same, 0, False)]) if len(order) else order
+    if not len(again):
+        return marks
+    piece, offset, at = piece[again], offset[again], at[again]
+    change = np.zeros(len(text) + 1, np.int32)
+    np.add.at(change, at, 1)
+    np.add.at(change, at + LENGTH, -1)
+    needed = np.cumsum(change[:-1]) > 0
+    order, new = sorted_contexts(text[needed], np.zeros(np.count_nonzero(needed), np.uint8), LENGTH)
+    block = np.empty(len(order), np.int64)
+    block[order] = np.cumsum(new) - 1
+    block = block[(np.cumsum(needed) - 1)[at]]
+    least = np.full(len(order), np.iinfo(np.int64).max)
+    np.minimum.at(least, block, ids[piece])
+    hit = ids[piece] > least[block]
+    np.bitwise_or.at(marks, piece[hit], np.int64(1) << offset[hit])
     return marks
 
 

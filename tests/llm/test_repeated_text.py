@@ -74,6 +74,18 @@ def test_common_line_amid_other_text(spark, monkeypatch):
     assert sorted(got) == sorted(expected(docs))
 
 
+def test_text_is_sorted_once(monkeypatch):
+    """However many documents share an anchor, their text is sorted once."""
+    sort, sizes = repeated_text.sorted_contexts, []
+    monkeypatch.setattr(repeated_text, "sorted_contexts", lambda text, *rest: sizes.append(len(text)) or sort(text, *rest))
+    draw = np.random.default_rng(6)
+    line = draw.integers(97, 123, 55, np.uint8)
+    pieces = [np.concatenate((line, draw.integers(97, 123, 5, np.uint8))) for _ in range(40)]
+    marks = repeated_text.mark_repeats(np.full(40, 7, np.uint64), np.arange(40)[::-1], np.concatenate(pieces), np.full(40, 60))
+    assert [int(m) & 63 for m in marks] == [63] * 39 + [0]
+    assert len(sizes) == 1 and sizes[0] <= 40 * 60
+
+
 def test_matching_statistics():
     draw = np.random.default_rng(3)
     text = np.append(draw.integers(1, 4, 400), 0)
