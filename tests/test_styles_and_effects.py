@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from roundlens.operators import clustering
+from roundlens.operators.ingest import apart_by_repeats
 from roundlens.plans import checks, winrate
 from roundlens.plans.clustering import cluster_transition
 from roundlens.sources.tables import read_match_rounds, read_round_items
@@ -89,3 +90,10 @@ def test_effects_are_the_optimum(spark, small_dir):
     for name, i in names.items():
         assert got[name].rounds_held == x[:, i].sum()
         assert got[name].odds_ratio == pytest.approx(np.exp(w[i]), rel=0.01)
+
+
+def test_rows_are_set_apart_by_repeated_keys(spark):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (2, 1, "c"), (2, 1, "d")], "m long, r int, v string")
+    single, repeated = apart_by_repeats(rows, ["m", "r"])
+    assert [tuple(r) for r in single.collect()] == [(1, 1, "a")]
+    assert sorted(r.v for r in repeated.collect()) == ["b", "b", "c", "d"]
