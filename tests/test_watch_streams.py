@@ -5,7 +5,10 @@ All rows are made up for the tests.
 
 import datetime as dt
 import tempfile
+import types
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from roundlens import schemas
@@ -97,3 +100,19 @@ def test_result_changes_are_told_once_and_forgotten(spark, base):
     query = store.start_result_change_stream(spark, landing, f"{base}/out", f"{base}/ck", 1)
     query.awaitTermination()
     assert query.recentProgress[-1].stateOperators[0].numRowsTotal == 1
+
+
+def test_items_of_a_round_are_one_row_of_a_load():
+    batch = pa.RecordBatch.from_pydict({"_match": [1, 1, 2, 1], "_round": [3, 3, 3, None], "item_at": [5, 5, 5, 5]})
+    found = [row for part in store._distinct([batch]) for row in part.to_pylist()]
+    assert sorted(map(str, found)) == sorted(map(str, batch.slice(1).to_pylist()))
+
+
+def test_results_that_change_within_a_match():
+    """Frames of one match in any order; the greatest result of a file counts."""
+    state = types.SimpleNamespace(hasTimedOut=False, exists=False, update=lambda _: None, setTimeoutTimestamp=lambda _: None)
+    at = [pd.Timestamp("2026-01-01") + pd.Timedelta(days=d) for d in (2, 0, 0, 40)]
+    frame = pd.DataFrame({"match_id": 1, "round_index": 2, "source_file": ["b", "a", "a", "c"], "seen_at": at,
+                          "result": ["loss", "loss", "win", "win"]})
+    found = pd.concat(store._changes((1,), iter([frame[:2], frame[2:]]), state))
+    assert found.to_numpy().tolist() == [[1, 2, "b", at[0], "win", "loss"]]
