@@ -10,32 +10,37 @@ from roundlens.functions.stats import is_win, ratio, utc_date
 from roundlens.operators.scopes import final_rounds, item_presence, labelled_baskets
 from roundlens.session import broadcast_if_small, materialize
 
+#: Stands for an item that every basket holds; items are numbered from 0.
+EVERY = -1
+
 
 def item_pair_rounds(items: DataFrame, min_pair_count: int = 20) -> DataFrame:
     """Item pairs held together in the same round, per round number.
 
-    A round's items are collected to one sorted list, and pairs are expanded
-    inside it; counts are combined before the shuffle.  ``lift`` compares the
-    pair's share of the matches with any item in that round to what two
-    independent items would have.
+    Names are numbered in their order, a round's items are collected to one
+    sorted list of numbers, and pairs are expanded inside it; counts are
+    combined before the shuffle.  ``lift`` compares the pair's share of the
+    matches with any item in that round to what two independent items would have.
     """
-    baskets = materialize(item_presence(items).groupBy("match_id", F.col("round_index").alias("round"))
-                          .agg(F.array_sort(F.collect_list("item_name")).alias("items")))
-    matches = baskets.groupBy("round").agg(F.count("*").alias("M"))
-    single = materialize(baskets.select("round", F.explode("items").alias("item")).groupBy("round", "item").agg(
-        F.count("*").alias("n")))
-    # An item too rare in a round has no frequent pair there.
-    common = single.where(F.col("n") >= min_pair_count).groupBy("round").agg(F.collect_set("item").alias("common"))
-    common = baskets.join(F.broadcast(common), "round").select(
-        "round", F.array_sort(F.array_intersect("items", "common")).alias("items"))
-    first = common.select("round", "items", F.posexplode("items").alias("at", "A"))
-    pairs = (first.select("round", "A", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("B"))
-             .groupBy("round", "A", "B").agg(F.count("*").alias("nAB")).where(F.col("nAB") >= min_pair_count))
-    return (pairs.join(matches, "round")
-            .join(single.toDF("round", "A", "nA"), ["round", "A"])
-            .join(single.toDF("round", "B", "nB"), ["round", "B"])
+    # An item of fewer rows has no frequent pair, but its rounds still count.
+    names = materialize(items.groupBy("item_name").agg(F.count("*").alias("n")).where(F.col("n") >= min_pair_count)
+                        .orderBy("item_name").select("item_name", F.monotonically_increasing_id().alias("item")))
+    baskets = (items.join(broadcast_if_small(names), "item_name", "left")
+               .groupBy("match_id", F.col("round_index").alias("round")).agg(F.collect_set("item").alias("held")))
+    # Every basket also holds EVERY: its pairs count the matches and the holders of each item.
+    held = baskets.select("round", F.concat(F.array(F.lit(EVERY).cast("long")), F.array_sort("held")).alias("held"))
+    first = held.select("round", "held", F.posexplode("held").alias("at", "a"))
+    counts = materialize(first.select("round", "a", F.explode(F.slice("held", F.col("at") + 1, F.size("held"))).alias("b"))
+                         .groupBy("round", "a", "b").agg(F.count("*").alias("n")).where(F.col("n") >= min_pair_count))
+    of_all = counts.where(F.col("a") == EVERY)
+    matches = of_all.where(F.col("b") == EVERY).select("round", F.col("n").alias("M"))
+    single = of_all.join(names, F.col("b") == F.col("item")).select("round", "item", "item_name", "n")
+    return (counts.where((F.col("a") != EVERY) & (F.col("a") != F.col("b"))).withColumnRenamed("n", "nAB")
+            .join(matches, "round")
+            .join(single.toDF("round", "a", "A_name", "nA"), ["round", "a"])
+            .join(single.toDF("round", "b", "B_name", "nB"), ["round", "b"])
             .withColumn("lift", F.col("nAB") / F.col("M") / ((F.col("nA") / F.col("M")) * (F.col("nB") / F.col("M"))))
-            .select("round", "A", "B", "nAB", "nA", "nB", "M", "lift"))
+            .select("round", F.col("A_name").alias("A"), F.col("B_name").alias("B"), "nAB", "nA", "nB", "M", "lift"))
 
 
 def item_retention(rounds: DataFrame, items: DataFrame) -> DataFrame:

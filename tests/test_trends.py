@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from roundlens.operators import trends as operators
 from roundlens.plans import trends
 from roundlens.sources.tables import read_match_rounds, read_round_items
 
@@ -39,6 +40,23 @@ def test_pairs_per_round(spark, log):
         assert r.lift == pytest.approx(r.nAB * r.M / (r.nA * r.nB))
 
 
+def test_pairs_per_round_keep_counts_only(spark, monkeypatch):
+    rows = [(m, 1, name) for m in range(300) for name in ("Axe", "Bow", "Cap")] + [(300, 1, "Rare")]
+    kept = []
+
+    def materialize(df):
+        done = df.localCheckpoint()
+        kept.append(done.count())
+        return done
+
+    monkeypatch.setattr(operators, "materialize", materialize)
+    items = spark.createDataFrame(rows, "match_id long, round_index int, item_name string")
+    got = {(r.A, r.B): (r.nAB, r.nA, r.nB, r.M) for r in operators.item_pair_rounds(items).collect()}
+    assert got == dict.fromkeys([("Axe", "Bow"), ("Axe", "Cap"), ("Bow", "Cap")], (300, 300, 300, 301))
+    # What is stored on the way grows with the names, not with the matches.
+    assert sum(kept) < 50
+
+
 def test_retention(spark, log):
     folder, rounds, _, held = log
     expected = defaultdict(lambda: [0, 0])
