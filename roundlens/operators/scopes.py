@@ -41,6 +41,11 @@ def item_presence(items: DataFrame) -> DataFrame:
     return distinct_by_match(items, ["round_index", "item_name"])
 
 
+def round_baskets(items: DataFrame) -> DataFrame:
+    """One row per ``(match_id, round_index)``: ``items``, the distinct names held in it."""
+    return items.groupBy("match_id", "round_index").agg(F.collect_set("item_name").alias("items"))
+
+
 def round_outcomes(rounds: DataFrame) -> DataFrame:
     """One row per ``(match_id, round_index)`` with the result of its stored row.
 
@@ -124,11 +129,16 @@ def labelled_baskets(rounds: DataFrame, items: DataFrame) -> DataFrame:
             .select("match_id", "item_name", "last_r", "final_result").distinct())
 
 
-def presence_outcomes(rounds: DataFrame, items: DataFrame) -> DataFrame:
-    """Item presences with ``won``: whether their round's stored result is a win.
+def basket_outcomes(rounds: DataFrame, items: DataFrame) -> DataFrame:
+    """The distinct ``items`` of every round of either table, and whether it was ``won``.
 
-    Presences of a round without a stored row are kept and never won.
+    Rows of both tables meet in one grouping, so neither is sorted for a join.
+    A round without a stored row is never won.
     """
-    return (item_presence(items).join(match_results(rounds), "match_id", "left")
-            .select("match_id", "round_index", "item_name",
-                    is_win(F.try_element_at("results", F.col("round_index"))).alias("won")))
+    stored = rounds.select("match_id", "round_index", F.lit(None).cast("string").alias("item_name"),
+                           F.struct("source_file", "result").alias("stored"))
+    held = items.select("match_id", "round_index", "item_name",
+                        F.lit(None).cast(stored.schema["stored"].dataType).alias("stored"))
+    return (held.union(stored).groupBy("match_id", "round_index")
+            .agg(F.collect_set("item_name").alias("items"), F.max("stored").alias("stored"))
+            .select("match_id", "round_index", "items", is_win(F.col("stored.result")).alias("won")))

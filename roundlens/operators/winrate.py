@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roundlens.functions.stats import is_win, ratio, wilson_bounds
-from roundlens.operators.scopes import item_presence, presence_outcomes, round_outcomes
+from roundlens.operators.scopes import basket_outcomes, item_presence, round_outcomes
 from roundlens.session import materialize
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,8 @@ def item_round_counts(rounds: DataFrame, items: DataFrame) -> DataFrame:
 
     Items of a round without a stored round row count as held, never as won.
     """
-    return (presence_outcomes(rounds, items)
+    return (basket_outcomes(rounds, items)
+            .select("round_index", F.explode("items").alias("item_name"), "won")
             .groupBy(F.col("round_index").alias("round"), "item_name")
             .agg(F.count("*").alias("usage_matches"),
                  F.count_if("won").alias("wins_with")))

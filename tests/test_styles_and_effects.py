@@ -7,6 +7,7 @@ import pytest
 
 from roundlens.operators import clustering
 from roundlens.operators.ingest import apart_by_repeats
+from roundlens.operators.winrate import item_round_counts
 from roundlens.plans import checks, winrate
 from roundlens.plans.clustering import cluster_transition
 from roundlens.sources.tables import read_match_rounds, read_round_items
@@ -97,3 +98,19 @@ def test_rows_are_set_apart_by_repeated_keys(spark):
     single, repeated = apart_by_repeats(rows, ["m", "r"])
     assert [tuple(r) for r in single.collect()] == [(1, 1, "a")]
     assert sorted(r.v for r in repeated.collect()) == ["b", "b", "c", "d"]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_wins_are_counted_without_a_join(spark):
+    rounds = spark.createDataFrame(
+        [(1, 1, "a", "loss"), (1, 1, "b", "win"), (2, 1, "a", None), (3, 2, "a", "win")],
+        "match_id long, round_index int, source_file string, result string")
+    # Copies count once, and match 4 has no stored round.
+    items = spark.createDataFrame([(1, 1, "Axe"), (1, 1, "Axe"), (2, 1, "Axe"), (4, 1, "Axe"), (4, 1, "Bow")],
+                                  "match_id long, round_index int, item_name string")
+    counts = item_round_counts(rounds, items)
+    assert sorted(map(tuple, counts.collect())) == [(1, "Axe", 3, 1), (1, "Bow", 1, 0)]
+    assert "Join" not in plan_of(counts)
