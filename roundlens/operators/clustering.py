@@ -71,11 +71,12 @@ SETTLED = 1e-9
 
 
 def multi_start_kmeans(features: DataFrame, id_col: str, k: int, n_init: int = 20,
-                       seed: int = 42, max_iter: int = 300, parallel: int = 8):
+                       seed: int = 42, max_iter: int = 300, parallel: int = 4):
     """Fit k-means from ``n_init`` seeds and keep the lowest-cost model.
 
     The input is written once to the shared folder and cached; up to
-    ``parallel`` starts run at the same time as concurrent Spark jobs.  Ties
+    ``parallel`` starts run at the same time as concurrent Spark jobs, each
+    with its own copy of the input in blocks, which are compared as a whole.  Ties
     in cost go to the earlier seed.  A start that has not converged after
     ``max_iter`` iterations is fitted again with twice as many, until that no
     longer lowers its cost: sums of fractions vary in their last digits with
@@ -96,7 +97,7 @@ def multi_start_kmeans(features: DataFrame, id_col: str, k: int, n_init: int = 2
         def fit(i: int):
             limit, cost = max_iter, float("inf")
             while True:
-                km = KMeans(k=k_eff, seed=seed + i, maxIter=limit, tol=SETTLED,
+                km = KMeans(k=k_eff, seed=seed + i, maxIter=limit, tol=SETTLED, solver="block",
                             featuresCol="features", predictionCol="_c")
                 model = km.fit(cached)
                 settled = model.summary.trainingCost >= cost * (1 - SETTLED)
