@@ -20,7 +20,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roundlens.operators.scopes import final_items, item_presence
+from roundlens.operators.scopes import final_items, round_baskets
 from roundlens.operators.winrate import cohort_matches
 from roundlens.session import materialize
 
@@ -176,8 +176,7 @@ def round_styles(rounds: DataFrame, items: DataFrame, k: int = 8, n_init: int =
         raise ValueError("no final basket holds a vocabulary item")
     finals = basket_features(basket_vectors(baskets, vocabulary), names)
     _, model = multi_start_kmeans(finals, "match_id", k, n_init=n_init, seed=seed)
-    held = (item_presence(items).join(F.broadcast(vocabulary.select("item_name")), "item_name", "left_semi")
-            .groupBy("match_id", "round_index").agg(F.collect_list("item_name").alias("items")))
+    held = round_baskets(items.join(F.broadcast(vocabulary.select("item_name")), "item_name", "left_semi"))
     vectors = CountVectorizerModel.from_vocabulary(names, inputCol="items", outputCol="features", binary=True)
     styled = model.transform(vectors.transform(held)).select("match_id", "round_index", F.col("_c").alias("cluster"))
     ahead = Window.partitionBy("match_id").orderBy("round_index")
