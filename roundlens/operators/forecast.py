@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from roundlens.functions.stats import is_win
-from roundlens.operators.scopes import item_presence, round_outcomes
+from roundlens.operators.scopes import round_baskets, round_outcomes
 from roundlens.session import materialize
 
 #: Places that signs of a match's state are hashed to.
@@ -26,7 +26,6 @@ def _signs(items: DataFrame, rounds: DataFrame) -> DataFrame:
         "next_round": F.lead("round_index").over(so_far), "won": F.lead(won).over(so_far),
         "wins": F.sum(won.cast("int")).over(so_far), "played": F.count("*").over(so_far),
         "last": F.concat(*(F.coalesce(x.cast("string"), F.lit("-")) for x in last))})
-    held = item_presence(items).groupBy("match_id", "round_index").agg(F.collect_list("item_name").alias("items"))
 
     def sign(name: str, *columns: str) -> Column:
         return F.concat_ws(" ", F.lit(name), *(F.col(c).cast("string") for c in columns))
@@ -36,7 +35,7 @@ def _signs(items: DataFrame, rounds: DataFrame) -> DataFrame:
         F.array(sign("round", "round_index"), sign("last", "last"), sign("lost", "lost"), sign("state", "round_index", "lost")),
         F.transform(F.coalesce("items", F.array().cast("array<string>")), lambda i: F.concat(F.lit("item "), i)))
     return (seen.where(F.col("next_round").isNotNull()).withColumn("lost", F.col("played") - F.col("wins"))
-            .join(held, ["match_id", "round_index"], "left")
+            .join(round_baskets(items), ["match_id", "round_index"], "left")
             .select("match_id", "round_index", "next_round", "won", words.alias("signs")))
 
 

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from roundlens.operators import clustering
+from roundlens.operators import clustering, forecast
 from roundlens.operators.ingest import apart_by_repeats
 from roundlens.operators.winrate import item_round_counts
 from roundlens.plans import checks, winrate
@@ -130,3 +130,8 @@ def test_starts_compare_blocks(spark, monkeypatch):
     styles = clustering.cluster_final_baskets(baskets, k=2, n_init=2)
     assert {(r.match_id % 2, r.cluster) for r in styles.collect()} == {(0, 0), (1, 1)}
     assert asked == ["block", "block"]
+
+
+def test_round_baskets_are_gathered_once(spark, small_dir):
+    signs = forecast._signs(read_round_items(spark, small_dir), read_match_rounds(spark, small_dir))
+    assert plan_of(signs).count("Generate") == 1  # only the rounds' stored rows are unpacked
