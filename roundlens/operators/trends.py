@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -94,31 +100,78 @@ def frequent_builds(rounds: DataFrame, items: DataFrame, min_share: float = 0.02
     """Sets of items that many players end a match with, and how often they win.
 
     All sets of ``least_items`` or more that at least ``min_share`` of the
-    matches with a final basket hold together.  They come from MLlib's
-    distributed FP-growth; wins are then counted over the won baskets.
+    matches with a final basket hold together.  Sets grow item by item from
+    smaller frequent ones, and each size is counted in one pass over the
+    baskets, kept as bits.  The lists of items and sets that the passes share
+    depend on the share and on how much a basket holds, not on the number of
+    matches.
     """
-    from pyspark.ml.fpm import FPGrowth
-
     labelled = labelled_baskets(rounds, items)
     baskets = materialize(labelled.groupBy("match_id").agg(
-        F.collect_list("item_name").alias("items"), F.first("final_result").alias("final_result")))
-    total = baskets.count()
-    if not total:
-        return baskets.select("items", F.lit(0).cast("long").alias("matches"), F.lit(0).cast("long").alias("wins"),
-                              F.lit(0.0).alias("winrate"))
+        F.collect_list("item_name").alias("items"), F.first(is_win(F.col("final_result"))).alias("won"))
+        .select("items", F.coalesce("won", F.lit(False)).alias("won")))
     # A hair below the share, so that rounding cannot raise the count it asks for.
-    sets = FPGrowth(itemsCol="items", minSupport=max(0.0, min_share - 0.5 / total)).fit(baskets).freqItemsets
-    sets = materialize(sets.where((F.size("items") >= least_items) & (F.col("freq") >= F.lit(min_share * total - 1e-6)))
-                       .select(F.array_sort("items").alias("items"), F.col("freq").alias("matches")))
-    return _with_wins(sets, baskets)
-
-
-def _with_wins(sets: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Count the won baskets that hold each set: its first item finds them."""
-    won = baskets.where(is_win(F.col("final_result"))).select("match_id", F.col("items").alias("basket"))
-    by_first = broadcast_if_small(sets.select(F.col("items")[0].alias("first"), "items"))
-    found = (won.select("basket", F.explode("basket").alias("first")).join(by_first, "first")
-             .where(F.size(F.array_except("items", "basket")) == 0)
-             .groupBy("items").agg(F.count("*").alias("wins")))
-    return (sets.join(found, "items", "left").withColumn("wins", F.coalesce("wins", F.lit(0)))
-            .select("items", "matches", "wins", ratio("wins", "matches").alias("winrate")))
+    least = max(1, min_share * baskets.count() - 1e-6)
+    names = [r["item_name"] for r in baskets.select(F.explode("items").alias("item_name")).groupBy("item_name").count()
+             .where(F.col("count") >= least).orderBy("item_name").collect()]
+    found = baskets.sparkSession.createDataFrame([], "held array<int>, matches long, wins long")
+    blocks = materialize(basket_bits(baskets, names))
+    sets = larger_sets([(i,) for i in range(len(names))])
+    while sets:
+        counts = materialize(count_sets(blocks, len(names), sets).where(F.col("matches") >= least))
+        if len(sets[0]) >= least_items:
+            found = found.union(counts)
+        sets = larger_sets([tuple(r["held"]) for r in counts.select("held").collect()])
+    name = F.array(*map(F.lit, names)).cast("array<string>")
+    return found.select(F.transform("held", lambda i: F.get(name, i)).alias("items"), "matches", "wins",
+                        ratio("wins", "matches").alias("winrate"))
+
+
+def basket_bits(baskets: DataFrame, names: list[str]) -> DataFrame:
+    """Blocks of baskets: a line of bits for each name says which baskets hold
+    it, and a last one which were ``won``.
+    """
+    def pack(batches):
+        for batch in batches:
+            held = batch.column("items")
+            basket = np.repeat(np.arange(len(held)), held.value_lengths().to_numpy(zero_copy_only=False))
+            item = pc.index_in(held.flatten(), pa.array(names, held.type.value_type)).to_numpy(zero_copy_only=False)
+            known = ~np.isnan(item.astype(float))
+            # Lines are filled up to whole 64-bit words.
+            bits = np.zeros((len(names) + 1, -(-len(held) // 64) * 64), bool)
+            bits[item[known].astype(int), basket[known]] = True
+            bits[-1, :len(held)] = batch.column("won").to_numpy(zero_copy_only=False)
+            yield pa.record_batch({"bits": pa.array([np.packbits(bits, axis=1).tobytes()], pa.binary())})
+
+    return baskets.select("items", "won").mapInArrow(pack, "bits binary")
+
+
+def count_sets(blocks: DataFrame, n_names: int, sets: list[tuple[int, ...]]) -> DataFrame:
+    """How many baskets hold each of ``sets``, all of one size, and how many of them were won."""
+    wanted = np.array(sets, np.int32)
+
+    def count(batches):
+        matches, wins = np.zeros(len(wanted), np.int64), np.zeros(len(wanted), np.int64)
+        for batch in batches:
+            for block in batch.column("bits"):
+                lines = np.frombuffer(block.as_py(), np.uint64).reshape(n_names + 1, -1)
+                for at in range(0, len(wanted), 256):
+                    part = slice(at, at + 256)
+                    together = np.bitwise_and.reduce(lines[wanted[part]], axis=1)
+                    matches[part] += np.bitwise_count(together).sum(axis=1, dtype=np.int64)
+                    wins[part] += np.bitwise_count(together & lines[-1]).sum(axis=1, dtype=np.int64)
+        some = np.flatnonzero(matches)
+        yield pa.record_batch({"held": pa.array(list(wanted[some]), pa.list_(pa.int32())),
+                               "matches": matches[some], "wins": wins[some]})
+
+    return (blocks.mapInArrow(count, "held array<int>, matches long, wins long")
+            .groupBy("held").agg(F.sum("matches").alias("matches"), F.sum("wins").alias("wins")))
+
+
+def larger_sets(sets: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """The sets of one more item all of whose parts are among ``sets`` (sorted tuples of one size)."""
+    known, by_start = set(sets), defaultdict(list)
+    for held in sorted(sets):
+        by_start[held[:-1]].append(held[-1])
+    grown = (start + pair for start, ends in by_start.items() for pair in combinations(ends, 2))
+    return [held for held in grown if all(part in known for part in combinations(held, len(held) - 1))]

@@ -110,3 +110,15 @@ def test_common_builds(spark, log):
             pytest.skip("too many sets for the direct search")
     got = {tuple(r["items"]): (r.matches, r.wins) for r in trends.common_builds(spark, folder).collect()}
     assert got == expected
+
+
+def test_builds_are_counted_on_blocks_of_bits(spark):
+    rows = [(["Axe", "Bow", "Cap"], True)] * 700 + [(["Axe", "Rare"], True), (["Cap", "Bow"], False), (["Rare"], False)]
+    baskets = spark.createDataFrame(rows, "items array<string>, won boolean").coalesce(1)
+    blocks = operators.basket_bits(baskets, ["Axe", "Bow", "Cap"])
+    # Hundreds of baskets take one row of a few hundred bytes.
+    assert [len(r.bits) for r in blocks.collect()] == [4 * 704 // 8]
+    got = {tuple(r.held): (r.matches, r.wins) for r in operators.count_sets(blocks, 3, [(0, 1), (0, 2), (1, 2)]).collect()}
+    assert got == {(0, 1): (700, 700), (0, 2): (700, 700), (1, 2): (701, 700)}
+    assert operators.larger_sets(list(got)) == [(0, 1, 2)]
+    assert operators.larger_sets([(0, 1), (0, 2)]) == []
