@@ -136,16 +136,17 @@ def near_matches(rows: DataFrame, ranges: int = 32) -> Column:
     return near
 
 
-def unseen(candidates: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+def unseen(candidates: DataFrame, stored: DataFrame, keys: list[str], matches: DataFrame | None = None) -> DataFrame:
     """Candidates whose key has no row in ``stored`` (first write wins).
 
-    The candidates are computed once.  Of the store only rows of their own
-    matches are compared: the scan skips what is far from them, and their ids,
-    sent to every task if they are few enough, drop the rest before any row of
-    the store is shuffled.
+    Of the store only rows of the candidates' own matches are compared: the
+    scan skips what is far from them, and their ids, sent to every task if they
+    are few enough, drop the rest before any row of the store is shuffled.  The
+    ids come from ``matches``, the rows that the candidates were made from, if
+    given; candidates grouped by ``keys`` then meet the store where they are.
     """
-    candidates = materialize(candidates)
-    ids = materialize(candidates.select("match_id").distinct())
+    ids = materialize((candidates if matches is None else matches)
+                      .select("match_id").where(F.col("match_id").isNotNull()).distinct())
     own = stored.select(*keys).where(near_matches(ids)).join(broadcast_if_small(ids), "match_id", "left_semi")
     return candidates.join(own, keys, "left_anti").select(*candidates.columns)
 
@@ -157,12 +158,13 @@ def in_store_order(rows: DataFrame) -> DataFrame:
 
 def new_round_rows(files: DataFrame, stored_rounds: DataFrame) -> DataFrame:
     """Rows a load of ``files`` appends to the stored rounds."""
-    return unseen(dedup_batch_rounds(flatten_rounds(files)), stored_rounds, ROUND_KEY)
+    flat = flatten_rounds(files)
+    return unseen(dedup_batch_rounds(flat), stored_rounds, ROUND_KEY, flat)
 
 
 def new_round_item_rows(files: DataFrame, stored_items: DataFrame) -> DataFrame:
     """Rows a load of ``files`` appends to the stored items."""
-    return unseen(dedup_batch_round_items(flatten_round_items(files)), stored_items, ITEM_KEY)
+    return unseen(dedup_batch_round_items(flatten_round_items(files)), stored_items, ITEM_KEY, flatten_rounds(files))
 
 
 def stamp(df: DataFrame) -> DataFrame:

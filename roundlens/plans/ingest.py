@@ -65,7 +65,7 @@ def load_batch(spark: SparkSession, files: DataFrame, store_dir: str,
             (ops.dedup_batch_rounds(flat_rounds), stored_rounds, schemas.ROUND_KEY, "match_rounds"),
             (ops.dedup_batch_round_items(ops.flatten_round_items(files, match_id)), stored_items,
              schemas.ITEM_KEY, "round_items")):
-        new = ops.in_store_order(ops.stamp(ops.unseen(rows, stored, keys)))
+        new = ops.in_store_order(ops.stamp(ops.unseen(rows, stored, keys, flat_rounds)))
         new.select(*stored.columns).write.mode("append").parquet(f"{base}/{table}")
     return ops.table_counts(*store_tables(spark, base, flat_rounds.schema["match_id"].dataType))
 

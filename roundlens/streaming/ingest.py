@@ -59,11 +59,16 @@ def first_arrivals(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return best_round, best_item, quarantine
 
 
-def _log_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` unless a complete copy is already there."""
-    if not exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _append_new(rows: DataFrame, stored: DataFrame, keys: list[str], matches: DataFrame, log: str, table: str) -> None:
+    """Log the rows whose key is not ``stored`` yet and append them to ``table``."""
+    spark = rows.sparkSession
+    # Only a batch that is run again finds its log, and may find some of its rows in the store.
+    again = exists(spark, f"{log}/_SUCCESS")
+    if not again:
+        new = unseen(rows, stored, keys, matches).withColumn("scraped_at", F.current_timestamp())
+        new.select(*stored.columns).write.mode("overwrite").parquet(log)
+    logged = spark.read.parquet(log)
+    in_store_order(unseen(logged, stored, keys) if again else logged).write.mode("append").parquet(table)
 
 
 def append_arrivals(spark: SparkSession, files: DataFrame, store_dir: str, batch_id: int) -> None:
@@ -74,18 +79,10 @@ def append_arrivals(spark: SparkSession, files: DataFrame, store_dir: str, batch
     quarantine.write.mode("overwrite").parquet(f"{base}/quarantine/stream/batch={batch_id}/rounds")
     unloadable_items(files).write.mode("overwrite").parquet(
         f"{base}/quarantine/stream/batch={batch_id}/round_items")
-    new_rounds = unseen(rounds, stored_rounds, schemas.ROUND_KEY).withColumn(
-        "scraped_at", F.current_timestamp())
-    logged = _log_once(spark, new_rounds.select(*schemas.MATCH_ROUNDS.fieldNames()),
-                       f"{base}/stream_log/match_rounds/batch={batch_id}")
-    in_store_order(unseen(logged, stored_rounds, schemas.ROUND_KEY)).write.mode("append") \
-        .parquet(f"{base}/match_rounds")
-    new_items = unseen(items, stored_items, schemas.ITEM_KEY).withColumn(
-        "scraped_at", F.current_timestamp())
-    logged = _log_once(spark, new_items.select(*schemas.ROUND_ITEMS.fieldNames()),
-                       f"{base}/stream_log/round_items/batch={batch_id}")
-    in_store_order(unseen(logged, stored_items, schemas.ITEM_KEY)).write.mode("append") \
-        .parquet(f"{base}/round_items")
+    matches = files.select(F.col("match_index").alias("match_id"))
+    for rows, stored, keys, table in ((rounds, stored_rounds, schemas.ROUND_KEY, "match_rounds"),
+                                      (items, stored_items, schemas.ITEM_KEY, "round_items")):
+        _append_new(rows, stored, keys, matches, f"{base}/stream_log/{table}/batch={batch_id}", f"{base}/{table}")
 
 
 def start_stream_load(spark: SparkSession, landing_dir: str, store_dir: str,

@@ -97,3 +97,19 @@ def test_a_small_batch_reads_little_of_the_store(spark):
     scan = new._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [Or(" in scan
     assert ops.unseen(batch.limit(0), stored, ["match_id", "round_index"]).count() == 0
+
+
+def test_new_rows_are_not_stored_on_the_way(spark, monkeypatch):
+    kept = []
+
+    def materialize(df):
+        kept.append(df.columns)
+        return df.localCheckpoint()
+
+    monkeypatch.setattr(ops, "materialize", materialize)
+    batch = spark.createDataFrame([(1, 1, "win"), (1, 2, "loss"), (2, 1, "win"), (None, 3, "win")],
+                                  "match_id long, round_index int, result string")
+    stored = spark.createDataFrame([(1, 1), (3, 1)], "match_id long, round_index int")
+    new = ops.unseen(batch.where("match_id is not null"), stored, ["match_id", "round_index"], batch)
+    assert sorted(map(tuple, new.collect())) == [(1, 2, "loss"), (2, 1, "win")]
+    assert kept == [["match_id"]]
